@@ -11,3 +11,16 @@ Spark's built-in expressions, with sources and sinks at the edges:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python tasks (pandas UDFs, mapInPandas) receive this package's
+    # functions by value, so executors need no installed copy of it.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
