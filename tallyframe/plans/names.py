@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import births as B
+from tallyframe.operators import learning as L
+from tallyframe.operators import sketches as K
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.sources.tables import read_table
 
@@ -155,3 +157,31 @@ def duplicate_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.conflicting_record_ids(_records(spark, data_dir))
+
+
+def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_names(_records(spark, data_dir))
+
+
+def approx_distinct_names_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_names_by_year(_records(spark, data_dir))
+
+
+def approx_top_names(spark: SparkSession, data_dir: str, gender: str = "F", k: int = 10) -> DataFrame:
+    return K.approx_top_names(_records(spark, data_dir), gender, k)
+
+
+def approx_name_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_name_total_quantiles(_records(spark, data_dir))
+
+
+def predict_gender_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.predict_gender_from_name(_records(spark, data_dir))
+
+
+def forecast_yearly_births(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    return L.forecast_yearly_births(_records(spark, data_dir), horizon)
+
+
+def name_trend_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    return L.name_trend_clusters(_records(spark, data_dir), k)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import feed as FD
+from tallyframe.operators import learning as L
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
@@ -216,3 +217,17 @@ def sliding_max_arrival_time(spark: SparkSession, data_dir: str,
                              window: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
     readings = FD.feed_readings(feed_messages(spark, data_dir), keep=["arrived_at"])
     return R.sliding_window_max(readings, F.col("arrived_at"), window, slide)
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 3,
+                             directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    return L.station_profile_clusters(log_readings(spark, data_dir, directory), k)
+
+
+def solar_current_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 6,
+                           directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    """Forecast from the log readings and the feed readings together."""
+    cols = ["station_id", "time_since_epoch", "solar_panel_current"]
+    logs = log_readings(spark, data_dir, directory).select(*cols)
+    feed = FD.feed_readings(feed_messages(spark, data_dir)).select(*cols)
+    return L.solar_current_forecast(logs.unionByName(feed), horizon_hours)
