@@ -15,8 +15,12 @@ single task. The helpers here avoid that:
    has at most ``n`` rows per slice, so it is bounded by the number of
    partitions, not by the data, and is processed as one small group.
 
-Both passes read the same range exchange inside one plan, so the shuffle
-runs once. Rows that tie on every order column must carry equal values in
+The range-partitioned slices are checkpointed to the shared checkpoint
+folder before they are read twice: range bounds come from sampling, and a
+sample taken over shuffled input can differ between two evaluations, so
+only a materialized copy guarantees that every pass sees the same slices.
+It also cuts the lineage, so a lost executor does not recompute the input.
+Rows that tie on every order column must carry equal values in
 the scanned column, which holds for all callers (their keys are unique or
 the scanned value is the order column itself).
 """
@@ -33,7 +37,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.session import checkpoint_root
+
 PID = "_slice"
+
+
+def ordered_slices(df: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Range-partition and sort by ``keys``, then checkpoint the slices."""
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+            .checkpoint(eager=True))
 IDX = "_slice_row"
 
 
@@ -68,7 +81,7 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group_col, *order_cols]
-    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ranged = ordered_slices(df, keys, parts)
     value_type = ranged.schema[value_col].dataType
     prev_cols = _prev_names(value_col, n)
     out_schema = T.StructType(
@@ -165,7 +178,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str,
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
+    ranged = ordered_slices(df, [order_col], parts)
     value_type = ranged.schema[value_col].dataType
     out_col = f"{value_col}_max_before"
     out_schema = T.StructType(list(ranged.schema.fields)
@@ -217,7 +230,7 @@ def running_sum(df: DataFrame, order_cols: list[str], value_col: str,
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = ordered_slices(df, list(order_cols), parts)
     out_col = f"{value_col}_running_sum"
     out_schema = T.StructType(list(ranged.schema.fields)
                               + [T.StructField(PID, T.IntegerType()),
