@@ -192,18 +192,16 @@ def solar_current_anomalies(deduped: DataFrame, n: int = 20, threshold: float =
     base = finite.select("station_id", "sequence_number", "time_since_epoch",
                          F.col("solar_panel_current").alias("value"))
     prev = preceding_values(base, "station_id", ["time_since_epoch", "sequence_number"], "value", n)
-    cols = [F.col(f"value_prev_{k}") for k in range(1, n + 1)]
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    mean = total / F.lit(float(n))
-    sq = (cols[0] - mean) * (cols[0] - mean)
-    for c in cols[1:]:
-        sq = sq + (c - mean) * (c - mean)
-    std = F.sqrt(sq / F.lit(float(n)))
-    scored = prev.where(F.col("_available") == n).select(
-        "station_id", "sequence_number", "time_since_epoch", "value",
-        mean.alias("window_mean"), std.alias("window_std"))
+    values = F.array(*[F.col(f"value_prev_{k}") for k in range(1, n + 1)])
+    size = F.lit(float(n))
+    with_mean = prev.where(F.col("_available") == n).select(
+        "station_id", "sequence_number", "time_since_epoch", "value", values.alias("_w"),
+        (F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / size).alias("window_mean"))
+    scored = with_mean.select(
+        "station_id", "sequence_number", "time_since_epoch", "value", "window_mean",
+        F.sqrt(F.aggregate(F.col("_w"), F.lit(0.0),
+                           lambda acc, x: acc + (x - F.col("window_mean")) * (x - F.col("window_mean")))
+               / size).alias("window_std"))
     z = (F.col("value") - F.col("window_mean")) / F.col("window_std")
     return (scored.where(F.col("window_std") > 0).withColumn("z", z)
             .where(F.abs(F.col("z")) > threshold))

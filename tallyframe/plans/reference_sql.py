@@ -261,6 +261,19 @@ SELECT m.sender, m.messages, m.heartbeats, m.messages - m.heartbeats - coalesce(
        coalesce(v.valid, 0) AS valid, coalesce(v.resent, 0) AS resent
 FROM m LEFT JOIN v ON m.sender IS NOT DISTINCT FROM v.sender""")
 
+SOLAR_CURRENT_ANOMALIES_SQL = _logs(f"""
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, sequence_number
+                                   ORDER BY time_since_epoch, path, line_number) AS rn FROM log_readings),
+f AS (SELECT * FROM r WHERE rn = 1 AND isfinite(solar_panel_current)),
+w AS (SELECT station_id, sequence_number, time_since_epoch, solar_panel_current AS value,
+             count(*) OVER win AS c, avg(solar_panel_current) OVER win AS m,
+             stddev_pop(solar_panel_current) OVER win AS s
+      FROM f WINDOW win AS (PARTITION BY station_id ORDER BY time_since_epoch, sequence_number
+                            ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT station_id, sequence_number, time_since_epoch, value, m AS window_mean, s AS window_std,
+       (value - m) / s AS z
+FROM w WHERE c = 20 AND s > 0 AND abs((value - m) / s) > 4""")
+
 # Job name -> reference SQL, for the jobs whose result the SQL fully states.
 REFERENCE_SQL = {
     "ingest_name_records": INGEST_NAME_RECORDS_SQL,
@@ -304,6 +317,7 @@ REFERENCE_SQL = {
     "ingest_sensor_csv": INGEST_SENSOR_CSV_SQL,
     "sliding_max_solar_current": SLIDING_MAX_SOLAR_CURRENT_SQL,
     "late_feed_readings": LATE_FEED_READINGS_SQL,
+    "solar_current_anomalies": SOLAR_CURRENT_ANOMALIES_SQL,
     "feed_arrival_lag": FEED_ARRIVAL_LAG_SQL,
     "feed_sender_quality": FEED_SENDER_QUALITY_SQL,
 }

@@ -65,9 +65,8 @@ def read_log_directory(spark: SparkSession, directory: str,
     line end does not start another line, and an empty file has no lines.
     """
     prefix = _directory_prefix(directory)
-    raw = (spark.read.option("wholetext", "true")
-           .option("pathGlobFilter", LOG_FILE_GLOB)
-           .text(prefix + LOG_FILE_GLOB)
+    raw = (spark.read.option("pathGlobFilter", LOG_FILE_GLOB)
+           .text(prefix + LOG_FILE_GLOB, wholetext=True)
            .where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
            .select(F.col("_metadata.file_path").alias("path"), "value"))
     pieces = raw.select(

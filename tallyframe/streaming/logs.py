@@ -90,11 +90,10 @@ def log_directory_stream(spark: SparkSession, directory: str,
 
     Each file arrives whole (``wholetext``) so that line numbers are exact.
     """
-    reader = (spark.readStream.option("wholetext", "true")
-              .option("pathGlobFilter", LOG_FILE_GLOB))
+    reader = spark.readStream.option("pathGlobFilter", LOG_FILE_GLOB)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = (reader.text(directory.rstrip("/") + "/")
+    raw = (reader.text(directory.rstrip("/") + "/", wholetext=True)
            .where(F.col("_metadata.file_name").rlike("^" + LOG_FILE_PATTERN + r"\z"))
            .select(F.col("_metadata.file_path").alias("path"), "value"))
     pieces = raw.select(
