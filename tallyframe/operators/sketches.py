@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 from tallyframe.operators.births import births_by_name, births_col, filter_gender
 
 
-def approx_distinct_names(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_names(records: DataFrame, rsd: float = 0.005) -> DataFrame:
     return records.agg(F.approx_count_distinct("name", rsd).cast("double").alias("num_names_estimate"))
 
 
-def approx_distinct_names_by_year(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_names_by_year(records: DataFrame, rsd: float = 0.005) -> DataFrame:
     return records.groupBy("year", "gender").agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("names_estimate"))
 
