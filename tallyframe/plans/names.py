@@ -14,13 +14,13 @@ from tallyframe.operators import births as B
 from tallyframe.operators import learning as L
 from tallyframe.operators import sketches as K
 from tallyframe.operators.ingest import parse_name_records
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, spread_for_parsing
 
 NAME_LINES = "name_lines"
 
 
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, NAME_LINES)
+    return spread_for_parsing(read_table(spark, data_dir, NAME_LINES))
 
 
 def name_records(spark: SparkSession, data_dir: str, mode: str = "lenient") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import births as B
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.session import checkpoint_root, scratch_path
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, spread_for_parsing
 
 # The eight question labels of the report, in order. Question 3's label
 # names 1948 while its answer sums every year; a year passed to the report
@@ -114,4 +114,5 @@ def names_report(spark: SparkSession, data_dir: str, output_path: str | None = N
     checkpoint folder.
     """
     out = output_path or scratch_path(spark, "names-report")
-    return names_report_from_lines(read_table(spark, data_dir, "name_lines"), out, name, year)
+    lines = spread_for_parsing(read_table(spark, data_dir, "name_lines"))
+    return names_report_from_lines(lines, out, name, year)

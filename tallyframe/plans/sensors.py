@@ -17,13 +17,13 @@ from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, matching_files, matching_path,
                                      scan_sensor_logs as scan_lines)
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, spread_for_parsing
 
 FILES, LINES, FEED = "monitor_files", "monitor_lines", "monitor_feed"
 
 
 def _lines(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
-    return scan_lines(read_table(spark, data_dir, LINES), directory)
+    return spread_for_parsing(scan_lines(read_table(spark, data_dir, LINES), directory))
 
 
 def log_readings(spark: SparkSession, data_dir: str, directory: str = DEFAULT_LOG_DIRECTORY,
@@ -90,7 +90,10 @@ def export_summary(spark: SparkSession, files: DataFrame, output_path: str) -> D
     measured = written.agg(F.count(F.lit(1)).alias("num_lines"),
                            F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0))
                            .cast("bigint").alias("size_bytes"))
-    return (files.agg(F.count(F.lit(1)).alias("num_files")).crossJoin(measured)
+    counted = files.agg(F.count(F.lit(1)).alias("num_files"))
+    # Both sides are single-row aggregates; join them on a constant key.
+    return (counted.withColumn("_k", F.lit(0))
+            .join(F.broadcast(measured.withColumn("_k", F.lit(0))), "_k")
             .select("num_files", "num_lines", "size_bytes"))
 
 
@@ -158,7 +161,7 @@ def log_file_profile(spark: SparkSession, data_dir: str,
     joined to the listing, whose size is one row per file.
     """
     files = read_table(spark, data_dir, FILES)
-    lines = read_table(spark, data_dir, LINES).select("path", "line")
+    lines = spread_for_parsing(read_table(spark, data_dir, LINES).select("path", "line"))
     parsed = parse_readings(lines, " ", keep=["path"], mode="lenient").select(
         "path", "station_id", "time_since_epoch")
     line_counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
@@ -179,7 +182,7 @@ def log_file_profile(spark: SparkSession, data_dir: str,
 # ---- live feed, as a batch over the stored feed ---------------------------------------
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED)
+    return spread_for_parsing(read_table(spark, data_dir, FEED))
 
 
 def ingest_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,3 +12,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy text parsing.
+
+    A stored table with few row groups is scanned by few tasks. When the scan
+    yields fewer partitions than the cluster's default parallelism, the rows
+    are redistributed round-robin (a deterministic shuffle, safe to retry) so
+    that parsing uses every core. A large input already has more partitions
+    than cores and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
