@@ -274,6 +274,42 @@ SELECT station_id, sequence_number, time_since_epoch, value, m AS window_mean, s
        (value - m) / s AS z
 FROM w WHERE c = 20 AND s > 0 AND abs((value - m) / s) > 4""")
 
+STATION_DAILY_PEAK_SQL = _logs("""
+r AS (SELECT station_id, time_since_epoch // 86400 AS d, solar_panel_current AS v, time_since_epoch AS t,
+             sequence_number AS s
+      FROM log_readings WHERE NOT isnan(solar_panel_current)),
+b AS (SELECT *, row_number() OVER (PARTITION BY station_id, d ORDER BY v DESC, t, s) AS rn FROM r)
+SELECT station_id, CAST(to_timestamp(d * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, v AS peak_value,
+       t AS peak_time, s AS peak_sequence_number
+FROM b WHERE rn = 1""")
+CALENDAR_EPOCH_MISMATCH_SQL = _logs("""
+c AS (SELECT path, line_number, station_id, time_since_epoch, sequence_number,
+             CASE WHEN month BETWEEN 1 AND 12 AND day >= 1 AND hour BETWEEN 0 AND 23
+                       AND minute BETWEEN 0 AND 59 AND second BETWEEN 0 AND 59
+                       AND year BETWEEN 1 AND 9999
+                       AND day <= day(last_day(make_date(year, month, 1)))
+                  THEN epoch_us(make_timestamp(year, month, day, hour, minute, second)) // 1000000 END AS cal
+      FROM log_readings)
+SELECT path, line_number, station_id, time_since_epoch, sequence_number,
+       cal - time_since_epoch AS offset_seconds
+FROM c WHERE cal IS NULL OR cal <> time_since_epoch""")
+LOG_FILE_PROFILE_SQL = f"""
+WITH all_parsed AS ({_reading_select('monitor_lines', ' ', 'path, line_number')}),
+ok AS (SELECT * FROM all_parsed WHERE {_READING_VALID}),
+n AS (SELECT path, count(*) AS lines FROM monitor_lines GROUP BY path),
+v AS (SELECT path, count(*) AS valid, count(DISTINCT station_id) AS stations,
+             min(time_since_epoch) AS first_time, max(time_since_epoch) AS last_time FROM ok GROUP BY path)
+SELECT f.path, {_MATCHING.replace('path', 'f.path')} AS matched, f.size_bytes,
+       CAST(coalesce(n.lines, 0) AS BIGINT) AS lines, CAST(coalesce(v.valid, 0) AS BIGINT) AS valid,
+       CAST(coalesce(v.stations, 0) AS BIGINT) AS stations, v.first_time, v.last_time
+FROM monitor_files f LEFT JOIN n ON f.path = n.path LEFT JOIN v ON f.path = v.path"""
+SLIDING_MAX_ARRIVAL_TIME_SQL = _feed("""
+w AS (SELECT station_id, (epoch_us(arrived_at) // 10000000 - k) * 10 AS ws, solar_panel_current AS v
+      FROM feed_readings CROSS JOIN range(6) AS s(k))
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
+       station_id, CASE WHEN bool_or(isnan(v)) THEN 'NaN'::DOUBLE ELSE max(v) END AS max_solar_panel_current
+FROM w GROUP BY station_id, ws""")
+
 # Job name -> reference SQL, for the jobs whose result the SQL fully states.
 REFERENCE_SQL = {
     "ingest_name_records": INGEST_NAME_RECORDS_SQL,
@@ -318,6 +354,10 @@ REFERENCE_SQL = {
     "sliding_max_solar_current": SLIDING_MAX_SOLAR_CURRENT_SQL,
     "late_feed_readings": LATE_FEED_READINGS_SQL,
     "solar_current_anomalies": SOLAR_CURRENT_ANOMALIES_SQL,
+    "station_daily_peak": STATION_DAILY_PEAK_SQL,
+    "calendar_epoch_mismatch": CALENDAR_EPOCH_MISMATCH_SQL,
+    "log_file_profile": LOG_FILE_PROFILE_SQL,
+    "sliding_max_arrival_time": SLIDING_MAX_ARRIVAL_TIME_SQL,
     "feed_arrival_lag": FEED_ARRIVAL_LAG_SQL,
     "feed_sender_quality": FEED_SENDER_QUALITY_SQL,
 }
