@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import births as B
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.session import checkpoint_root, scratch_path
+from tallyframe.sources.runs import new_run_folder
 from tallyframe.sources.tables import read_table, spread_for_parsing
 
 # The eight question labels of the report, in order. Question 3's label
@@ -85,11 +86,17 @@ def build_report(compact: DataFrame, name: str = "Lucy", year: int | None = None
     return report
 
 
-def write_report_text(report: DataFrame, output_path: str) -> None:
-    """Write the report as one UTF-8 text file, replacing earlier output."""
+def write_report_text(report: DataFrame, output_path: str) -> str:
+    """Write the report as one UTF-8 text file in a new run folder; return that folder.
+
+    The newest run folder under ``output_path`` is the current report; earlier
+    runs are superseded, never deleted.
+    """
+    folder = new_run_folder(output_path)
     (report.repartition(1).sortWithinPartitions("question")
      .select(F.concat(F.col("label"), F.lit(" "), F.col("answer"), F.lit("\n")).alias("value"))
-     .write.mode("overwrite").option("lineSep", "\n").text(output_path))
+     .write.mode("errorifexists").option("lineSep", "\n").text(folder))
+    return folder
 
 
 def names_report_from_lines(lines: DataFrame, output_path: str, name: str = "Lucy",

@@ -15,6 +15,7 @@ from tallyframe.operators import learning as L
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
+from tallyframe.sources.runs import new_run_folder
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, matching_files, matching_path,
                                      scan_sensor_logs as scan_lines)
 from tallyframe.sources.tables import read_table, spread_for_parsing
@@ -65,13 +66,14 @@ def consolidate_sensor_logs(spark: SparkSession, data_dir: str, output_path: str
     """Write the valid readings as one time-ordered CSV and audit the output.
 
     The CSV is a folder of part files whose concatenation in part order is
-    sorted (a range-partitioned sort, never gathered on one machine); it
-    replaces earlier output at ``output_path``. The audit row counts the
-    matching files (empty ones included) and the lines and UTF-8 bytes of
-    what was written, measured by reading the output back after the write
-    has committed.
+    sorted (a range-partitioned sort, never gathered on one machine). Each
+    run writes a new run folder under ``output_path`` that supersedes the
+    earlier ones (see :mod:`tallyframe.sources.runs`); nothing is deleted.
+    The audit row counts the matching files (empty ones included) and the
+    lines and UTF-8 bytes of what was written, measured by reading the new
+    run folder back after the write has committed.
     """
-    out = output_path or scratch_path(spark, "consolidated")
+    out = new_run_folder(output_path or scratch_path(spark, "consolidated"))
     readings = log_readings(spark, data_dir, directory)
     write_readings_csv(readings, out)
     files = matching_files(read_table(spark, data_dir, FILES), directory)
@@ -79,9 +81,9 @@ def consolidate_sensor_logs(spark: SparkSession, data_dir: str, output_path: str
 
 
 def write_readings_csv(readings: DataFrame, output_path: str) -> None:
-    """Sorted readings as comma-separated lines, replacing earlier output."""
+    """Sorted readings as comma-separated lines into a new folder."""
     (R.sort_readings_by_time(readings).select(R.reading_csv_line().alias("value"))
-     .write.mode("overwrite").option("lineSep", "\n").text(output_path))
+     .write.mode("errorifexists").option("lineSep", "\n").text(output_path))
 
 
 def export_summary(spark: SparkSession, files: DataFrame, output_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.plans import sensors
 from tallyframe.sources.logs import read_log_directory, scan_sensor_logs
+from tallyframe.sources.runs import latest_run_folder
 
 FILE_1 = [
     "1 2007 1 1 0 0 25 1167609625 2 30 30 1.5 15 868.3 4.9 3.8 12.5 3.1 1",
@@ -116,15 +117,16 @@ def test_parse_splits_each_line_once(spark):
 
 
 def test_consolidation_export_is_byte_exact(spark, log_tables, scratch):
-    out = f"{scratch}/export"
-    summary = sensors.consolidate_sensor_logs(spark, log_tables, out).collect()[0]
+    summary = sensors.consolidate_sensor_logs(spark, log_tables, f"{scratch}/export").collect()[0]
+    out = latest_run_folder(spark, f"{scratch}/export").replace("file:", "")
     parts = sorted(glob.glob(f"{out}/part-*"))
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text == "".join(line + "\n" for line in EXPORT)
     assert (summary.num_files, summary.num_lines, summary.size_bytes) == (3, 5, 388)
-    # Running again replaces the earlier output instead of adding to it.
-    again = sensors.consolidate_sensor_logs(spark, log_tables, out).collect()[0]
+    # Running again supersedes the earlier output instead of adding to it.
+    again = sensors.consolidate_sensor_logs(spark, log_tables, f"{scratch}/export").collect()[0]
     assert again.num_lines == 5
+    assert latest_run_folder(spark, f"{scratch}/export").replace("file:", "") != out
 
 
 def test_export_then_ingest_is_identity(spark, log_tables, scratch):

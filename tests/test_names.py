@@ -14,6 +14,7 @@ from tallyframe.operators import births as B
 from tallyframe.operators import sketches as K
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.plans.report import REPORT_LABELS, names_report_from_lines
+from tallyframe.sources.runs import latest_run_folder
 
 SAMPLE = [
     "Id,Name,Year,Gender,State,Count",
@@ -102,8 +103,8 @@ def test_empty_name_and_repeats(spark):
 
 
 def test_report_rows_and_text(spark, lines, scratch):
-    out = f"{scratch}/report"
-    rows = names_report_from_lines(lines, out).orderBy("question").collect()
+    rows = names_report_from_lines(lines, f"{scratch}/report").orderBy("question").collect()
+    out = latest_run_folder(spark, f"{scratch}/report").replace("file:", "")
     assert [r.label for r in rows] == REPORT_LABELS
     answers = [r.answer for r in rows]
     assert answers == ["Abe", "Mary, Anna, Lucy", "NY", "\n1947: 800\n1948: 41\n1949: 9",
