@@ -207,6 +207,11 @@ def solar_current_anomalies(deduped: DataFrame, n: int = 20, threshold: float =
             .where(F.abs(F.col("z")) > threshold))
 
 
+def project_station_current(readings: DataFrame) -> DataFrame:
+    """Narrow readings to the stream's key and measure."""
+    return readings.select("station_id", "solar_panel_current")
+
+
 def sliding_window_max(readings: DataFrame, time_col: Column | None = None,
                        window: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
     """Per station, the maximum solar current in each sliding event-time window.

@@ -86,6 +86,17 @@ def write_readings_csv(readings: DataFrame, output_path: str) -> None:
      .write.mode("errorifexists").option("lineSep", "\n").text(output_path))
 
 
+def export_readings_csv(readings: DataFrame, output_path: str) -> str:
+    """Write readings sorted by time as CSV into a new run folder under ``output_path``.
+
+    Returns the run folder. Part files are range-ordered; there is no
+    single-file mode, which would funnel every reading through one task.
+    """
+    folder = new_run_folder(output_path)
+    write_readings_csv(readings, folder)
+    return folder
+
+
 def export_summary(spark: SparkSession, files: DataFrame, output_path: str) -> DataFrame:
     """num_files, num_lines and size_bytes of a finished export."""
     written = spark.read.option("lineSep", "\n").text(output_path)

@@ -74,27 +74,38 @@ def start_stream_readings(messages: DataFrame, output_path: str, checkpoint: str
 
 
 def sliding_max_stream(readings: DataFrame, window: str = "60 seconds",
-                       slide: str = "10 seconds", delay: str = "60 seconds") -> DataFrame:
+                       slide: str = "10 seconds", delay: str = "60 seconds",
+                       time: str = "event") -> DataFrame:
     """Per station, the maximum solar current of each closed sliding window.
 
-    Spark keeps one running maximum per (window, station) in its state store
-    and emits a window, once, after the watermark passes its end.
+    ``time="event"`` windows by the reading's own timestamp; ``time="arrival"``
+    by the message's ``arrived_at`` (the readings must carry it). Spark keeps
+    one running maximum per (window, station) in its state store and emits a
+    window, once, after the watermark passes its end.
     """
-    timed = with_event_time(readings, delay)
-    return (timed.groupBy(F.window(EVENT_TIME, window, slide).alias("w"), "station_id")
+    if time == "arrival":
+        timed = (readings.withColumn(EVENT_TIME, F.col("arrived_at"))
+                 .withWatermark(EVENT_TIME, delay))
+    elif time == "event":
+        timed = with_event_time(readings, delay)
+    else:
+        raise ValueError(f"time must be 'event' or 'arrival', not {time!r}")
+    return (timed.select(EVENT_TIME, "station_id", "solar_panel_current")
+            .groupBy(F.window(EVENT_TIME, window, slide).alias("w"), "station_id")
             .agg(F.max("solar_panel_current").alias("max_solar_panel_current"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "station_id", "max_solar_panel_current"))
 
 
 def start_window_stream(messages: DataFrame, output_path: str, checkpoint: str,
-                        trigger: dict | None = None, as_text: bool = False) -> StreamingQuery:
+                        trigger: dict | None = None, as_text: bool = False,
+                        time: str = "event") -> StreamingQuery:
     """Write each closed window once; Parquet rows, or ``(station,max)`` text lines.
 
     The text form groups lines into one folder per window end
     (``window_end_ms=<ms>``), as a monitor that writes one file set per slide.
     """
-    windows = sliding_max_stream(feed_stream_readings(messages))
+    windows = sliding_max_stream(feed_stream_readings(messages, keep=["arrived_at"]), time=time)
     if as_text:
         lines = windows.select(
             F.format_string("(%d,%s)", F.col("station_id"),

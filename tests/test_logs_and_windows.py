@@ -182,3 +182,23 @@ def test_scan_predicate_reaches_the_parquet_scan(spark, log_tables):
     plan = scan_sensor_logs(lines)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan
     assert F is not None
+
+
+def test_incremental_ingest_reads_each_file_once(spark, log_tables, scratch):
+    from tallyframe.streaming import logs as LS
+    files = spark.read.parquet(f"{log_tables}/monitor_files.parquet")
+    lines = spark.read.parquet(f"{log_tables}/monitor_lines.parquet")
+    target = f"{scratch}/incremental"
+    taken = []
+    while True:
+        n = LS.ingest_new_log_files(files, lines, target, max_files=1)
+        if n == 0:
+            break
+        taken.append(n)
+    assert taken == [1, 1, 1]  # two files with lines and one empty file
+    got = LS.read_consolidated(spark, target)
+    assert got.count() == 5
+    assert got.select("path", "line_number").distinct().count() == 5
+    # A later run finds nothing new and adds nothing.
+    assert LS.ingest_new_log_files(files, lines, target) == 0
+    assert LS.read_consolidated(spark, target).count() == 5

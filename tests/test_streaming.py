@@ -121,3 +121,13 @@ def test_latest_reading_per_station(spark, landing, scratch):
     assert list(got.index) == list(best.index)
     assert (got.feed_offset == best.feed_offset).all()
     assert isinstance(got, pd.DataFrame)
+
+
+def test_window_stream_text_sink_and_arrival_clock(spark, landing, scratch):
+    feed, inbox, land = landing
+    out = _run_in_two_runs(spark, FS.start_window_stream, inbox, land, f"{scratch}/text",
+                           as_text=True, time="arrival")
+    lines = spark.read.text(out)
+    sample = lines.first().value
+    assert sample.startswith("(") and sample.endswith(")") and "," in sample
+    assert lines.select("window_end_ms").distinct().count() > 1
