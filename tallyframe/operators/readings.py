@@ -244,3 +244,55 @@ def approx_quantiles(df: DataFrame, group_col: str, value_col: str, qs: list[flo
 
 
 READING_TYPES = dict(READING_FIELDS)
+
+
+def station_daily_charge(deduped: DataFrame, max_gap: int = 600) -> DataFrame:
+    """Charge collected by each station's solar panel per UTC day, in mA·h.
+
+    The current is integrated with the trapezoid rule between consecutive
+    finite readings of a station that fall on the same UTC day and are at
+    most ``max_gap`` seconds apart; longer silences count as no data rather
+    than as a straight line. ``covered_seconds`` is the time spanned by the
+    integrated intervals. The previous reading comes from the skew-safe
+    ordered scan, so a busy station is split over many tasks.
+    """
+    finite = deduped.where(~F.isnan("solar_panel_current")
+                           & (F.abs(F.col("solar_panel_current")) != F.lit(float("inf"))))
+    t = F.col("time_since_epoch")
+    day = (t - F.pmod(t, F.lit(86400))) / F.lit(86400)
+    joined = preceding_values(
+        finite.select("station_id", "time_since_epoch", "sequence_number",
+                      F.col("time_since_epoch").alias("t"), F.col("solar_panel_current").alias("v")),
+        "station_id", ["time_since_epoch", "sequence_number"], ["t", "v"], 1)
+    dt = F.col("t") - F.col("t_prev_1")
+    prev_day = (F.col("t_prev_1") - F.pmod(F.col("t_prev_1"), F.lit(86400))) / F.lit(86400)
+    usable = F.col("t_prev_1").isNotNull() & (dt <= max_gap) & (prev_day == day)
+    area = F.when(usable, (F.col("v") + F.col("v_prev_1")) / 2.0 * dt / 3600.0)
+    return joined.groupBy("station_id", day.cast("int").alias("_d")).agg(
+        F.coalesce(F.sum(area), F.lit(0.0)).alias("charge_mah"),
+        F.coalesce(F.sum(F.when(usable, dt)), F.lit(0)).cast("bigint").alias("covered_seconds"),
+        F.count(F.lit(1)).alias("readings"),
+    ).select("station_id", F.date_from_unix_date("_d").alias("day"), "charge_mah",
+             "covered_seconds", "readings")
+
+
+def station_battery_daily(readings: DataFrame, low_voltage: float = 3.6) -> DataFrame:
+    """Per station and UTC day: buffer-battery voltages and low-voltage readings.
+
+    Minimum and mean of the primary and secondary buffer voltages (NaN values
+    are left out) and how many readings had the primary buffer below
+    ``low_voltage`` volts: a battery that drains overnight shows up as a low
+    minimum and a growing low count.
+    """
+    t = F.col("time_since_epoch")
+    day = ((t - F.pmod(t, F.lit(86400))) / F.lit(86400)).cast("int")
+    p = F.when(~F.isnan("primary_buffer_voltage"), F.col("primary_buffer_voltage"))
+    s2 = F.when(~F.isnan("secondary_buffer_voltage"), F.col("secondary_buffer_voltage"))
+    return readings.groupBy("station_id", day.alias("_d")).agg(
+        F.min(p).alias("min_primary_voltage"), F.avg(p).alias("mean_primary_voltage"),
+        F.min(s2).alias("min_secondary_voltage"), F.avg(s2).alias("mean_secondary_voltage"),
+        F.count(F.when(p < low_voltage, 1)).alias("low_primary_readings"),
+        F.count(F.lit(1)).alias("readings"),
+    ).select("station_id", F.date_from_unix_date("_d").alias("day"), "min_primary_voltage",
+             "mean_primary_voltage", "min_secondary_voltage", "mean_secondary_voltage",
+             "low_primary_readings", "readings")

@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from tallyframe.session import checkpoint_root
 
 PID = "_slice"
+IDX = "_slice_row"
 
 
 def ordered_slices(df: DataFrame, keys: list[str], parts: int) -> DataFrame:
@@ -47,23 +48,23 @@ def ordered_slices(df: DataFrame, keys: list[str], parts: int) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
             .checkpoint(eager=True))
-IDX = "_slice_row"
 
 
 def _prev_names(value_col: str, n: int) -> list[str]:
     return [f"{value_col}_prev_{k}" for k in range(1, n + 1)]
 
 
-def _shift_block(frame: pd.DataFrame, group_col: str, value_col: str, n: int,
+def _shift_block(frame: pd.DataFrame, group_col: str, value_cols: list[str], n: int,
                  skip: int) -> pd.DataFrame:
     """prev_k columns and the count of preceding rows, for rows after ``skip``."""
     groups = frame[group_col]
-    values = frame[value_col]
-    if pd.api.types.is_integer_dtype(values.dtype):
-        values = values.astype("Int64")
     out = {}
-    for k in range(1, n + 1):
-        out[f"{value_col}_prev_{k}"] = values.groupby(groups, sort=False).shift(k)
+    for col in value_cols:
+        values = frame[col]
+        if pd.api.types.is_integer_dtype(values.dtype):
+            values = values.astype("Int64")
+        for k in range(1, n + 1):
+            out[f"{col}_prev_{k}"] = values.groupby(groups, sort=False).shift(k)
     position = groups.groupby(groups, sort=False).cumcount()
     out["_available"] = np.minimum(position.to_numpy(), n)
     res = pd.DataFrame(out, index=frame.index)
@@ -71,28 +72,26 @@ def _shift_block(frame: pd.DataFrame, group_col: str, value_col: str, n: int,
 
 
 def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
-                     value_col: str, n: int, partitions: int | None = None) -> DataFrame:
-    """Add ``<value_col>_prev_1..n`` (1 = immediately before) and ``_available``.
+                     value_col: str | list[str], n: int,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_prev_1..n`` (1 = immediately before) for each value column.
 
-    ``_available`` is how many of the ``n`` preceding rows of the same group
-    exist; missing ones are null. Rows are ordered by ``order_cols`` within
-    ``group_col``.
+    ``value_col`` names one column or a list of them. ``_available`` is how
+    many of the ``n`` preceding rows of the same group exist; missing ones
+    are null. Rows are ordered by ``order_cols`` within ``group_col``.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value_cols = [value_col] if isinstance(value_col, str) else list(value_col)
     keys = [group_col, *order_cols]
     ranged = ordered_slices(df, keys, parts)
-    value_type = ranged.schema[value_col].dataType
-    prev_cols = _prev_names(value_col, n)
+    types = {c: ranged.schema[c].dataType for c in value_cols}
+    prev_cols = [(c, p) for c in value_cols for p in _prev_names(c, n)]
     out_schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField(PID, T.IntegerType()), T.StructField(IDX, T.LongType())]
-        + [T.StructField(c, value_type) for c in prev_cols]
+        + [T.StructField(p, types[c]) for c, p in prev_cols]
         + [T.StructField("_available", T.IntegerType())])
-    tail_schema = T.StructType([
-        T.StructField(PID, T.IntegerType()), T.StructField(IDX, T.LongType()),
-        T.StructField(group_col, ranged.schema[group_col].dataType),
-        T.StructField(value_col, value_type)])
     columns = ranged.columns
 
     def local_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,13 +104,12 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
             block = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
             skip = 0 if carry is None else len(carry)
             block = block.reset_index(drop=True)
-            shifted = _shift_block(block, group_col, value_col, n, skip)
+            shifted = _shift_block(block, group_col, value_cols, n, skip).reset_index(drop=True)
             part = block.iloc[skip:].reset_index(drop=True)
-            shifted = shifted.reset_index(drop=True)
             part[PID] = pid
             part[IDX] = np.arange(seen, seen + len(part), dtype=np.int64)
-            for c in prev_cols:
-                part[c] = shifted[c]
+            for _, p in prev_cols:
+                part[p] = shifted[p]
             part["_available"] = shifted["_available"].astype(np.int32)
             seen += len(part)
             carry = block.iloc[-n:][columns]
@@ -120,19 +118,19 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
     local = ranged.mapInPandas(local_scan, out_schema)
 
     # The first and last n rows of every slice, picked JVM-side from the same
-    # range exchange: at most 2 * n rows per partition.
+    # checkpointed slices: at most 2 * n rows per partition.
     indexed = ranged.select(
         F.spark_partition_id().alias(PID),
         (F.monotonically_increasing_id()
          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(IDX),
-        F.col(group_col), F.col(value_col))
+        F.col(group_col), *[F.col(c) for c in value_cols])
     counts = indexed.groupBy(PID).agg(F.count(F.lit(1)).alias("_rows"))
     edges = (indexed.join(F.broadcast(counts), PID)
              .where((F.col(IDX) < n) | (F.col(IDX) >= F.col("_rows") - n))
-             .select(PID, IDX, group_col, value_col))
+             .select(PID, IDX, group_col, *value_cols))
     fix_schema = T.StructType(
         [T.StructField(PID, T.IntegerType()), T.StructField(IDX, T.LongType())]
-        + [T.StructField("_fix_" + c, value_type) for c in prev_cols]
+        + [T.StructField("_fix_" + p, types[c]) for c, p in prev_cols]
         + [T.StructField("_fix_available", T.IntegerType())])
 
     def repair(frame: pd.DataFrame) -> pd.DataFrame:
@@ -142,26 +140,29 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
         for pid, part in frame.groupby(PID, sort=True):
             before = list(window)
             seen = []
-            for idx, g, v in zip(part[IDX], part[group_col], part[value_col]):
+            rows = list(zip(part[IDX], part[group_col], *[part[c] for c in value_cols]))
+            for idx, g, *vals in rows:
                 if idx >= n:
                     break
                 same = []
-                for prev_g, prev_v in reversed(before + seen):
+                for prev_g, prev_vals in reversed(before + seen):
                     if prev_g != g or len(same) == n:
                         break
-                    same.append(prev_v)
-                fixed.append([pid, idx] + [same[k] if k < len(same) else None for k in range(n)]
-                             + [len(same)])
-                seen.append((g, v))
-            for g, v in zip(part[group_col], part[value_col]):
-                window.append((g, v))
+                    same.append(prev_vals)
+                out = [pid, idx]
+                for j, _ in enumerate(value_cols):
+                    out += [same[k][j] if k < len(same) else None for k in range(n)]
+                fixed.append(out + [len(same)])
+                seen.append((g, tuple(vals)))
+            for _, g, *vals in rows:
+                window.append((g, tuple(vals)))
         return pd.DataFrame(fixed, columns=fix_schema.names)
 
     repaired = edges.groupBy(F.lit(0).alias("_all")).applyInPandas(repair, fix_schema)
     # At most n repaired rows per partition, so the broadcast is bounded.
     joined = local.join(F.broadcast(repaired), [PID, IDX], "left")
-    fixed_cols = [F.when(F.col("_fix_available").isNotNull(), F.col("_fix_" + c))
-                  .otherwise(F.col(c)).alias(c) for c in prev_cols]
+    fixed_cols = [F.when(F.col("_fix_available").isNotNull(), F.col("_fix_" + p))
+                  .otherwise(F.col(p)).alias(p) for _, p in prev_cols]
     available = F.coalesce(F.col("_fix_available"), F.col("_available")).alias("_available")
     return joined.select(*[F.col(c) for c in ranged.columns], *fixed_cols, available)
 

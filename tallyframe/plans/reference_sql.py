@@ -310,6 +310,31 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) *
        station_id, CASE WHEN bool_or(isnan(v)) THEN 'NaN'::DOUBLE ELSE max(v) END AS max_solar_panel_current
 FROM w GROUP BY station_id, ws""")
 
+STATION_DAILY_CHARGE_SQL = _logs("""
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, sequence_number
+                                   ORDER BY time_since_epoch, path, line_number) AS rn FROM log_readings),
+f AS (SELECT station_id, sequence_number, time_since_epoch AS t, solar_panel_current AS v
+      FROM r WHERE rn = 1 AND isfinite(solar_panel_current)),
+p AS (SELECT *, lag(t) OVER w AS pt, lag(v) OVER w AS pv
+      FROM f WINDOW w AS (PARTITION BY station_id ORDER BY t, sequence_number)),
+u AS (SELECT *, pt IS NOT NULL AND t - pt <= 600 AND pt // 86400 = t // 86400 AS ok FROM p)
+SELECT station_id, CAST(to_timestamp((t // 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       coalesce(sum(CASE WHEN ok THEN (v + pv) / 2.0 * (t - pt) / 3600.0 END), 0.0) AS charge_mah,
+       CAST(coalesce(sum(CASE WHEN ok THEN t - pt END), 0) AS BIGINT) AS covered_seconds,
+       CAST(count(*) AS BIGINT) AS readings
+FROM u GROUP BY station_id, t // 86400""")
+STATION_BATTERY_DAILY_SQL = _logs("""
+q AS (SELECT station_id, time_since_epoch // 86400 AS d,
+             CASE WHEN NOT isnan(primary_buffer_voltage) THEN primary_buffer_voltage END AS p,
+             CASE WHEN NOT isnan(secondary_buffer_voltage) THEN secondary_buffer_voltage END AS s
+      FROM log_readings)
+SELECT station_id, CAST(to_timestamp(d * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       min(p) AS min_primary_voltage, avg(p) AS mean_primary_voltage,
+       min(s) AS min_secondary_voltage, avg(s) AS mean_secondary_voltage,
+       CAST(count(*) FILTER (WHERE p < 3.6) AS BIGINT) AS low_primary_readings,
+       CAST(count(*) AS BIGINT) AS readings
+FROM q GROUP BY station_id, d""")
+
 # Job name -> reference SQL, for the jobs whose result the SQL fully states.
 REFERENCE_SQL = {
     "ingest_name_records": INGEST_NAME_RECORDS_SQL,
@@ -358,6 +383,8 @@ REFERENCE_SQL = {
     "calendar_epoch_mismatch": CALENDAR_EPOCH_MISMATCH_SQL,
     "log_file_profile": LOG_FILE_PROFILE_SQL,
     "sliding_max_arrival_time": SLIDING_MAX_ARRIVAL_TIME_SQL,
+    "station_daily_charge": STATION_DAILY_CHARGE_SQL,
+    "station_battery_daily": STATION_BATTERY_DAILY_SQL,
     "feed_arrival_lag": FEED_ARRIVAL_LAG_SQL,
     "feed_sender_quality": FEED_SENDER_QUALITY_SQL,
 }

@@ -247,3 +247,14 @@ def solar_current_forecast(spark: SparkSession, data_dir: str, horizon_hours: in
     logs = log_readings(spark, data_dir, directory).select(*cols)
     feed = FD.feed_readings(feed_messages(spark, data_dir)).select(*cols)
     return L.solar_current_forecast(logs.unionByName(feed), horizon_hours)
+
+
+def station_daily_charge(spark: SparkSession, data_dir: str, max_gap: int = 600,
+                         directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    deduped = R.dedupe_readings(log_readings(spark, data_dir, directory, with_source=True))
+    return R.station_daily_charge(deduped, max_gap)
+
+
+def station_battery_daily(spark: SparkSession, data_dir: str, low_voltage: float = 3.6,
+                          directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    return R.station_battery_daily(log_readings(spark, data_dir, directory), low_voltage)
