@@ -10,7 +10,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
@@ -181,7 +180,6 @@ def test_scan_predicate_reaches_the_parquet_scan(spark, log_tables):
     lines = spark.read.parquet(f"{log_tables}/monitor_lines.parquet")
     plan = scan_sensor_logs(lines)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan
-    assert F is not None
 
 
 def test_incremental_ingest_reads_each_file_once(spark, log_tables, scratch):
