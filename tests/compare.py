@@ -47,13 +47,36 @@ def _norm(v):
     return str(v)
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None))
+def _split(row, float_cols: set[int]) -> tuple[tuple, tuple]:
+    """Exact part of a row, and its finite double values (by column type)."""
+    exact, floats = [], []
+    for i, v in enumerate(row):
+        finite = (i in float_cols and v is not None and not pd.isna(v)
+                  and math.isfinite(float(v)))
+        if finite:
+            exact.append("~")
+            floats.append(float(v))
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), tuple(floats)
+
+
+def rows_of(df: pd.DataFrame, float_cols: set[int]) -> list[tuple]:
+    return sorted(_split(row, float_cols) for row in df.itertuples(index=False, name=None))
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+                                    for x, y in zip(a, b))
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
+    """Same multiset of rows; double columns compare with a relative tolerance of 1e-9."""
+    float_cols = {i for i, f in enumerate(spark_df.schema.fields)
+                  if f.dataType.typeName() in ("double", "float")}
     left = spark_df.toPandas()
     assert list(left.columns) == list(duck_df.columns), (list(left.columns), list(duck_df.columns))
-    a, b = rows_of(left), rows_of(duck_df)
+    a, b = rows_of(left, float_cols), rows_of(duck_df, float_cols)
     assert len(a) == len(b), (len(a), len(b))
-    assert a == b, [x for x in a if x not in set(b)][:5]
+    mismatched = [(x, y) for x, y in zip(a, b) if x[0] != y[0] or not _close(x[1], y[1])]
+    assert not mismatched, mismatched[:5]
