@@ -59,3 +59,16 @@ def test_gender_prediction_quality_and_holdout(spark, sf_dir):
     assert acc >= 0.70
     labelled = names.ingest_name_records(spark, sf_dir).select("name").distinct().count()
     assert 0.1 * labelled <= pred.count() <= 0.3 * labelled
+
+
+def test_feed_lag_quantiles_within_rank_error(spark, sf_dir):
+    from tallyframe.operators import feed as FD
+    readings = FD.feed_readings(sensors.feed_messages(spark, sf_dir), keep=["arrived_at"])
+    lags = readings.select("station_id", FD.lag_seconds(F.col("arrived_at"), F.col("time_since_epoch"))
+                           .alias("lag")).toPandas()
+    rows = sensors.approx_feed_lag_quantiles(spark, sf_dir).collect()
+    assert {r.q for r in rows} == {0.5, 0.95, 0.99}
+    assert len(rows) == 3 * lags.station_id.nunique()
+    for row in rows:
+        values = lags[lags.station_id == row.station_id].lag
+        assert _within_rank(values, row.lag_seconds, row.q)
