@@ -335,6 +335,11 @@ SELECT station_id, CAST(to_timestamp(d * 86400) AT TIME ZONE 'UTC' AS DATE) AS d
        CAST(count(*) AS BIGINT) AS readings
 FROM q GROUP BY station_id, d""")
 
+STATION_SILENCE_ALERTS_SQL = _feed("""
+t AS (SELECT DISTINCT station_id, time_since_epoch AS t FROM feed_readings),
+p AS (SELECT station_id, lag(t) OVER (PARTITION BY station_id ORDER BY t) AS a, t AS b FROM t)
+SELECT station_id, a AS silent_from, b AS silent_until, b - a AS silent_seconds FROM p WHERE b - a > 300""")
+
 # Job name -> reference SQL, for the jobs whose result the SQL fully states.
 REFERENCE_SQL = {
     "ingest_name_records": INGEST_NAME_RECORDS_SQL,

@@ -308,6 +308,32 @@ def silence_alerts_stream(readings: DataFrame, silence: int = 300,
         GroupStateTimeout.EventTimeTimeout)
 
 
+def pending_silence_alerts(spark: SparkSession, checkpoint: str, silence: int = 300) -> DataFrame:
+    """Alerts still held in the state of a stopped silence-alert query.
+
+    Alerts whose later end lies above the final watermark are not appended
+    by the stream, because a reading could still fall between their ends.
+    When the input is known to be complete (a bounded run), they are final:
+    this reads each station's last finalized time and pending times from
+    the checkpoint with Spark's state data source and pairs consecutive
+    times more than ``silence`` seconds apart. The state holds at most the
+    last minute of readings per station, so this is small.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    times = F.filter(F.concat(F.array(F.col("value.groupState.last_final")),
+                              F.array_sort(F.col("value.groupState.pending"))),
+                     lambda x: x.isNotNull())
+    staged = state.select(F.col("key.station_id").alias("station_id"), times.alias("_t"))
+    n = F.size("_t")
+    pairs = staged.where(n >= 2).select(
+        "station_id", F.explode(F.arrays_zip(F.slice("_t", F.lit(1), n - 1),
+                                             F.slice("_t", F.lit(2), n - 1)).alias("_p")).alias("_p"))
+    a, b = F.col("_p").getField("0"), F.col("_p").getField("1")
+    return (pairs.where(b - a > silence)
+            .select("station_id", a.alias("silent_from"), b.alias("silent_until"),
+                    (b - a).alias("silent_seconds")))
+
+
 def start_silence_alerts(messages: DataFrame, output_path: str, checkpoint: str,
                          silence: int = 300, trigger: dict | None = None) -> StreamingQuery:
     return _start(silence_alerts_stream(feed_stream_readings(messages), silence),

@@ -30,33 +30,35 @@ def _run(start, spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> s
     out, ck = f"{base}/output", f"{base}/checkpoint"
     query = start(_feed(spark, data_dir), out, ck, trigger=ONCE, **kwargs)
     query.awaitTermination()
-    return out
+    return base
 
 
 def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_run(FS.start_stream_readings, spark, data_dir, "stream-readings"))
+    return spark.read.parquet(_run(FS.start_stream_readings, spark, data_dir, "stream-readings") + "/output")
 
 
 def solar_current_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_run(FS.start_window_stream, spark, data_dir, "window-stream"))
+    return spark.read.parquet(_run(FS.start_window_stream, spark, data_dir, "window-stream") + "/output")
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_run(FS.start_dedupe_stream, spark, data_dir, "dedupe-stream"))
+    return spark.read.parquet(_run(FS.start_dedupe_stream, spark, data_dir, "dedupe-stream") + "/output")
 
 
 def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.read_latest(spark, _run(FS.start_latest_stream, spark, data_dir, "latest-stream"))
+    return FS.read_latest(spark, _run(FS.start_latest_stream, spark, data_dir, "latest-stream") + "/output")
 
 
 def station_minute_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_run(FS.start_minute_stats_stream, spark, data_dir, "minute-stats"))
+    return spark.read.parquet(_run(FS.start_minute_stats_stream, spark, data_dir, "minute-stats") + "/output")
 
 
 def station_silence_alerts_stream(spark: SparkSession, data_dir: str,
                                   silence: int = 300) -> DataFrame:
-    out = _run(FS.start_silence_alerts, spark, data_dir, "silence-alerts", silence=silence)
-    return spark.read.schema(FS.ALERT_OUTPUT).parquet(out)
+    """Alerts appended by the stream, plus those still pending once the stored feed is consumed."""
+    base = _run(FS.start_silence_alerts, spark, data_dir, "silence-alerts", silence=silence)
+    emitted = spark.read.schema(FS.ALERT_OUTPUT).parquet(f"{base}/output")
+    return emitted.unionByName(FS.pending_silence_alerts(spark, f"{base}/checkpoint", silence))
 
 
 def consolidate_new_log_files(spark: SparkSession, data_dir: str,

@@ -94,7 +94,10 @@ def test_dedupe_stream_emits_each_reading_once(spark, landing, scratch):
 def test_silence_alerts_match_batch_gaps(spark, landing, scratch):
     feed, inbox, land = landing
     out = _run_in_two_runs(spark, FS.start_silence_alerts, inbox, land, f"{scratch}/alerts")
-    got = spark.read.schema(FS.ALERT_OUTPUT).parquet(out).toPandas()
+    emitted = spark.read.schema(FS.ALERT_OUTPUT).parquet(out)
+    pending = FS.pending_silence_alerts(spark, out.replace("/out", "/ck"))
+    got = emitted.toPandas()
+    everything = emitted.unionByName(pending).toPandas()
     readings = FD.feed_readings(feed).select("station_id", "time_since_epoch").toPandas()
     expected = []
     for station, times in readings.groupby("station_id")["time_since_epoch"]:
@@ -108,6 +111,10 @@ def test_silence_alerts_match_batch_gaps(spark, landing, scratch):
     assert not got.duplicated(["station_id", "silent_from"]).any()
     # Late readings may be left out, so a few alerts can differ.
     assert len(closed & got_set) >= 0.95 * len(closed)
+    # With the pending ones, the bounded run covers every pair, open ends included.
+    all_set = set(zip(everything.station_id, everything.silent_from, everything.silent_until))
+    assert not everything.duplicated(["station_id", "silent_from"]).any()
+    assert len(set(expected) & all_set) >= 0.95 * len(expected)
 
 
 def test_latest_reading_per_station(spark, landing, scratch):
@@ -131,3 +138,12 @@ def test_window_stream_text_sink_and_arrival_clock(spark, landing, scratch):
     sample = lines.first().value
     assert sample.startswith("(") and sample.endswith(")") and "," in sample
     assert lines.select("window_end_ms").distinct().count() > 1
+
+
+def test_bounded_silence_alerts_equal_exact_pairs(spark, sf_dir):
+    from tallyframe.plans import reference_sql
+    from tallyframe.streaming import jobs
+
+    from .compare import assert_same, duck
+    expected = duck(sf_dir).execute(reference_sql.STATION_SILENCE_ALERTS_SQL).df()
+    assert_same(jobs.station_silence_alerts_stream(spark, sf_dir), expected)
