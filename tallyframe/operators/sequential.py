@@ -11,9 +11,8 @@ single task. The helpers here avoid that:
 2. each slice is scanned in order by an Arrow-batched ``mapInPandas``,
    carrying only the last ``n`` rows from batch to batch;
 3. the first ``n`` rows of each slice, which may need rows from earlier
-   slices, are repaired from the last ``n`` rows of every slice. That table
-   has at most ``n`` rows per slice, so it is bounded by the number of
-   partitions, not by the data, and is processed as one small group.
+   slices, are rebuilt with a distributed equi-join from the first and last
+   ``n`` rows of every slice, placed at their global positions.
 
 The range-partitioned slices are checkpointed to the shared checkpoint
 folder before they are read twice: range bounds come from sampling, and a
@@ -27,7 +26,6 @@ the scanned value is the order column itself).
 
 from __future__ import annotations
 
-from collections import deque
 from typing import Iterator
 
 import numpy as np
@@ -117,54 +115,42 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
 
     local = ranged.mapInPandas(local_scan, out_schema)
 
-    # The first and last n rows of every slice, picked JVM-side from the same
-    # checkpointed slices: at most 2 * n rows per partition.
+    # Rows from position n on have all their n predecessors inside their own
+    # slice, so the local scan is final for them. The first n rows of each
+    # slice ("heads") are rebuilt JVM-side from the checkpointed slices:
+    # every predecessor of a head lies among the first or last n rows of some
+    # slice ("edges"), at a known global position. Each edge is copied to the
+    # n positions it precedes and equi-joined to the heads there, so the
+    # repair is an ordinary distributed join and aggregate, with no group or
+    # broadcast that grows with the number of partitions.
     indexed = ranged.select(
-        F.spark_partition_id().alias(PID),
+        "*", F.spark_partition_id().alias(PID),
         (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(IDX),
-        F.col(group_col), *[F.col(c) for c in value_cols])
+         - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(IDX))
     counts = indexed.groupBy(PID).agg(F.count(F.lit(1)).alias("_rows"))
-    edges = (indexed.join(F.broadcast(counts), PID)
-             .where((F.col(IDX) < n) | (F.col(IDX) >= F.col("_rows") - n))
-             .select(PID, IDX, group_col, *value_cols))
-    fix_schema = T.StructType(
-        [T.StructField(PID, T.IntegerType()), T.StructField(IDX, T.LongType())]
-        + [T.StructField("_fix_" + p, types[c]) for c, p in prev_cols]
-        + [T.StructField("_fix_available", T.IntegerType())])
-
-    def repair(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values([PID, IDX], kind="stable")
-        window: deque = deque(maxlen=n)
-        fixed = []
-        for pid, part in frame.groupby(PID, sort=True):
-            before = list(window)
-            seen = []
-            rows = list(zip(part[IDX], part[group_col], *[part[c] for c in value_cols]))
-            for idx, g, *vals in rows:
-                if idx >= n:
-                    break
-                same = []
-                for prev_g, prev_vals in reversed(before + seen):
-                    if prev_g != g or len(same) == n:
-                        break
-                    same.append(prev_vals)
-                out = [pid, idx]
-                for j, _ in enumerate(value_cols):
-                    out += [same[k][j] if k < len(same) else None for k in range(n)]
-                fixed.append(out + [len(same)])
-                seen.append((g, tuple(vals)))
-            for _, g, *vals in rows:
-                window.append((g, tuple(vals)))
-        return pd.DataFrame(fixed, columns=fix_schema.names)
-
-    repaired = edges.groupBy(F.lit(0).alias("_all")).applyInPandas(repair, fix_schema)
-    # At most n repaired rows per partition, so the broadcast is bounded.
-    joined = local.join(F.broadcast(repaired), [PID, IDX], "left")
-    fixed_cols = [F.when(F.col("_fix_available").isNotNull(), F.col("_fix_" + p))
-                  .otherwise(F.col(p)).alias(p) for _, p in prev_cols]
-    available = F.coalesce(F.col("_fix_available"), F.col("_available")).alias("_available")
-    return joined.select(*[F.col(c) for c in ranged.columns], *fixed_cols, available)
+    offsets = counts.select(PID, "_rows", F.coalesce(F.sum("_rows").over(
+        Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    placed = indexed.join(offsets, PID).withColumn("_pos", F.col("_offset") + F.col(IDX))
+    heads = placed.where(F.col(IDX) < n)
+    edges = placed.where((F.col(IDX) < n) | (F.col(IDX) >= F.col("_rows") - n))
+    copies = edges.select(F.col(group_col).alias("_g"), *[F.col(c).alias("_v_" + c) for c in value_cols],
+                          F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k"),
+                          F.col("_pos").alias("_from"))
+    targets = copies.withColumn("_target", F.col("_from") + F.col("_k"))
+    matched = (heads.select(PID, IDX, F.col(group_col).alias("_hg"), F.col("_pos").alias("_hp"))
+               .join(targets, F.col("_hp") == F.col("_target"))
+               .where(F.col("_hg").eqNullSafe(F.col("_g"))))
+    prev_aggs = [F.max(F.when(F.col("_k") == k, F.col("_v_" + c))).alias(p)
+                 for c in value_cols for k, p in enumerate(_prev_names(c, n), start=1)]
+    repaired = matched.groupBy(PID, IDX).agg(*prev_aggs, F.count(F.lit(1)).alias("_available"))
+    fixed_heads = (heads.join(repaired, [PID, IDX], "left")
+                   .select(*[F.col(c) for c in ranged.columns],
+                           *[F.col(p) for _, p in prev_cols],
+                           F.coalesce(F.col("_available"), F.lit(0)).cast("int").alias("_available")))
+    body = local.where(F.col(IDX) >= n).select(
+        *[F.col(c) for c in ranged.columns], *[F.col(p) for _, p in prev_cols], "_available")
+    return body.unionByName(fixed_heads)
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str,

@@ -43,3 +43,23 @@ def test_running_sum_and_max_match_brute_force(spark):
     expect = ref2["x"].cummax().shift(1)
     assert mx["x_max_before"].isna().iloc[0]
     assert (mx["x_max_before"].iloc[1:].to_numpy() == expect.iloc[1:].to_numpy()).all()
+
+
+def test_preceding_values_across_tiny_slices(spark):
+    # Fewer rows per slice than n: predecessors come from several earlier slices.
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"g": np.repeat([1, 2, 3], [40, 3, 17]).astype(np.int64),
+                        "o": rng.permutation(60).astype(np.int64),
+                        "v": rng.normal(size=60)})
+    got = preceding_values(spark.createDataFrame(pdf), "g", ["o"], ["v", "o"], 5,
+                           partitions=40).toPandas()
+    ref = pdf.sort_values(["g", "o"]).copy()
+    for k in range(1, 6):
+        ref[f"v_prev_{k}"] = ref.groupby("g")["v"].shift(k)
+    ref["avail"] = ref.groupby("g").cumcount().clip(upper=5)
+    merged = got.merge(ref, on=["g", "o"], suffixes=("", "_ref"))
+    assert len(merged) == 60
+    assert (merged["_available"] == merged["avail"]).all()
+    for k in range(1, 6):
+        a, b = merged[f"v_prev_{k}"], merged[f"v_prev_{k}_ref"]
+        assert ((a.isna() & b.isna()) | (a - b).abs().lt(1e-12)).all()
