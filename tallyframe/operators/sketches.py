@@ -3,10 +3,10 @@
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
 * heavy hitters use a weighted Misra-Gries summary: each task keeps at most
-  ``m`` counters, summaries merge by adding counters and subtracting the
-  (m+1)-th largest, and the few surviving candidates are then totalled
-  exactly with a broadcast semi-join (the candidate list has at most ``m``
-  names, a fixed bound).
+  ``m`` counters, summaries merge by adding counters and keeping the ``m``
+  largest (a distributed sum and top-m), and the surviving candidates are
+  then totalled exactly with a broadcast semi-join (the candidate list has at
+  most ``m`` names, a fixed bound).
 """
 
 from __future__ import annotations
@@ -84,14 +84,12 @@ def approx_top_names(records: DataFrame, gender: str = "F", k: int = 10, m: int
     """
     scoped = filter_gender(records, gender)
     summaries = misra_gries(scoped, m)
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        merged = frame.groupby("name", sort=False)["weight"].sum()
-        merged = _reduce_summary(merged, m)
-        return pd.DataFrame({"name": merged.index.astype(object), "weight": merged.values})
-
-    # One group of at most m rows per task: bounded by the partition count.
-    candidates = summaries.groupBy(F.lit(0).alias("_all")).applyInPandas(merge, SUMMARY_SCHEMA)
+    # Merging Misra-Gries summaries adds their counters and keeps the m
+    # largest (subtracting the (m+1)-th largest changes no ranking). Both steps
+    # are distributed: a partial/final sum per name and a top-m
+    # (TakeOrderedAndProject), so no task sees all summaries.
+    candidates = (summaries.groupBy("name").agg(F.sum("weight").alias("weight"))
+                  .orderBy(F.desc("weight"), F.asc("name")).limit(m))
     exact = (scoped.join(F.broadcast(candidates.select("name")), "name", "left_semi")
              .groupBy("name").agg(F.sum(births_col()).alias("births")))
     top = exact.orderBy(F.desc("births"), F.asc("name")).limit(k)
