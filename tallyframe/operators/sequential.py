@@ -131,7 +131,8 @@ def preceding_values(df: DataFrame, group_col: str, order_cols: list[str],
     offsets = counts.select(PID, "_rows", F.coalesce(F.sum("_rows").over(
         Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    placed = indexed.join(offsets, PID).withColumn("_pos", F.col("_offset") + F.col(IDX))
+    # One row per partition, broadcast so the slices themselves are never shuffled.
+    placed = indexed.join(F.broadcast(offsets), PID).withColumn("_pos", F.col("_offset") + F.col(IDX))
     heads = placed.where(F.col(IDX) < n)
     edges = placed.where((F.col(IDX) < n) | (F.col(IDX) >= F.col("_rows") - n))
     copies = edges.select(F.col(group_col).alias("_g"), *[F.col(c).alias("_v_" + c) for c in value_cols],

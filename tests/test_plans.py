@@ -44,3 +44,9 @@ def test_time_sort_is_range_partitioned(spark, sf_dir):
 def test_sender_quality_joins_only_small_aggregates(spark, sf_dir):
     plan = _plan(sensors.feed_sender_quality(spark, sf_dir))
     assert "SortMergeJoin" not in plan
+
+
+def test_ordered_scan_never_shuffles_the_slices_by_partition_id(spark, sf_dir):
+    plan = _plan(sensors.missing_sequence_numbers(spark, sf_dir))
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan
