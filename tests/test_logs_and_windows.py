@@ -200,3 +200,21 @@ def test_incremental_ingest_reads_each_file_once(spark, log_tables, scratch):
     # A later run finds nothing new and adds nothing.
     assert LS.ingest_new_log_files(files, lines, target) == 0
     assert LS.read_consolidated(spark, target).count() == 5
+
+
+def test_real_directory_line_ends(spark, scratch):
+    folder = os.path.join(scratch, "ends")
+    os.makedirs(folder)
+    contents = {
+        "sensor-monitor-1.txt": "a\r\nb",        # CRLF, no final newline
+        "sensor-monitor-2.txt": "c\n\nd\n",       # an empty line in the middle
+        "sensor-monitor-3.txt": "",               # empty file: no lines
+    }
+    for name, text in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    rows = sorted((os.path.basename(r.path), r.line_number, r.line)
+                  for r in read_log_directory(spark, folder).collect())
+    assert rows == [("sensor-monitor-1.txt", 1, "a"), ("sensor-monitor-1.txt", 2, "b"),
+                    ("sensor-monitor-2.txt", 1, "c"), ("sensor-monitor-2.txt", 2, ""),
+                    ("sensor-monitor-2.txt", 3, "d")]
