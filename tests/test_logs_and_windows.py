@@ -218,3 +218,24 @@ def test_real_directory_line_ends(spark, scratch):
     assert rows == [("sensor-monitor-1.txt", 1, "a"), ("sensor-monitor-1.txt", 2, "b"),
                     ("sensor-monitor-2.txt", 1, "c"), ("sensor-monitor-2.txt", 2, ""),
                     ("sensor-monitor-2.txt", 3, "d")]
+
+
+def test_log_directory_stream_reads_each_new_file_once(spark, scratch):
+    from tallyframe.streaming import logs as LS
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+
+    def land(name, lines):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+
+    out, ck = f"{scratch}/stream-out", f"{scratch}/stream-ck"
+    land("sensor-monitor-1.txt", FILE_1)
+    land("sensor-monitor-1x.txt", [DECOY])
+    LS.start_log_directory_stream(spark, folder, out, ck).awaitTermination()
+    land("sensor-monitor-2.txt", FILE_2)
+    LS.start_log_directory_stream(spark, folder, out, ck).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted((os.path.basename(r.path), r.line_number) for r in rows) == [
+        ("sensor-monitor-1.txt", 1), ("sensor-monitor-1.txt", 2), ("sensor-monitor-1.txt", 3),
+        ("sensor-monitor-2.txt", 1), ("sensor-monitor-2.txt", 2)]
