@@ -21,14 +21,15 @@ BLOCK = 32_768  # bytes; most texts are one block
 
 
 def _named(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the ``keys`` beyond size and place by ``name``.
+    """Replace the ``keys`` beyond size and place, which are not null, by ``name``.
 
     The aggregate combines copies before its shuffle, and adaptive execution
-    splits the join where one block has very many copies.
+    splits the join where one block has very many copies. Both use the same
+    keys, so the distinct blocks are shuffled once.
     """
-    names = parts.groupBy("size", "place", *keys).agg(F.min("row").alias("name"))
-    same = [F.col(f"p.{k}").eqNullSafe(F.col(f"n.{k}")) for k in ("size", "place", *keys)]
-    return parts.alias("p").join(names.alias("n"), same).select("row", "p.size", "p.place", "name")
+    keys = ["size", "place", *keys]
+    names = parts.groupBy(keys).agg(F.min("row").alias("name"))
+    return parts.join(names, keys).select("row", "size", "place", "name")
 
 
 def text_names(docs: DataFrame, row: str, text_col: str, block: int = BLOCK) -> DataFrame:
@@ -50,9 +51,10 @@ def text_names(docs: DataFrame, row: str, text_col: str, block: int = BLOCK) ->
         one = F.col("size") <= block
         done.append(names.where(one))
         block *= 2
+        # The last block may have no partner, but then it has none in any text of this size.
         left, right = (F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1))
         pairs = (names.where(~one).groupBy("row", "size", F.floor(F.col("place") / 2).alias("place"))
-                 .agg(left.alias("left"), right.alias("right")))
+                 .agg(left.alias("left"), F.coalesce(right, left).alias("right")))
         names = saved(_named(pairs, ["left", "right"]))
     for part in done:
         names = names.union(part)
