@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -56,20 +55,22 @@ class ChunkEncoder:
         self.encode_tokens = encode_tokens
         self.split = regex.compile(pattern).findall
         self.shown = byte_characters()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by chunk
+        self.tokens: dict[str, bytes] = {}  # by pre-token
 
     def _encode_chunks(self, new: list[str]) -> Iterator[bytes]:
         tokens = list(map(self.split, new))
-        distinct = list(set().union(*tokens))
+        distinct = list(set().union(*tokens).difference(self.tokens))
         shown = [token.encode().decode("latin-1").translate(self.shown) for token in distinct]
-        ids = dict(zip(distinct, self.encode_tokens(shown), strict=True))
-        for part in tokens:
-            yield array("I", chain.from_iterable(map(ids.__getitem__, part))).tobytes()
+        self.tokens.update(zip(distinct, [array("I", ids).tobytes()
+                                          for ids in self.encode_tokens(shown)], strict=True))
+        return (b"".join(map(self.tokens.__getitem__, part)) for part in tokens)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
+            self.tokens.clear()
         cut = list(map(chunks, texts))
         new = list(set().union(*cut).difference(known))
         known.update(zip(new, self._encode_chunks(new), strict=True))
