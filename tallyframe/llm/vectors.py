@@ -29,6 +29,7 @@ from tallyframe.llm.components import connected_components, forest
 BLOCKS = 4
 RANGE = 8_000  # vectors of a range, on average
 SLACK = 1e-9  # for rounding, in squared distance
+ROUNDING = 1e-5  # the same where single precision proposes candidates
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -57,37 +58,52 @@ def _near(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
     return (a * b).sum(1) / lengths >= cosine
 
 
+def _rows(vectors: pa.Array, size: int) -> np.ndarray:
+    """Vectors that were packed as bytes."""
+    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(-1, size)
+
+
+def _sides(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two forms of a block's rows whose product is minus half their squared distance."""
+    half, one = (block * block).sum(1, keepdims=True) / 2, np.ones((len(block), 1))
+    return (np.hstack([block, half, one]).astype(np.float32),
+            np.hstack([block, -one, -half]).astype(np.float32))
+
+
 def _links(vectors: DataFrame, size: int, cosine: float, blocks: int) -> DataFrame:
     """Rows ``(node, links, other)`` from distinct vectors ``(node, copies, vector)``."""
     budget = (2 - 2 * cosine) / blocks + SLACK
     radius = math.sqrt(budget)
+    firsts = [f"first{n}" for n in range(blocks)]
+    fields = "node long, copies long, vector binary"
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turned = _turned(_matrix(batch.column(0), size), blocks)
-            yield pa.RecordBatch.from_arrays([pa.array(turned[:, n, 0]) for n in range(blocks)],
-                                             names=[f"b{n}" for n in range(blocks)])
+            rows = _matrix(batch["vector"], size)
+            turned = _turned(rows, blocks)
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], batch["copies"], pa.array([row.tobytes() for row in rows]),
+                 *(pa.array(turned[:, n, 0]) for n in range(blocks))],
+                names=["node", "copies", "vector", *firsts])
 
-    names = [f"b{n}" for n in range(blocks)]
+    vectors = saved(vectors.mapInArrow(pack, ", ".join([fields, *(f"{n} double" for n in firsts)])))
     ranges = vectors.count() // RANGE + 1
-    edges = vectors.select("vector").mapInArrow(
-        first, ", ".join(f"{name} double" for name in names)).approxQuantile(
-        names, [n / ranges for n in range(1, ranges)], 0.1 / ranges) if ranges > 1 else [[]] * blocks
+    edges = vectors.approxQuantile(firsts, [n / ranges for n in range(1, ranges)],
+                                   0.1 / ranges) if ranges > 1 else [[]] * blocks
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turned = _turned(_matrix(batch["vector"], size), blocks)
             for block in range(blocks):
-                at = turned[:, block, 0]
+                at = batch[firsts[block]].to_numpy()
                 home = np.searchsorted(edges[block], at, side="right")
-                last = np.searchsorted(edges[block], at + radius, side="right")
-                rows = np.repeat(np.arange(len(at)), last - home + 1)
-                step = np.arange(len(rows)) - np.repeat(
-                    np.cumsum(last - home + 1) - (last - home + 1), last - home + 1)
+                visits = np.searchsorted(edges[block], at + radius, side="right") - home + 1
+                rows = np.repeat(np.arange(len(at)), visits)
+                step = np.arange(len(rows)) - np.repeat(np.cumsum(visits) - visits, visits)
                 part = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block * ranges + home[rows] + step), pa.array((step > 0).astype(np.int32)),
-                     *part.columns], names=["part", "visitor", *batch.schema.names])
+                    [pa.array(block * ranges + home[rows] + step),
+                     pa.array((step > 0).astype(np.int32)), *part.columns[:3]],
+                    names=["part", "visitor", *batch.schema.names[:3]])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, []
@@ -101,9 +117,10 @@ def _links(vectors: DataFrame, size: int, cosine: float, blocks: int) -> DataFra
                 here = batch.slice(rows[0], len(rows))
                 for start in range(0, len(here), 1000):
                     some = here.slice(start, 1000)
-                    vectors = _matrix(some["vector"], size)
-                    new = (some["node"].to_numpy(), some["copies"].to_numpy(), vectors,
-                           _turned(vectors, blocks))
+                    vectors = _rows(some["vector"], size)
+                    turned = _turned(vectors, blocks)
+                    new = (some["node"].to_numpy(), some["copies"].to_numpy(), vectors, turned,
+                           *_sides(turned[:, part // ranges]))
                     resident = some["visitor"].to_numpy() == 0
                     # Residents sort first: each meets the earlier ones, then visitors meet all.
                     yield from _meet(new, held, part // ranges, resident)
@@ -114,9 +131,8 @@ def _links(vectors: DataFrame, size: int, cosine: float, blocks: int) -> DataFra
         counts: dict[str, list[np.ndarray]] = {"node": [], "links": [], "other": []}
         own = tuple(x[resident] for x in new)
         for other in [*held, own]:
-            x, y = new[3][:, block], other[3][:, block]
-            apart = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T
-            i, j = np.nonzero(apart <= budget + SLACK)
+            near = new[4] @ other[5].T >= -budget / 2 - ROUNDING
+            i, j = np.divmod(np.flatnonzero(near), len(other[0]) or 1)
             if other is own:  # each pair of residents once, visitors with all
                 before = np.cumsum(resident) - 1
                 once = ~resident[i] | (before[i] < j)
@@ -137,7 +153,7 @@ def _links(vectors: DataFrame, size: int, cosine: float, blocks: int) -> DataFra
                  pa.array(forest(node, other)[1])], names=["node", "links", "other"])
 
     visits = vectors.mapInArrow(
-        visit, "part long, visitor int, node long, copies long, vector array<double>")
+        visit, f"part long, visitor int, {fields}")
     return (visits.repartition(max(1, blocks * ranges), "part").sortWithinPartitions("part", "visitor")
             .mapInArrow(join, "node long, links long, other long"))
 
