@@ -102,7 +102,7 @@ def exact_percent(part: Column, whole: Column) -> Column:
     """
     p = F.abs(part).cast("decimal(38,0)")
     w = F.abs(whole).cast("decimal(38,0)")
-    hundredths = F.floor((p * 20000 + w) / (w * 2))
+    hundredths = F.call_function("div", p * 20000 + w, F.nullif(w * 2, F.lit(0)))
     sign = F.signum(part) * F.signum(whole)
     return F.when(whole != 0, (sign * hundredths).cast("double") / F.lit(100.0))
 
@@ -180,7 +180,9 @@ def name_year_over_year_change(records: DataFrame) -> DataFrame:
     held in order.
     """
     totals = _name_totals_per(records, "year", "gender")
-    prev = totals.select("name", "gender", (F.col("year") + 1).alias("year"),
+    # The largest year has no next one; null joins nothing.
+    following = (F.col("year").cast("bigint") + 1).try_cast("int")
+    prev = totals.select("name", "gender", following.alias("year"),
                          F.col("births").alias("prev_births"))
     return (totals.join(prev, ["name", "gender", "year"], "left")
             .select("name", "gender", "year", "births", "prev_births",
@@ -191,7 +193,7 @@ def name_peak_year(records: DataFrame) -> DataFrame:
     """Peak year (earliest on ties), peak births, lifetime total, first and last year."""
     yearly = _name_totals_per(records, "year", "gender")
     return yearly.groupBy("name", "gender").agg(
-        F.max(F.struct(F.col("births"), (-F.col("year")).alias("neg_year"))).alias("peak"),
+        F.max(F.struct(F.col("births"), (-F.col("year").cast("bigint")).alias("neg_year"))).alias("peak"),
         F.sum("births").alias("total_births"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -252,6 +254,30 @@ def state_share_by_year(records: DataFrame) -> DataFrame:
                F.lit(100.0) * F.col("births") / F.col("year_births")).alias("share_percent"))
 
 
+def state_name_similarity(records: DataFrame) -> DataFrame:
+    """Cosine similarity of every two states' births per (name, gender).
+
+    Names meet in an equi-join of the per-state totals, so a name gives at most
+    one row for each pair of states that use it. States are few; pairs without a
+    common name are added from the list of states. A state whose totals are all
+    zero has no direction and no rows.
+    """
+    totals = records.groupBy("state", "name", "gender").agg(F.sum(births_col()).cast("double").alias("b"))
+    lengths = totals.groupBy("state").agg(F.sqrt(F.sum(F.col("b") * F.col("b"))).alias("length")).where(
+        "length > 0")
+    a, b = (totals.select(F.col("state").alias(f"state_{side}"), "name", "gender",
+                          F.col("b").alias(f"births_{side}")) for side in "ab")
+    shared = a.join(b, ["name", "gender"]).where("state_a < state_b").groupBy("state_a", "state_b").agg(
+        F.sum(F.col("births_a") * F.col("births_b")).alias("dot"), F.count(F.lit(1)).alias("shared"))
+    la, lb = (lengths.select(F.col("state").alias(f"state_{side}"), F.col("length").alias(f"length_{side}"))
+              for side in "ab")
+    return la.join(lb, F.col("state_a") < F.col("state_b")).join(
+        shared, ["state_a", "state_b"], "left").select(
+        "state_a", "state_b",
+        (F.coalesce("dot", F.lit(0.0)) / (F.col("length_a") * F.col("length_b"))).alias("similarity"),
+        F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared_names"))
+
+
 def distinct_names_by_state(records: DataFrame) -> DataFrame:
     """Distinct names and births per state (two-level aggregate)."""
     per = records.groupBy("state", "name").agg(F.sum(births_col()).alias("b"))
@@ -267,7 +293,7 @@ def name_top10_streaks(records: DataFrame, k: int = 10) -> DataFrame:
     """
     top = top_names_per_year(records, k)
     w = Window.partitionBy("name", "gender").orderBy("year")
-    islands = top.withColumn("_island", F.col("year") - F.row_number().over(w))
+    islands = top.withColumn("_island", F.col("year").cast("bigint") - F.row_number().over(w))
     return islands.groupBy("name", "gender", "_island").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.min("rank").alias("best_rank"),

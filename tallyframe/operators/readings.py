@@ -22,6 +22,10 @@ from tallyframe.session import checkpoint_root
 TIME_ORDER = ["time_since_epoch", "station_id", "sequence_number"]
 
 
+#: Timestamps count microseconds in 64 bits; a day is left for windows.
+LAST_SECOND = 2**63 // 10**6 - 86_400
+
+
 def sort_readings_by_time(readings: DataFrame) -> DataFrame:
     """A distributed sort by time, then station and sequence number.
 
@@ -118,10 +122,20 @@ def calendar_epoch_mismatch(readings: DataFrame) -> DataFrame:
             .where(F.col("offset_seconds").isNull() | (F.col("offset_seconds") != 0)))
 
 
+def has_timestamp() -> Column:
+    """Whether a timestamp can hold the reading's time and the windows around it."""
+    return F.col("time_since_epoch").between(-LAST_SECOND, LAST_SECOND)
+
+
+def event_timestamp() -> Column:
+    """The reading's time as a timestamp, or null if none can hold it."""
+    return F.when(has_timestamp(), F.timestamp_seconds("time_since_epoch"))
+
+
 def station_hourly_stats(readings: DataFrame) -> DataFrame:
     """Count, min/max/mean of solar current and mean primary voltage per station-hour."""
     t = F.col("time_since_epoch")
-    return readings.groupBy("station_id", (t - F.pmod(t, F.lit(3600))).alias("_h")).agg(
+    return readings.where(has_timestamp()).groupBy("station_id", (t - F.pmod(t, F.lit(3600))).alias("_h")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("solar_panel_current").alias("min_solar_panel_current"),
         F.max("solar_panel_current").alias("max_solar_panel_current"),
@@ -138,7 +152,7 @@ def station_daily_peak(readings: DataFrame) -> DataFrame:
     day = (t - F.pmod(t, F.lit(86400))) / F.lit(86400)
     peak = F.max(F.struct(F.col("solar_panel_current").alias("v"), (-t).alias("neg_t"),
                           (-F.col("sequence_number")).alias("neg_s")))
-    return (readings.where(~F.isnan("solar_panel_current"))
+    return (readings.where(has_timestamp() & ~F.isnan("solar_panel_current"))
             .groupBy("station_id", day.alias("_d")).agg(peak.alias("_p"))
             .select("station_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"),
                     F.col("_p.v").alias("peak_value"), (-F.col("_p.neg_t")).alias("peak_time"),
@@ -159,7 +173,7 @@ def station_sessions(readings: DataFrame, gap: int = 600) -> DataFrame:
     prev = preceding_values(times, "station_id", ["time_since_epoch"], "time_since_epoch", 1)
     p = F.col("time_since_epoch_prev_1")
     flagged = prev.select("station_id", "time_since_epoch", "_n",
-                          F.when(p.isNull() | (F.col("time_since_epoch") - p > gap), 1)
+                          F.when(p.isNull() | (F.col("time_since_epoch").cast("decimal(20,0)") - p > gap), 1)
                           .otherwise(0).cast("bigint").alias("_start"))
     numbered = running_sum(flagged, ["station_id", "time_since_epoch"], "_start")
     return numbered.groupBy("station_id", "_start_running_sum").agg(
@@ -197,6 +211,8 @@ def solar_current_anomalies(deduped: DataFrame, n: int = 20, threshold: float =
     with_mean = prev.where(F.col("_available") == n).select(
         "station_id", "sequence_number", "time_since_epoch", "value", values.alias("_w"),
         (F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / size).alias("window_mean"))
+    # Equal values have no deviation, whatever rounding leaves of it.
+    with_mean = with_mean.where(F.array_max("_w") > F.array_min("_w"))
     scored = with_mean.select(
         "station_id", "sequence_number", "time_since_epoch", "value", "window_mean",
         F.sqrt(F.aggregate(F.col("_w"), F.lit(0.0),
@@ -220,7 +236,7 @@ def sliding_window_max(readings: DataFrame, time_col: Column | None = None,
     the slide since the epoch; each reading lands in window/slide windows
     (an ``Expand``), and the maximum is a partial + final hash aggregate.
     """
-    ts = time_col if time_col is not None else F.timestamp_seconds("time_since_epoch")
+    ts = time_col if time_col is not None else event_timestamp()
     return (readings.select("station_id", "solar_panel_current", ts.alias("_ts"))
             .groupBy(F.window("_ts", window, slide).alias("w"), "station_id")
             .agg(F.max("solar_panel_current").alias("max_solar_panel_current"))

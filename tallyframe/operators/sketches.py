@@ -2,21 +2,14 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* heavy hitters use a weighted Misra-Gries summary: each task keeps at most
-  ``m`` counters, summaries merge by adding counters and keeping the ``m``
-  largest (a distributed sum and top-m), and the surviving candidates are
-  then totalled exactly with a broadcast semi-join (the candidate list has at
-  most ``m`` names, a fixed bound).
+* heavy hitters use a sum per name, combined before the shuffle, which spills
+  to disk instead of leaving out names.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.operators.births import births_by_name, births_col, filter_gender
 
@@ -40,59 +33,15 @@ def approx_name_total_quantiles(records: DataFrame, qs: tuple[float, ...] = (0.5
                     F.col("births_total").cast("bigint").alias("births_total")))
 
 
-def _reduce_summary(counts: pd.Series, m: int) -> pd.Series:
-    """Keep the m largest counters after subtracting the (m+1)-th largest."""
-    if len(counts) <= m:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[m]
-    kept = ordered.iloc[:m] - cut
-    return kept[kept > 0]
-
-
-SUMMARY_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
-                               T.StructField("weight", T.DoubleType())])
-
-
-def misra_gries(records: DataFrame, m: int = 1000) -> DataFrame:
-    """Per-task weighted Misra-Gries summaries (at most m rows per task).
-
-    Weights below zero are treated as zero: the summary finds names with a
-    large positive mass; exact totals are computed afterwards.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="float64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            w = batch["births"].clip(lower=0).astype("float64")
-            part = w.groupby(batch["name"], sort=False).sum()
-            summary = summary.add(part, fill_value=0.0)
-            summary = _reduce_summary(summary, m)
-        if len(summary):
-            yield pd.DataFrame({"name": summary.index.astype(object), "weight": summary.values})
-
-    return records.select("name", "births").mapInPandas(summarize, SUMMARY_SCHEMA)
-
-
-def approx_top_names(records: DataFrame, gender: str = "F", k: int = 10, m: int = 1000) -> DataFrame:
-    """Heavy hitters of one gender: candidates from merged Misra-Gries summaries.
+def approx_top_names(records: DataFrame, gender: str = "F", k: int = 10) -> DataFrame:
+    """Heavy hitters of one gender, ranked by their total births.
 
-    The merged summary holds at most m names; their exact totals are taken
-    with a broadcast semi-join against the records, and the k largest are
-    ranked. A name outside the candidates has positive mass below W/(m+1).
+    A sum per name, combined before and after the shuffle, spills to disk when
+    it outgrows memory, so memory is bounded without leaving out any name. The
+    totals are exact; ties are ranked by name.
     """
-    scoped = filter_gender(records, gender)
-    summaries = misra_gries(scoped, m)
-    # Merging Misra-Gries summaries adds their counters and keeps the m
-    # largest (subtracting the (m+1)-th largest changes no ranking). Both steps
-    # are distributed: a partial/final sum per name and a top-m
-    # (TakeOrderedAndProject), so no task sees all summaries.
-    candidates = (summaries.groupBy("name").agg(F.sum("weight").alias("weight"))
-                  .orderBy(F.desc("weight"), F.asc("name")).limit(m))
-    exact = (scoped.join(F.broadcast(candidates.select("name")), "name", "left_semi")
-             .groupBy("name").agg(F.sum(births_col()).alias("births")))
-    top = exact.orderBy(F.desc("births"), F.asc("name")).limit(k)
-    order = Window.orderBy(F.desc("births"), F.asc("name"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "name",
-                      F.col("births").cast("double").alias("births_estimate"))
+    totals = filter_gender(records, gender).groupBy("name").agg(F.sum(births_col()).alias("births"))
+    order = [F.desc("births"), F.asc("name")]
+    return totals.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "name",
+        F.col("births").cast("double").alias("births_estimate"))

@@ -14,7 +14,7 @@ from tallyframe.operators import births as B
 from tallyframe.operators import learning as L
 from tallyframe.operators import sketches as K
 from tallyframe.operators.ingest import parse_name_records
-from tallyframe.sources.tables import read_table, spread_for_parsing
+from tallyframe.sources.tables import read_table, spread_for_parsing, written
 
 NAME_LINES = "name_lines"
 
@@ -41,9 +41,17 @@ def ingest_strict_name_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_records(spark, data_dir, mode="strict")
 
 
-def rejected_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines the ingest drops (headers included), with their ``line_no``."""
-    return name_records(spark, data_dir, mode="rejected")
+def rejected_name_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Quarantine the lines the ingest drops (headers included), with their ``line_no``.
+
+    They are written to the new folder ``target``, by default one in the
+    checkpoint folder, and read back from it.
+    """
+    return written(name_records(spark, data_dir, mode="rejected"), target, "rejected-name-lines")
+
+
+def state_name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.state_name_similarity(_records(spark, data_dir))
 
 
 def births_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

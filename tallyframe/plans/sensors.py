@@ -18,7 +18,7 @@ from tallyframe.session import scratch_path
 from tallyframe.sources.runs import new_run_folder
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, matching_files, matching_path,
                                      scan_sensor_logs as scan_lines)
-from tallyframe.sources.tables import read_table, spread_for_parsing
+from tallyframe.sources.tables import read_table, spread_for_parsing, written
 
 FILES, LINES, FEED = "monitor_files", "monitor_lines", "monitor_feed"
 
@@ -51,8 +51,11 @@ def ingest_strict_sensor_logs(spark: SparkSession, data_dir: str,
 
 
 def rejected_sensor_lines(spark: SparkSession, data_dir: str,
-                          directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
-    return log_readings(spark, data_dir, directory, with_source=True, mode="rejected")
+                          directory: str = DEFAULT_LOG_DIRECTORY,
+                          target: str | None = None) -> DataFrame:
+    """Quarantine the lines the ingest drops in the new folder ``target``, and read them back."""
+    return written(log_readings(spark, data_dir, directory, with_source=True, mode="rejected"),
+                   target, "rejected-sensor-lines")
 
 
 def sort_readings_by_time(spark: SparkSession, data_dir: str,
@@ -206,6 +209,11 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_arrival_lag(FD.feed_readings(feed_messages(spark, data_dir), keep=["arrived_at"]))
 
 
+def feed_readings_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.feed_readings_by_sender(
+        FD.feed_readings(feed_messages(spark, data_dir), keep=["arrived_at", "sender"]))
+
+
 def late_feed_readings(spark: SparkSession, data_dir: str, delay: int = 60) -> DataFrame:
     return FD.late_feed_readings(
         FD.feed_readings(feed_messages(spark, data_dir), keep=["arrived_at"]), delay)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.session import scratch_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -27,3 +29,10 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def written(df: DataFrame, target: str | None, purpose: str) -> DataFrame:
+    """Write ``df`` as a table to ``target``, or a new checkpoint subfolder, and read it back."""
+    target = target or scratch_path(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.operators.feed import COPY_KEY
 from tallyframe.operators.ingest import parse_readings
+from tallyframe.operators.readings import event_timestamp, has_timestamp
 from tallyframe.schemas import FEED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 
 EVENT_TIME = "event_time"
@@ -47,7 +48,8 @@ def feed_stream_readings(messages: DataFrame, keep: list[str] | None = None) ->
 
 
 def with_event_time(readings: DataFrame, delay: str = "60 seconds") -> DataFrame:
-    return (readings.withColumn(EVENT_TIME, F.timestamp_seconds("time_since_epoch"))
+    """Add the event time and its watermark; times that no timestamp can hold stay out."""
+    return (readings.where(has_timestamp()).withColumn(EVENT_TIME, event_timestamp())
             .withWatermark(EVENT_TIME, delay))
 
 

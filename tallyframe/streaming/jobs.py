@@ -17,12 +17,12 @@ from tallyframe.sources.tables import read_table
 from tallyframe.streaming import feed as FS
 from tallyframe.streaming import logs as LS
 
-FEED_FILE = "monitor_feed.parquet"
 ONCE = {"availableNow": True}
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.read_feed_stream(spark, data_dir, file_glob=FEED_FILE)
+    # As a pattern, the path matches the table whether it is one file or a folder.
+    return FS.read_feed_stream(spark, f"{data_dir.rstrip('/')}/monitor_feed.parque[t]")
 
 
 def _run(start, spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> str:
