@@ -1,11 +1,12 @@
 """Ingest: typed readings and name records out of raw text lines.
 
-Each record format has three modes that share one parse:
+Each record format has four modes that share one parse:
 
 * lenient  – malformed lines are dropped whole (the default);
 * rejected – only the dropped lines, for a quarantine table;
 * strict   – the job fails on the first malformed line it meets, with the
-  message ``Invalid argument: <line>``.
+  message ``Invalid argument: <line>``;
+* flagged  – every line, with a boolean ``_valid``, to count good and bad lines in one pass.
 
 All modes work on batch and streaming DataFrames alike.
 """
@@ -38,6 +39,8 @@ def _finish(parsed: DataFrame, keep: list[str], columns: list[str], line_col: st
         return _fail_on_invalid(parsed, line_col).select(*keep, *columns)
     if mode == "rejected":
         return parsed.where(~F.col("_valid")).select(*keep, line_col)
+    if mode == "flagged":
+        return parsed.select(*keep, line_col, *columns, "_valid")
     raise ValueError(f"unknown mode {mode!r}")
 
 

@@ -310,3 +310,28 @@ def station_battery_daily(readings: DataFrame, low_voltage: float = 3.6) -> Data
     ).select("station_id", F.date_from_unix_date("_d").alias("day"), "min_primary_voltage",
              "mean_primary_voltage", "min_secondary_voltage", "mean_secondary_voltage",
              "low_primary_readings", "readings")
+
+
+def resample_solar_current(readings: DataFrame, slot: int = 600, most_filled: int = 5) -> DataFrame:
+    """Per station, the mean solar current of each ``slot`` seconds, with short gaps filled.
+
+    Up to ``most_filled`` slots in a row without finite readings get values on
+    the straight line between their neighbours, and 0 ``readings``. The window
+    runs over slots, not readings, so a busy station costs no more than others.
+    """
+    time, value = F.col("time_since_epoch"), F.col("solar_panel_current")
+    means = (readings.where(~F.isnan(value) & (F.abs(value) != float("inf")))
+             .groupBy("station_id", F.try_subtract(time, F.pmod(time, F.lit(slot))).alias("slot_start"))
+             .agg(F.avg(value).alias("_mean"), F.count(F.lit(1)).alias("_readings"))
+             .where(F.col("slot_start").isNotNull()))  # starts before the smallest 64-bit time
+    by_time = Window.partitionBy("station_id").orderBy("slot_start")
+    steps = F.try_subtract(F.lead("slot_start").over(by_time), F.col("slot_start")) / slot
+    filled = F.when(steps <= most_filled + 1, steps.cast("int") - 1).otherwise(0)
+    return (means.withColumn("_next", F.lead("_mean").over(by_time))
+            .withColumn("_filled", filled)
+            .withColumn("_step", F.explode(F.sequence(F.lit(0), "_filled")))
+            .select("station_id", (F.col("slot_start") + F.col("_step") * slot).alias("slot_start"),
+                    F.when(F.col("_step") == 0, F.col("_mean")).otherwise(
+                        F.col("_mean") + (F.col("_next") - F.col("_mean"))
+                        * F.col("_step") / (F.col("_filled") + 1)).alias("solar_panel_current"),
+                    F.when(F.col("_step") == 0, F.col("_readings")).otherwise(0).alias("readings")))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyframe.operators import births as B
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.session import checkpoint_root, scratch_path
-from tallyframe.sources.runs import new_run_folder
+from tallyframe.sources.logs import lines_of_files
+from tallyframe.sources.runs import latest_run_folder, new_run_folder
 from tallyframe.sources.tables import read_table, spread_for_parsing
 
 # The eight question labels of the report, in order. Question 3's label
@@ -113,6 +114,20 @@ def names_report_from_lines(lines: DataFrame, output_path: str, name: str = "Luc
     return report
 
 
+def names_report_file(spark: SparkSession, input_path: str, output_path: str,
+                      name: str = "Lucy", year: int | None = None) -> DataFrame:
+    """Run the report over a text file of name records; return the written text's lines.
+
+    ``input_path`` is a file, or a folder of part files. The text goes to a new
+    run folder under ``output_path``, the newest of which is the current report.
+    """
+    lines = spark.read.option("lineSep", "\n").text(input_path).withColumnRenamed("value", "line")
+    names_report_from_lines(lines, output_path, name, year)
+    written = (spark.read.text(latest_run_folder(spark, output_path), wholetext=True)
+               .select(F.col("_metadata.file_path").alias("path"), "value"))
+    return lines_of_files(written, "value", "\n").select("line_number", "line")
+
+
 def names_report(spark: SparkSession, data_dir: str, output_path: str | None = None,
                  name: str = "Lucy", year: int | None = None) -> DataFrame:
     """Run the report over the ``name_lines`` table of ``data_dir``.

@@ -16,11 +16,12 @@ from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
 from tallyframe.sources.runs import new_run_folder
-from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, matching_files, matching_path,
+from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, lines_of_files, matching_files,
+                                     matching_path,
                                      scan_sensor_logs as scan_lines)
 from tallyframe.sources.tables import read_table, spread_for_parsing, written
 
-FILES, LINES, FEED = "monitor_files", "monitor_lines", "monitor_feed"
+FILES, LINES, FEED, LANDED = "monitor_files", "monitor_lines", "monitor_feed", "landed_files"
 
 
 def _lines(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
@@ -173,26 +174,27 @@ def log_file_profile(spark: SparkSession, data_dir: str,
                      directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
     """One row per listed file: matched or not, lines, valid readings, stations, time range.
 
-    Lines of every file are parsed (read or not), aggregated per path, and
-    joined to the listing, whose size is one row per file.
+    The lines of every file, read or not, are parsed once and counted per path.
     """
     files = read_table(spark, data_dir, FILES)
     lines = spread_for_parsing(read_table(spark, data_dir, LINES).select("path", "line"))
-    parsed = parse_readings(lines, " ", keep=["path"], mode="lenient").select(
-        "path", "station_id", "time_since_epoch")
-    line_counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    valid = parsed.groupBy("path").agg(
-        F.count(F.lit(1)).alias("valid"), F.count_distinct("station_id").alias("stations"),
-        F.min("time_since_epoch").alias("first_time"),
-        F.max("time_since_epoch").alias("last_time"))
+    parsed = parse_readings(lines, " ", keep=["path"], mode="flagged")
+    station, time = (F.when(F.col("_valid"), F.col(c)) for c in ("station_id", "time_since_epoch"))
+    counts = parsed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("_valid").alias("valid"),
+        F.count_distinct(station).alias("stations"),
+        F.min(time).alias("first_time"), F.max(time).alias("last_time"))
     zero = F.lit(0).cast("bigint")
-    return (files.select("path", "size_bytes")
-            .join(line_counts, "path", "left").join(valid, "path", "left")
-            .select("path", matching_path(F.col("path"), directory).alias("matched"),
-                    "size_bytes", F.coalesce("lines", zero).alias("lines"),
-                    F.coalesce("valid", zero).alias("valid"),
-                    F.coalesce("stations", zero).alias("stations"),
-                    "first_time", "last_time"))
+    return files.join(counts, "path", "left").select(
+        "path", matching_path(F.col("path"), directory).alias("matched"), "size_bytes",
+        *[F.coalesce(c, zero).alias(c) for c in ("lines", "valid", "stations")],
+        "first_time", "last_time")
+
+
+def resample_station_series(spark: SparkSession, data_dir: str,
+                            directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    deduped = R.dedupe_readings(log_readings(spark, data_dir, directory, with_source=True))
+    return R.resample_solar_current(deduped)
 
 
 # ---- live feed, as a batch over the stored feed ---------------------------------------
@@ -223,6 +225,14 @@ def feed_sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_sender_quality(feed_messages(spark, data_dir))
 
 
+def backfill_feed_from_files(spark: SparkSession, data_dir: str,
+                             directory: str = "landing/") -> DataFrame:
+    """Readings of the feed and of the files that stations uploaded to ``directory``, each once."""
+    landed = read_table(spark, data_dir, LANDED).where(matching_path(F.col("path"), directory))
+    files = parse_readings(lines_of_files(landed, "content"), " ", keep=["path", "line_number"])
+    return FD.backfill_from_files(FD.feed_readings(feed_messages(spark, data_dir)), files)
+
+
 def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str,
                               qs: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
     readings = FD.feed_readings(feed_messages(spark, data_dir), keep=["arrived_at"])

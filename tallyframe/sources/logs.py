@@ -55,23 +55,27 @@ def scan_sensor_logs(lines: DataFrame, directory: str = DEFAULT_LOG_DIRECTORY,
             .select("path", "line_number", "line"))
 
 
+def lines_of_files(files: DataFrame, text_col: str, line_end: str = "\r\n|\r|\n") -> DataFrame:
+    """Rows ``(path, line_number, line)`` out of files' whole texts.
+
+    By default lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r``; a final line end does not
+    start another line, and an empty file has no lines.
+    """
+    text = F.regexp_replace(text_col, rf"({line_end})\z", "")
+    return (files.where(F.col(text_col) != "")
+            .select("path", F.posexplode(F.split(text, line_end, -1)).alias("_position", "line"))
+            .select("path", (F.col("_position") + 1).alias("line_number"), "line"))
+
+
 def read_log_directory(spark: SparkSession, directory: str,
                        pattern: str = LOG_FILE_PATTERN) -> DataFrame:
     """Read the matching files of a real directory as (path, line_number, line).
 
     Each file is read whole (``wholetext``) so that line numbers are exact;
-    sensor logs are small, bounded files, and the files themselves are
-    spread over tasks. Lines end at ``\\n``, ``\\r\\n`` or ``\\r``; a final
-    line end does not start another line, and an empty file has no lines.
+    the files are spread over tasks.
     """
-    prefix = _directory_prefix(directory)
     raw = (spark.read.option("pathGlobFilter", LOG_FILE_GLOB)
-           .text(prefix + LOG_FILE_GLOB, wholetext=True)
+           .text(_directory_prefix(directory) + LOG_FILE_GLOB, wholetext=True)
            .where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
            .select(F.col("_metadata.file_path").alias("path"), "value"))
-    pieces = raw.select(
-        "path",
-        F.posexplode(F.split(F.col("value"), "\r\n|\r|\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\r\n|\r|\n", -1)).alias("n"))
-    return (pieces.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_number"), "line"))
+    return lines_of_files(raw, "value")

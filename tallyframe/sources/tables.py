@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import scratch_path
 
+PARSE_PARTITIONS = "spark.tallyframe.parse.partitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -17,18 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy text parsing.
+    """Spread rows over ``PARSE_PARTITIONS`` tasks before CPU-heavy text parsing.
 
-    A stored table with few row groups is scanned by few tasks. When the scan
-    yields fewer partitions than the cluster's default parallelism, the rows
-    are redistributed round-robin (a deterministic shuffle, safe to retry) so
-    that parsing uses every core. A large input already has more partitions
-    than cores and is left as it is.
+    For tables stored with few row groups, which few tasks would scan and parse.
+    Without the setting, rows are parsed where they are read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def written(df: DataFrame, target: str | None, purpose: str) -> DataFrame:

@@ -13,10 +13,10 @@ when it arrives is left out of stateful results, as Spark's watermark does.
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyframe.operators.feed import COPY_KEY
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.operators.readings import event_timestamp, has_timestamp
-from tallyframe.schemas import FEED_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from tallyframe.schemas import FEED_SCHEMA, READING_COLUMNS
 
 EVENT_TIME = "event_time"
 
@@ -139,58 +139,32 @@ def start_minute_stats_stream(messages: DataFrame, output_path: str, checkpoint:
 
 # ---- de-duplication of resent messages -------------------------------------------------
 
-DEDUPE_OUTPUT = T.StructType([T.StructField("feed_offset", T.LongType())]
-                             + list(READING_SCHEMA.fields))
-DEDUPE_STATE = T.StructType([
-    T.StructField("station_id", T.ArrayType(T.LongType())),
-    T.StructField("sequence_number", T.ArrayType(T.LongType())),
-    T.StructField("time_since_epoch", T.ArrayType(T.LongType()))])
-DEDUPE_BUCKETS = 64
-
-
-def _first_copies(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = pd.DataFrame({c: [] for c in COPY_KEY}, dtype="int64")
-    if state.exists:
-        stations, seqs, times = state.get
-        seen = pd.DataFrame({"station_id": list(stations), "sequence_number": list(seqs),
-                             "time_since_epoch": list(times)}, dtype="int64")
-    frames = [b for b in batches if not b.empty]
-    if frames:
-        batch = pd.concat(frames, ignore_index=True).sort_values("feed_offset", kind="stable")
-        firsts = batch.drop_duplicates(COPY_KEY, keep="first")
-        marked = firsts.merge(seen.assign(_seen=True), on=COPY_KEY, how="left")
-        fresh = marked[marked["_seen"].isna()]
-        if not fresh.empty:
-            yield fresh[DEDUPE_OUTPUT.names]
-        seen = pd.concat([seen, fresh[COPY_KEY].astype("int64")], ignore_index=True)
-    # Keys older than the watermark can never be seen again (later copies
-    # are dropped as late), so they leave the state.
-    seen = seen[seen["time_since_epoch"] * 1000 >= state.getCurrentWatermarkMs()]
-    if seen.empty:
-        state.remove()
-        return
-    state.update((seen["station_id"].tolist(), seen["sequence_number"].tolist(),
-                  seen["time_since_epoch"].tolist()))
-    state.setTimeoutTimestamp(max(int(seen["time_since_epoch"].min()) * 1000 + 1,
-                                  state.getCurrentWatermarkMs() + 1))
-
-
-def dedupe_stream(readings: DataFrame, delay: str = "60 seconds",
-                  buckets: int = DEDUPE_BUCKETS) -> DataFrame:
+def _first_message(group: Column, first: Column) -> list[Column]:
+    return [first["feed_offset"].alias("feed_offset"),
+            *[(group[c] if c in COPY_KEY else first[c]).alias(c) for c in READING_COLUMNS]]
+
+
+def dedupe_stream(readings: DataFrame, delay: str = "60001 milliseconds") -> DataFrame:
     """Keep the first message (smallest feed_offset) of each reading.
 
-    Readings are spread over a fixed number of state groups by a hash of
-    their (station, sequence, time) key, so copies of one reading always
-    meet in the same group while a busy station is spread over all groups.
-    Each group's state lists the keys already emitted whose event time is
-    not yet below the watermark; within a micro-batch the copy with the
-    smallest offset wins.
+    The state store holds one row per reading until the watermark passes its
+    time; then the reading is appended, once, and later copies are late. By
+    default a reading exactly 60 seconds behind the newest one is still in time.
     """
-    timed = with_event_time(readings, delay).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*COPY_KEY), F.lit(buckets)))
-    return timed.groupBy("_bucket").applyInPandasWithState(
-        _first_copies, DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    fields = [c for c in READING_COLUMNS if c not in COPY_KEY]
+    return (with_event_time(readings, delay).groupBy(EVENT_TIME, *COPY_KEY)
+            .agg(F.min(F.struct("feed_offset", *fields)).alias("_first"))
+            .select(*_first_message(F.struct(*COPY_KEY), F.col("_first"))))
+
+
+def pending_first_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Readings that a stopped de-duplication still holds because copies could yet arrive.
+
+    They are final when the input is known to be complete.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    first = state.schema["value"].dataType.names[0]
+    return state.select(*_first_message(F.col("key"), F.col("value")[first]))
 
 
 def start_dedupe_stream(messages: DataFrame, output_path: str, checkpoint: str,

@@ -42,7 +42,10 @@ def solar_current_window_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_run(FS.start_dedupe_stream, spark, data_dir, "dedupe-stream") + "/output")
+    """First messages appended by the stream, plus those still held once the feed is consumed."""
+    base = _run(FS.start_dedupe_stream, spark, data_dir, "dedupe-stream")
+    pending = FS.pending_first_messages(spark, f"{base}/checkpoint")
+    return spark.read.schema(pending.schema).parquet(f"{base}/output").unionByName(pending)
 
 
 def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tallyframe.operators.ingest import parse_readings
 from tallyframe.schemas import READING_COLUMNS, READING_FIELDS
 from tallyframe.session import checkpoint_root
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
-                                     matching_files)
+                                     lines_of_files, matching_files)
 
 READINGS_DIR = "readings"
 COMMITS_DIR = "committed_files"
@@ -96,11 +96,7 @@ def log_directory_stream(spark: SparkSession, directory: str,
     raw = (reader.text(directory.rstrip("/") + "/", wholetext=True)
            .where(F.col("_metadata.file_name").rlike("^" + LOG_FILE_PATTERN + r"\z"))
            .select(F.col("_metadata.file_path").alias("path"), "value"))
-    pieces = raw.select(
-        "path", F.posexplode(F.split(F.col("value"), "\r\n|\r|\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\r\n|\r|\n", -1)).alias("n"))
-    return (pieces.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_number"), "line"))
+    return lines_of_files(raw, "value")
 
 
 def start_log_directory_stream(spark: SparkSession, directory: str, output_path: str,

@@ -78,17 +78,34 @@ def test_window_stream_matches_batch_on_closed_windows(spark, landing, scratch):
     assert same.count() >= 0.95 * got.count()
 
 
-def test_dedupe_stream_emits_each_reading_once(spark, landing, scratch):
+def test_dedupe_stream_keeps_every_first_message_in_time(spark, landing, scratch):
     feed, inbox, land = landing
     out = _run_in_two_runs(spark, FS.start_dedupe_stream, inbox, land, f"{scratch}/dedupe")
-    got = spark.read.parquet(out)
     keys = ["station_id", "sequence_number", "time_since_epoch"]
-    assert got.groupBy(*keys).count().where("count > 1").count() == 0
-    firsts = FD.first_arrivals(FD.feed_readings(feed))
-    assert got.select(*keys).exceptAll(firsts.select(*keys)).count() == 0
-    assert got.count() >= 0.97 * firsts.count()
-    same_first = got.join(firsts.select(*keys, F.col("feed_offset").alias("first")), keys)
-    assert same_first.where(F.col("feed_offset") == F.col("first")).count() >= 0.97 * got.count()
+    pending = FS.pending_first_messages(spark, f"{scratch}/dedupe/ck")
+    got = spark.read.parquet(out).unionByName(pending).toPandas()
+    assert not got.duplicated(keys).any()
+    readings = FD.feed_readings(feed).toPandas().sort_values("feed_offset")
+    newest = readings["time_since_epoch"].cummax().shift(fill_value=-2**62)
+    in_time = readings[newest - readings["time_since_epoch"] <= 60]
+    # Only readings over 60 s behind may be missing; a late one may stand in for a later copy.
+    assert set(map(tuple, in_time[keys].values)) <= set(map(tuple, got[keys].values))
+    assert set(got["feed_offset"]) <= set(readings["feed_offset"])
+    firsts = readings.drop_duplicates(keys).merge(in_time[["feed_offset"]], on="feed_offset")
+    assert set(firsts["feed_offset"]) <= set(got["feed_offset"])
+
+
+def test_dedupe_stream_takes_the_smallest_and_largest_times(spark, scratch):
+    fields = ",2026,4,10,0,0,0,{time},1" + ",1.0" * 10  # made-up readings
+    rows = [(n, None, "x", "1" + fields.format(time=time))
+            for n, time in enumerate([-2**63, 100, 100, 2**63 - 1, 105])]
+    for n, part in enumerate((rows, [(9, None, "x", "1" + fields.format(time=106))])):
+        spark.createDataFrame(part, FS.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        FS.start_dedupe_stream(FS.read_feed_stream(spark, f"{scratch}/in"), f"{scratch}/out",
+                               f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    pending = FS.pending_first_messages(spark, f"{scratch}/ck")
+    got = spark.read.schema(pending.schema).parquet(f"{scratch}/out").unionByName(pending)
+    assert sorted(row.feed_offset for row in got.collect()) == [1, 4, 9]
 
 
 def test_silence_alerts_match_batch_gaps(spark, landing, scratch):
