@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -231,86 +232,69 @@ def read_latest(spark: SparkSession, output_path: str) -> DataFrame:
 ALERT_OUTPUT = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("silent_from", T.LongType()),
     T.StructField("silent_until", T.LongType()), T.StructField("silent_seconds", T.LongType())])
-ALERT_STATE = T.StructType([
-    T.StructField("last_final", T.LongType()),
-    T.StructField("pending", T.ArrayType(T.LongType()))])
+ALERT_STATE = T.StructType([T.StructField("last_time", T.LongType())])
+MINUTES = "station_id long, first_time long, last_time long"
 
 
-def _silence_fn(silence: int):
+def start_station_minutes(messages: DataFrame, output_path: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Append the first and last reading time of each station in every closed minute.
+
+    By default a reading exactly 60 seconds behind the newest one is still in time.
+    """
+    timed = with_event_time(feed_stream_readings(messages), "60001 milliseconds")
+    minutes = (timed.groupBy(F.window(EVENT_TIME, "60 seconds"), "station_id")
+               .agg(F.min("time_since_epoch").alias("first_time"),
+                    F.max("time_since_epoch").alias("last_time"))
+               .select("station_id", "first_time", "last_time"))
+    return _start(minutes, output_path, checkpoint, trigger or DEFAULT_TRIGGER)
+
+
+def _silences(silence: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
-        station = int(key[0])
-        last_final, pending = (None, [])
-        if state.exists:
-            last_final, pending = state.get
-            pending = list(pending or [])
-        times = set(pending)
-        for batch in batches:
-            times.update(int(t) for t in batch["time_since_epoch"].tolist())
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        ordered = sorted(times)
-        # Times at or below the watermark can no longer gain a neighbour in
-        # between (anything older than the watermark is dropped), so pairs
-        # ending there are final.
-        final = [t for t in ordered if t <= watermark_s and (last_final is None or t > last_final)]
-        rest = [t for t in ordered if t > watermark_s]
-        alerts = []
-        prev = last_final
-        for t in final:
-            if prev is not None and t - prev > silence:
-                alerts.append((station, prev, t, t - prev))
-            prev = t
-        last_final = prev
-        state.update((last_final, rest))
-        if rest:
-            state.setTimeoutTimestamp(max(rest[0] * 1000, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=ALERT_OUTPUT.names)
+        minutes = pd.concat(batches).sort_values("first_time")
+        first, last = minutes["first_time"].to_numpy(), minutes["last_time"].to_numpy()
+        before = np.concatenate([state.get if state.exists else first[:1], last[:-1]])
+        state.update((int(last[-1]),))
+        alerts = pd.DataFrame({"station_id": key[0], "silent_from": before, "silent_until": first,
+                               "silent_seconds": first - before})
+        yield alerts[alerts["silent_seconds"] > silence]
     return step
 
 
-def silence_alerts_stream(readings: DataFrame, silence: int = 300,
-                          delay: str = "60 seconds") -> DataFrame:
-    """Alert when consecutive distinct times of a station are more than ``silence`` apart.
+def start_silence_alerts(spark: SparkSession, minutes_path: str, output_path: str,
+                         checkpoint: str, silence: int = 300,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Alert when consecutive times of a station are more than ``silence`` seconds apart.
 
-    Per station the state holds the last finalized time and the times still
-    above the watermark (at most the readings of the last ``delay``). An
-    alert is appended once both of its ends lie at or below the watermark,
-    so no later reading can fall between them.
+    Reads the table that :func:`start_station_minutes` appends to. Minutes are
+    appended in the order of time, so the state is each station's last time, and a
+    busy station has one row a minute. ``silence`` is at least 60, as shorter
+    ones could lie within a minute.
     """
-    timed = with_event_time(readings.select("station_id", "time_since_epoch"), delay)
-    return timed.groupBy("station_id").applyInPandasWithState(
-        _silence_fn(silence), ALERT_OUTPUT, ALERT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def pending_silence_alerts(spark: SparkSession, checkpoint: str, silence: int = 300) -> DataFrame:
-    """Alerts still held in the state of a stopped silence-alert query.
-
-    Alerts whose later end lies above the final watermark are not appended
-    by the stream, because a reading could still fall between their ends.
-    When the input is known to be complete (a bounded run), they are final:
-    this reads each station's last finalized time and pending times from
-    the checkpoint with Spark's state data source and pairs consecutive
-    times more than ``silence`` seconds apart. The state holds at most the
-    last minute of readings per station, so this is small.
+    if silence < 60:
+        raise ValueError(f"silence must be at least 60 seconds, not {silence}")
+    alerts = spark.readStream.schema(MINUTES).parquet(minutes_path).groupBy(
+        "station_id").applyInPandasWithState(
+        _silences(silence), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(alerts, output_path, checkpoint, trigger or DEFAULT_TRIGGER)
+
+
+def pending_silence_alerts(spark: SparkSession, minutes_path: str, checkpoint: str,
+                           silence: int = 300) -> DataFrame:
+    """Alerts that end in minutes which a stopped :func:`start_station_minutes` has not closed.
+
+    They are final when the input is known to be complete.
     """
     state = spark.read.format("statestore").load(checkpoint)
-    times = F.filter(F.concat(F.array(F.col("value.groupState.last_final")),
-                              F.array_sort(F.col("value.groupState.pending"))),
-                     lambda x: x.isNotNull())
-    staged = state.select(F.col("key.station_id").alias("station_id"), times.alias("_t"))
-    n = F.size("_t")
-    pairs = staged.where(n >= 2).select(
-        "station_id", F.explode(F.arrays_zip(F.slice("_t", F.lit(1), n - 1),
-                                             F.slice("_t", F.lit(2), n - 1)).alias("_p")).alias("_p"))
-    a, b = F.col("_p").getField("0"), F.col("_p").getField("1")
-    return (pairs.where(b - a > silence)
-            .select("station_id", a.alias("silent_from"), b.alias("silent_until"),
-                    (b - a).alias("silent_seconds")))
-
-
-def start_silence_alerts(messages: DataFrame, output_path: str, checkpoint: str,
-                         silence: int = 300, trigger: dict | None = None) -> StreamingQuery:
-    return _start(silence_alerts_stream(feed_stream_readings(messages), silence),
-                  output_path, checkpoint, trigger or DEFAULT_TRIGGER)
+    first, last = state.schema["value"].dataType.names
+    opened = state.select("key.station_id", F.col("value")[first].alias("first_time"),
+                          F.col("value")[last].alias("last_time"))
+    closed = (spark.read.schema(MINUTES).parquet(minutes_path).groupBy("station_id")
+              .agg(F.max("last_time").alias("first_time"), F.max("last_time").alias("last_time")))
+    before = F.lag("last_time").over(Window.partitionBy("station_id").orderBy("first_time"))
+    return (opened.unionByName(closed).withColumn("silent_from", before)
+            .select("station_id", "silent_from", F.col("first_time").alias("silent_until"),
+                    (F.col("first_time") - F.col("silent_from")).alias("silent_seconds"))
+            .where(F.col("silent_seconds") > silence))

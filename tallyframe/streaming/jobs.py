@@ -59,9 +59,12 @@ def station_minute_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def station_silence_alerts_stream(spark: SparkSession, data_dir: str,
                                   silence: int = 300) -> DataFrame:
     """Alerts appended by the stream, plus those still pending once the stored feed is consumed."""
-    base = _run(FS.start_silence_alerts, spark, data_dir, "silence-alerts", silence=silence)
-    emitted = spark.read.schema(FS.ALERT_OUTPUT).parquet(f"{base}/output")
-    return emitted.unionByName(FS.pending_silence_alerts(spark, f"{base}/checkpoint", silence))
+    base = _run(FS.start_station_minutes, spark, data_dir, "silence-alerts")
+    minutes, alerts = f"{base}/output", f"{base}/alerts"
+    FS.start_silence_alerts(spark, minutes, alerts, f"{base}/alerts-checkpoint", silence,
+                            ONCE).awaitTermination()
+    return spark.read.schema(FS.ALERT_OUTPUT).parquet(alerts).unionByName(
+        FS.pending_silence_alerts(spark, minutes, f"{base}/checkpoint", silence))
 
 
 def consolidate_new_log_files(spark: SparkSession, data_dir: str,

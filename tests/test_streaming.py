@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import feed as FD
 from tallyframe.operators import readings as R
 from tallyframe.streaming import feed as FS
+from tallyframe.streaming import jobs
 
 ONCE = {"availableNow": True}
 
@@ -108,30 +109,39 @@ def test_dedupe_stream_takes_the_smallest_and_largest_times(spark, scratch):
     assert sorted(row.feed_offset for row in got.collect()) == [1, 4, 9]
 
 
-def test_silence_alerts_match_batch_gaps(spark, landing, scratch):
+def test_silence_alerts_are_exact_over_restarts(spark, landing, scratch):
     feed, inbox, land = landing
-    out = _run_in_two_runs(spark, FS.start_silence_alerts, inbox, land, f"{scratch}/alerts")
-    emitted = spark.read.schema(FS.ALERT_OUTPUT).parquet(out)
-    pending = FS.pending_silence_alerts(spark, out.replace("/out", "/ck"))
-    got = emitted.toPandas()
-    everything = emitted.unionByName(pending).toPandas()
-    readings = FD.feed_readings(feed).select("station_id", "time_since_epoch").toPandas()
-    expected = []
-    for station, times in readings.groupby("station_id")["time_since_epoch"]:
+    minutes, out = f"{scratch}/minutes", f"{scratch}/alerts"
+    for n in range(3):
+        land(n)
+        FS.start_station_minutes(FS.read_feed_stream(spark, inbox), minutes, f"{scratch}/ck",
+                                 trigger=ONCE).awaitTermination()
+        FS.start_silence_alerts(spark, minutes, out, f"{scratch}/alerts-ck",
+                                trigger=ONCE).awaitTermination()
+    pending = FS.pending_silence_alerts(spark, minutes, f"{scratch}/ck")
+    got = spark.read.schema(FS.ALERT_OUTPUT).parquet(out).unionByName(pending).toPandas()
+
+    bounds = feed.approxQuantile("feed_offset", [1 / 3, 2 / 3], 0.0)
+    readings = FD.feed_readings(feed).select("feed_offset", "station_id", "time_since_epoch").toPandas()
+    part = sum((readings["feed_offset"] > bound).astype(int) for bound in bounds)
+    expected, counted = set(), []
+    for n in range(3):  # a minute is closed once the earlier files' newest time is 60 s past its end
+        newest = readings["time_since_epoch"][part < n].max() if n else -2**62
+        now = readings[part == n]
+        counted.append(now[(now["time_since_epoch"] // 60 + 1) * 60 >= newest - 60])
+    for station, times in pd.concat(counted).groupby("station_id")["time_since_epoch"]:
         ordered = sorted(set(times))
-        for a, b in zip(ordered, ordered[1:]):
-            if b - a > 300:
-                expected.append((station, a, b))
-    watermark = readings["time_since_epoch"].max() - 60
-    closed = {e for e in expected if e[2] <= watermark}
-    got_set = set(zip(got.station_id, got.silent_from, got.silent_until))
-    assert not got.duplicated(["station_id", "silent_from"]).any()
-    # Late readings may be left out, so a few alerts can differ.
-    assert len(closed & got_set) >= 0.95 * len(closed)
-    # With the pending ones, the bounded run covers every pair, open ends included.
-    all_set = set(zip(everything.station_id, everything.silent_from, everything.silent_until))
-    assert not everything.duplicated(["station_id", "silent_from"]).any()
-    assert len(set(expected) & all_set) >= 0.95 * len(expected)
+        expected |= {(station, a, b, b - a) for a, b in zip(ordered, ordered[1:]) if b - a > 300}
+    assert len(got) == len(expected) > 0
+    assert set(got.itertuples(index=False, name=None)) == expected
+
+
+def test_silence_alerts_of_a_feed_whose_minutes_are_all_open(spark, scratch):
+    line = "1,2026,4,10,0,0,0,{time},1" + ",1.0" * 10  # a made-up reading
+    os.makedirs(f"{scratch}/tables")
+    spark.createDataFrame([(1, None, "x", line.format(time=100))], FS.FEED_SCHEMA).write.parquet(
+        f"{scratch}/tables/monitor_feed.parquet")
+    assert jobs.station_silence_alerts_stream(spark, f"{scratch}/tables").count() == 0
 
 
 def test_latest_reading_per_station(spark, landing, scratch):
@@ -159,7 +169,6 @@ def test_window_stream_text_sink_and_arrival_clock(spark, landing, scratch):
 
 def test_bounded_silence_alerts_equal_exact_pairs(spark, sf_dir):
     from tallyframe.plans import reference_sql
-    from tallyframe.streaming import jobs
 
     from .compare import assert_same, duck
     expected = duck(sf_dir).execute(reference_sql.STATION_SILENCE_ALERTS_SQL).df()
