@@ -7,6 +7,8 @@ them (``logs/`` by default). The live feed is stored as ``monitor_feed``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
 from tallyframe.sources.runs import new_run_folder
-from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, lines_of_files, matching_files,
-                                     matching_path,
+from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
+                                     lines_of_files, matching_files, matching_path,
+                                     read_log_directory,
                                      scan_sensor_logs as scan_lines)
 from tallyframe.sources.tables import read_table, spread_for_parsing, written
 
@@ -84,6 +87,16 @@ def consolidate_sensor_logs(spark: SparkSession, data_dir: str, output_path: str
     return export_summary(spark, files, out)
 
 
+def consolidate_log_directory(spark: SparkSession, directory: str, output_path: str) -> DataFrame:
+    """As :func:`consolidate_sensor_logs`, over the log files of a real directory."""
+    out = new_run_folder(output_path)
+    write_readings_csv(parse_readings(read_log_directory(spark, directory), " "), out)
+    # Spark's own listing of the directory, because scans skip empty files.
+    listed = spark.read.text(directory, pathGlobFilter=LOG_FILE_GLOB).inputFiles()
+    matching = sum(bool(re.fullmatch(LOG_FILE_PATTERN, path.rpartition("/")[2])) for path in listed)
+    return export_summary(spark, spark.range(matching), out)
+
+
 def write_readings_csv(readings: DataFrame, output_path: str) -> None:
     """Sorted readings as comma-separated lines into a new folder."""
     (R.sort_readings_by_time(readings).select(R.reading_csv_line().alias("value"))

@@ -43,9 +43,18 @@ def read_feed_stream(spark: SparkSession, path: str, file_glob: str | None = Non
     return reader.load(path)
 
 
+def read_line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream comma-separated reading lines from text files, such as exported readings.
+
+    The messages have a ``line`` only, which is all that windows of event time need.
+    """
+    return (spark.readStream.option("lineSep", "\n").text(path)
+            .withColumnRenamed("value", "line"))
+
+
 def feed_stream_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Valid readings of a (streaming) feed with ``feed_offset`` and ``keep`` columns."""
-    return parse_readings(messages, ",", keep=["feed_offset", *(keep or [])])
+    """Valid readings of a (streaming) feed with ``keep`` columns, by default ``feed_offset``."""
+    return parse_readings(messages, ",", keep=["feed_offset"] if keep is None else keep)
 
 
 def with_event_time(readings: DataFrame, delay: str = "60 seconds") -> DataFrame:
@@ -71,7 +80,7 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 def start_stream_readings(messages: DataFrame, output_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Append every valid message, typed, to a Parquet readings table (no dedupe)."""
-    readings = feed_stream_readings(messages, keep=["arrived_at"]).select(
+    readings = feed_stream_readings(messages, keep=["feed_offset", "arrived_at"]).select(
         "feed_offset", "arrived_at", *READING_COLUMNS)
     return _start(readings, output_path, checkpoint, trigger or DEFAULT_TRIGGER)
 
@@ -108,7 +117,8 @@ def start_window_stream(messages: DataFrame, output_path: str, checkpoint: str,
     The text form groups lines into one folder per window end
     (``window_end_ms=<ms>``), as a monitor that writes one file set per slide.
     """
-    windows = sliding_max_stream(feed_stream_readings(messages, keep=["arrived_at"]), time=time)
+    windows = sliding_max_stream(feed_stream_readings(
+        messages, keep=["arrived_at"] if time == "arrival" else []), time=time)
     if as_text:
         lines = windows.select(
             F.format_string("(%d,%s)", F.col("station_id"),
@@ -207,7 +217,7 @@ def start_latest_stream(messages: DataFrame, output_path: str, checkpoint: str,
     appends the same rows again, which :func:`read_latest` absorbs because
     it keeps the best row per station.
     """
-    agg = latest_per_station(feed_stream_readings(messages, keep=["arrived_at"]))
+    agg = latest_per_station(feed_stream_readings(messages, keep=["feed_offset", "arrived_at"]))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         flatten_latest(batch).withColumn("batch_id", F.lit(batch_id)) \

@@ -12,12 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.plans.sensors import consolidate_log_directory
 from tallyframe.session import scratch_path
+from tallyframe.sources.runs import latest_run_folder, new_run_folder
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import feed as FS
 from tallyframe.streaming import logs as LS
 
 ONCE = {"availableNow": True}
+WINDOWS = ("window_start timestamp, window_end timestamp, station_id long, "
+           "max_solar_panel_current double")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,20 @@ def station_silence_alerts_stream(spark: SparkSession, data_dir: str,
         FS.pending_silence_alerts(spark, minutes, f"{base}/checkpoint", silence))
 
 
+def monitor_log_directory(spark: SparkSession, directory: str, output_path: str) -> DataFrame:
+    """Consolidate a real directory of log files, then stream that text into the window monitor.
+
+    ``output_path`` receives the text in ``readings``, and each run's windows and
+    checkpoint in a new folder under ``windows``.
+    """
+    consolidate_log_directory(spark, directory, f"{output_path}/readings")
+    text = latest_run_folder(spark, f"{output_path}/readings")
+    base = new_run_folder(f"{output_path}/windows")
+    FS.start_window_stream(FS.read_line_stream(spark, text), f"{base}/output",
+                           f"{base}/checkpoint", trigger=ONCE).awaitTermination()
+    return spark.read.schema(WINDOWS).parquet(f"{base}/output")
+
+
 def consolidate_new_log_files(spark: SparkSession, data_dir: str,
                               target: str | None = None, max_files: int | None = None) -> DataFrame:
     """Bring a readings table up to date with the stored log listing.

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tallyframe.operators import feed as FD
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.operators.readings import resample_solar_current
 from tallyframe.plans.report import names_report_file
+from tallyframe.plans.sensors import consolidate_log_directory
 from tallyframe.sources.logs import lines_of_files
+from tallyframe.streaming.jobs import monitor_log_directory
 
 
 def _line(station: int, time: int, sequence: int, current: float, separator: str = ",") -> str:
@@ -84,3 +88,18 @@ def test_report_over_a_text_file(spark, scratch):
     lines = [row["line"] for row in got.collect()]
     assert lines[:4] == ["1) Most unpopular male name: Bo", "", "2) 10 most popular female names: Ann, Lucy", ""]
     assert "1948: 12.50" in lines and lines[-2:] == ["8) Number of unique states: 2", ""]
+
+
+def test_directory_to_windows(spark, scratch):
+    os.makedirs(f"{scratch}/logs/done")
+    for name, text in {"sensor-monitor-1.txt": _line(1, 600, 1, 2.0, " ") + "\njunk\n" + _line(1, 5, 2, 3.0, " "),
+                       "sensor-monitor-2.txt": "", "sensor-monitor-x.txt": _line(9, 1, 1, 1.0, " "),
+                       "done/sensor-monitor-3.txt": _line(9, 1, 1, 1.0, " ")}.items():
+        with open(f"{scratch}/logs/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    summary = consolidate_log_directory(spark, f"{scratch}/logs", f"{scratch}/csv").first()
+    assert (summary.num_files, summary.num_lines) == (2, 2)
+    windows = monitor_log_directory(spark, f"{scratch}/logs", f"{scratch}/monitor")
+    got = windows.select(F.unix_seconds("window_start"), "station_id", "max_solar_panel_current")
+    # The reading at 600 keeps its windows open.
+    assert sorted(map(tuple, got.collect())) == [(start, 1, 3.0) for start in range(-50, 10, 10)]
