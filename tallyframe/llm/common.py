@@ -44,6 +44,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """Shuffle an aggregate before it is joined on its keys.
+
+    Adaptive execution splits a hot key only where a shuffle feeds each side of
+    the join directly. An aggregate on the same keys would be joined as it is,
+    with all rows of a hot key in one task. Meant for narrow aggregates.
+    """
+    return df.hint("rebalance")
+
+
 def number_rows(df: DataFrame, id_col: str) -> tuple[DataFrame, str]:
     """Add a unique integer per row and return it with the column's name.
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import saved
+from tallyframe.llm.common import saved, splittable
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +30,7 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
     """Each node ``u`` with its smallest neighbour, or itself if that is smaller."""
-    return links.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return splittable(links.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

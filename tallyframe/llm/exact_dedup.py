@@ -15,21 +15,36 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import ascii_lower, number_rows, saved
+from tallyframe.llm.common import ascii_lower, number_rows, saved, splittable
 
 BLOCK = 32_768  # bytes; most texts are one block
+COMMON = 1_000  # a block is common if it is more than one in this many
 
 
 def _named(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the ``keys`` beyond size and place, which are not null, by ``name``.
 
-    The aggregate combines copies before its shuffle, and adaptive execution
-    splits the join where one block has very many copies. Both use the same
-    keys, so the distinct blocks are shuffled once.
+    Aggregate and join use the same keys, so the distinct blocks are shuffled
+    once. All copies of a block would meet in one task of that join. Common
+    blocks therefore stay out of it: there are fewer than ``COMMON`` of them,
+    32 MB at most, so their names are broadcast and the copies stay where they
+    are. Digests only tell which way a block goes; names come from whole blocks.
     """
     keys = ["size", "place", *keys]
-    names = parts.groupBy(keys).agg(F.min("row").alias("name"))
-    return parts.join(names, keys).select("row", "size", "place", "name")
+    digest = F.xxhash64(*keys)
+    counts = saved(parts.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = digest.isin([row["digest"] for row in counts.where(
+        F.col("n") * COMMON > total).select("digest").collect()])
+
+    def named(some: DataFrame, names: DataFrame) -> DataFrame:
+        return some.join(names, keys).select("row", "size", "place", "name")
+
+    def smallest(some: DataFrame) -> DataFrame:
+        return some.groupBy(keys).agg(F.min("row").alias("name"))
+
+    often, seldom = parts.where(common), parts.where(~common)
+    return named(often, F.broadcast(smallest(often))).union(named(seldom, smallest(seldom)))
 
 
 def text_names(docs: DataFrame, row: str, text_col: str, block: int = BLOCK) -> DataFrame:
@@ -76,7 +91,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     best = F.max(F.struct("id", "row"))
     groups = rows.groupBy("size", "name").agg(
         best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups, ["size", "name"]).select(
+    return rows.join(splittable(groups), ["size", "name"]).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.common import WORD, number_rows, saved
 
-SPREAD = 64  # groups into which the documents of one source and length fall
+TOGETHER = 10_000  # most documents, on average, that one task numbers as a group
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -43,11 +43,13 @@ def _plan(docs: DataFrame, row: str, source_col: str, text_col: str,
     """Rows ``(row, size, source_size, target, copies)``."""
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sizes = saved(docs.select(F.col(row).alias("row"), F.col(source_col).alias("source"),
-                              words.alias("size"))
-                  .withColumn("part", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(SPREAD))))
-    sources = sizes.groupBy("source").agg(F.sum("size")).collect()
-    sources.sort(key=lambda source: (source[0] is None, source[0] or ""))
-    totals = [size for _, size in sources]
+                              words.alias("size")))
+    found = sizes.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()
+    found.sort(key=lambda source: (source[0] is None, source[0] or ""))
+    sources, totals = [(name, size) for name, size, _ in found], [size for _, size, _ in found]
+    # More documents fall into more parts, so that even equally long ones are never too many.
+    parts = sum(rows for _, _, rows in found) // TOGETHER + 1
+    sizes = sizes.withColumn("part", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts)))
     cycle = [float(weights[n % len(weights)]) for n in range(len(sources))]
     rates = [F.struct(F.lit(name).cast(sizes.schema["source"].dataType).alias("source"),
                       F.lit(size).cast("long").alias("source_size"),
@@ -125,7 +127,7 @@ def mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id",
     """The mix itself: rows of ``docs`` with all their columns, repeated as sampled."""
     docs, row = number_rows(docs, id_col)
     plan = _plan(docs, row, source_col, text_col, weights, share, most, seed)
-    names = [c for c in docs.columns if c != row]
+    names = [F.col(f"`{c}`") for c in docs.columns if c != row]
     taken = plan.where("copies > 0").select(F.col("row").alias(row), "copies")
     return docs.select(F.struct(*names).alias("kept"), row).join(taken, row).select(
         "kept", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("kept.*")

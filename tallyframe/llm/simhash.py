@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyframe.llm.common import number_rows, saved
+from tallyframe.llm.common import number_rows, saved, splittable
 from tallyframe.llm.components import connected_components, forest
 
 BITS = 64
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints, placed = _grouped(docs, id_col, text_col, shingle, radius)
     roots = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    roots = placed.join(roots, "component").select("fingerprint", "component_id")
+    roots = placed.join(splittable(roots), "component").select("fingerprint", "component_id")
     return prints.join(roots, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
         .alias("fingerprint"), "component_id")

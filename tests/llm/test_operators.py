@@ -233,3 +233,16 @@ def test_licences_by_sentences():
                  "this file except in compliance with the License.") == ["Apache-2.0"]
     assert named("A word on the MIT licence and its history.") == []
     assert re.sub(r"\s", "", licences.normalise("CC BY-NC 4.0")) == "ccbync40"
+
+
+def test_common_blocks_get_the_same_names(spark, monkeypatch):
+    # Made-up texts of several blocks; a third of all rows are copies of one.
+    docs = spark.createDataFrame(
+        [(n, "same text" if n % 3 == 0 else f"text {n // 2}") for n in range(300)],
+        "doc_id long, text string")
+    found = []
+    for common in (1, 4, 1000):  # no block, one block and all blocks are common
+        monkeypatch.setattr(exact_dedup, "COMMON", common)
+        found.append(sorted(exact_dedup.exact_duplicates(docs, block=4).collect()))
+    assert found[0] == found[1] == found[2]
+    assert rows(exact_dedup.exact_duplicates(docs))[0][1:] == (297, 100, False)
