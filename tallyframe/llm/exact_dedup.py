@@ -52,12 +52,15 @@ def text_names(docs: DataFrame, row: str, text_col: str, block: int = BLOCK) ->
 
     ``row`` is a unique integer column. A-Z count as a-z; a null text is empty.
     """
-    text = ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes"), F.lit(1)), F.lit(block))
-    cut = F.transform(starts, lambda at: F.substring(F.col("bytes"), at, F.lit(block)))
-    blocks = (docs.select(F.col(row).alias("row"), text.alias("bytes"))
-              .select("row", F.octet_length("bytes").alias("size"), cut.alias("blocks"))
-              .select("row", "size", F.posexplode("blocks").alias("place", "block")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # The number of blocks comes from the raw text, whose size lower-casing does not change;
+    # exploding the blocks themselves would lower-case each text several times.
+    last = ((F.greatest("size", F.lit(1)) - 1) / block).cast("int")
+    blocks = (docs.select(F.col(row).alias("row"), F.octet_length(text).alias("size"),
+                          ascii_lower(text).cast("binary").alias("bytes"))
+              .select("row", "size", "bytes", F.explode(F.sequence(F.lit(0), last)).alias("place"))
+              .select("row", "size", "place", F.substring(
+                  F.col("bytes"), F.col("place") * block + 1, F.lit(block)).alias("block")))
     names = saved(_named(blocks, ["block"]))
     # Texts of one size have as many blocks, so they are done in the same step.
     longest = names.agg(F.max("size")).first()[0] or 0
