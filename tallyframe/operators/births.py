@@ -327,6 +327,37 @@ def name_case_variants(records: DataFrame) -> DataFrame:
     return grouped.where(F.col("variants") >= 2).select("canonical", "variants", "births", "spellings")
 
 
+def likely_misspelled_names(records: DataFrame) -> DataFrame:
+    """For each name, the most popular name one letter away that is more popular.
+
+    One letter away means one code point inserted, deleted or replaced; ties go
+    to the first name in code-point order. Every name is cut down by each of its
+    letters in turn. Names that differ in one letter leave the same rest at the
+    same place, where only the most popular one matters; a name with one letter
+    more leaves the other name itself. So names meet by equal strings, and
+    never all with all.
+    """
+    totals = records.groupBy("name").agg(F.sum(births_col()).alias("births"))
+    best = F.struct((-F.col("births")).alias("rank"), F.col("name").alias("name"))
+    cut = (totals.where("name <> ''")
+           .select("name", "births", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at"))
+           .select("name", "births", "at", F.concat(
+               F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest")))
+    replaced = cut.select("name", "births", F.min(best).over(
+        Window.partitionBy("at", "rest")).alias("other"))
+    pairs = cut.alias("a").join(totals.alias("b"), F.col("a.rest") == F.col("b.name"))
+
+    def seen_from(one: str, other: str) -> DataFrame:
+        return pairs.select(f"{one}.name", f"{one}.births", F.struct(
+            (-F.col(f"{other}.births")).alias("rank"), F.col(f"{other}.name").alias("name")).alias("other"))
+
+    found = replaced.union(seen_from("a", "b")).union(seen_from("b", "a"))
+    return (found.where(-F.col("other.rank") > F.col("births"))
+            .groupBy("name", "births").agg(F.min("other").alias("other"))
+            .select("name", "births", F.col("other.name").alias("suggestion"),
+                    (-F.col("other.rank")).alias("suggestion_births")))
+
+
 def duplicate_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
     """Line texts that occur on two or more rows, with their first position."""
     return (lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("copies"),

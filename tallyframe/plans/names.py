@@ -158,6 +158,10 @@ def name_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.name_case_variants(_records(spark, data_dir))
 
 
+def likely_misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.likely_misspelled_names(_records(spark, data_dir))
+
+
 def duplicate_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verbatim repeats among all lines of the name file, valid or not."""
     return B.duplicate_lines(name_lines(spark, data_dir), "line", "line_no")

@@ -125,3 +125,25 @@ def test_case_variants(spark):
 def test_approx_top_names_matches_exact_top(records):
     approx = [(r.rank, r.name) for r in K.approx_top_names(records, "F", 2).collect()]
     assert approx == [(1, "Mary"), (2, "Anna")]
+
+
+def test_likely_misspelled_names_equal_brute_force(spark):
+    # Made-up names: equal totals, an empty name, repeated letters and letters beyond 16 bits.
+    births = {"": 3, "A": 5, "B": 5, "Ann": 9, "Anna": 50, "Anne": 50, "Hanna": 7, "Aann": 1, "Nan": 2,
+              "Jo😀": 4, "Jo": 8, "Joe": 8, "Jon": 6, "Zachary": 2, "ann": 0, "An": 9,
+              "Jo😁": 6, "Bn": 4, "Zacharyy": 3}
+
+    def near(a: str, b: str) -> bool:
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return any(long[:n] + long[n + 1:] == short for n in range(len(long)))
+
+    wanted = set()
+    for name, own in births.items():
+        others = [(-n, other) for other, n in births.items() if n > own and near(name, other)]
+        if others:
+            wanted.add((name, own, min(others)[1], -min(others)[0]))
+    records = spark.createDataFrame([*births.items(), ("Jo", 0)], "name string, births int")
+    got = [tuple(row) for row in B.likely_misspelled_names(records).collect()]
+    assert len(wanted) > 8 and len(got) == len(wanted) and set(got) == wanted
