@@ -9,77 +9,17 @@ matches, so a licence's full text is not reported again as a shorter notice.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Known sentences: identifier, normalised as ``normalise`` does. These are the
-# wordings that the licences themselves publish, and usual short notices.
-SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-notice-2": "licensed under the mit license",
-    "mit-title": "mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this "
-                 "software and associated documentation files the software to deal in the software "
-                 "without restriction including without limitation the rights to use copy modify merge "
-                 "publish distribute sublicense and or sell copies of the software and to permit "
-                 "persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all "
-                     "copies or substantial portions of the software",
-    "apache2-notice": "licensed under the apache license version 2 0",
-    "apache2-header": "licensed under the apache license version 2 0 the license",
-    "apache2-use": "you may not use this file except in compliance with the license",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-header": "this program is free software you can redistribute it and or modify it under the "
-                  "terms of the gnu general public license as published by the free software foundation "
-                  "either version 3 of the license or at your option any later version",
-    "gpl2-header": "this program is free software you can redistribute it and or modify it under the "
-                   "terms of the gnu general public license as published by the free software foundation "
-                   "either version 2 of the license or at your option any later version",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are "
-                 "permitted provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of "
-                  "conditions and the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of "
-                  "conditions and the following disclaimer in the documentation and or other materials "
-                  "provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used "
-                 "to endorse or promote products derived from this software without specific prior "
-                 "written permission",
-    "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc-by-full": "this work is licensed under a creative commons attribution 4 0 international license",
-    "reserved": "all rights reserved",
-}
-
-# Rules, longer ones first: licence, sentences that follow each other.
-RULES = [
-    ("MIT", ["mit-grant", "mit-condition"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache2-header", "apache2-use"]),
-    ("GPL-3.0-or-later", ["gpl-header"]),
-    ("GPL-2.0-or-later", ["gpl2-header"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("Apache-2.0", ["apache2-header"]),
-    ("Apache-2.0", ["apache2-notice"]),
-    ("MIT", ["mit-grant"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-2"]),
-    ("MIT", ["mit-title"]),
-    ("MPL-2.0", ["mpl2-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-4.0", ["cc-by-full"]),
-    ("all-rights-reserved", ["reserved"]),
-]
-
-_END = re.compile(r"[.!?:;]\s+|\n\s*\n|\s+\d+\.\s+")
+from tallyframe.llm.licence_texts import TEXTS
+
+# Ends of sentences and list numbers; "v. 2.0" does not end one.
+_END = re.compile(r"(?<!\bv)[.!?:;]\s|\n\s*\n|(?<!\S)\(?(?:\d+|[a-z]|[ivx]+)[.)]\s")
 _OTHER = re.compile(r"[\W_]+")
 
 
@@ -96,6 +36,28 @@ def _runs(text: str) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
+def sentences_and_rules(texts: list[tuple[str, str]]) -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
+    """Known sentences (identifier, normalised text) and rules of licence texts.
+
+    The texts are cut as documents are, so each rule matches its own text. Rules
+    of more sentences come first.
+    """
+    names, rules, count = {}, [], Counter()
+    for licence, text in texts:
+        wanted = []
+        for sentence in filter(None, (normalise(part) for _, part in _runs(text))):
+            if sentence not in names:
+                count[licence] += 1
+                names[sentence] = f"{licence.lower()}-{count[licence]}"
+            wanted.append(names[sentence])
+        rules.append((licence, wanted))
+    return ({name: sentence for sentence, name in names.items()},
+            sorted(rules, key=lambda rule: -len(rule[1])))
+
+
+SENTENCES, RULES = sentences_and_rules(TEXTS)
+
+
 def find_sentences(text: str, known: dict[str, str]) -> list[tuple[str, int]]:
     """Identifier and sentence number of each known sentence.
 

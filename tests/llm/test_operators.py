@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tallyframe.llm import (byte_bpe, exact_dedup, importance, licences, mixing, personal_data,
-                            simhash, token_store, url_filter, vectors)
+from tallyframe.llm import (byte_bpe, exact_dedup, importance, licence_texts, licences, mixing,
+                            personal_data, simhash, token_store, url_filter, vectors)
 
 SCHEMA = "doc_id long, text string, source string, row_number string, size string"
 # Made up for the tests: nulls, empty and long texts, case variants, repeated rows.
@@ -235,6 +235,25 @@ def test_licences_by_sentences():
     assert re.sub(r"\s", "", licences.normalise("CC BY-NC 4.0")) == "ccbync40"
 
 
+def named(text):
+    known = {sentence: name for name, sentence in licences.SENTENCES.items()}
+    return licences.match_rules(licences.find_sentences(text, known), licences.RULES)
+
+
+def test_every_licence_rule_matches_its_published_text():
+    for licence, text in licence_texts.TEXTS:
+        assert named(text) == [licence], text
+    assert named("This program is free software: you can redistribute it and/or modify\nit under the terms "
+                 "of the GNU General Public License as published by\nthe Free Software Foundation, either "
+                 "version 3 of the License, or\n(at your option) any later version.") == ["GPL-3.0-or-later"]
+    assert named("This program is free software; you can redistribute it and/or modify\nit under the terms "
+                 "of the GNU General Public License as published by\nthe Free Software Foundation; either "
+                 "version 2 of the License, or\n(at your option) any later version.") == ["GPL-2.0-or-later"]
+    assert named("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a "
+                 "copy of the MPL was not distributed with this\nfile, You can obtain one at "
+                 "http://mozilla.org/MPL/2.0/.") == ["MPL-2.0"]
+
+
 def test_common_blocks_get_the_same_names(spark, monkeypatch):
     # Made-up texts of several blocks; a third of all rows are copies of one.
     docs = spark.createDataFrame(
