@@ -20,6 +20,12 @@ from tallyframe.llm.licence_texts import TEXTS
 
 # Ends of sentences and list numbers; "v. 2.0" does not end one.
 _END = re.compile(r"(?<!\bv)[.!?:;]\s|\n\s*\n|(?<!\S)\(?(?:\d+|[a-z]|[ivx]+)[.)]\s")
+# Wordings that differ only in whom they name, and what they are read as.
+_SAME = [
+    (re.compile(r"\b(?:neither\W+the\W+names?\W+of\b.{1,1000}?\W+may\W+be"
+                r"|the\W+names?\W+of(?:\W+\w+){1,8}?\W+may\W+not\W+be)\W+used\W+to\W+endorse\b", re.I | re.S),
+     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+]
 _OTHER = re.compile(r"[\W_]+")
 
 
@@ -29,6 +35,8 @@ def normalise(sentence: str) -> str:
 
 
 def _runs(text: str) -> Iterator[tuple[int, str]]:
+    for pattern, same in _SAME:
+        text = pattern.sub(same, text)
     start = 0
     for end in _END.finditer(text):
         yield start, text[start:end.start()]

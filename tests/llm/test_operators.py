@@ -254,6 +254,17 @@ def test_every_licence_rule_matches_its_published_text():
                  "http://mozilla.org/MPL/2.0/.") == ["MPL-2.0"]
 
 
+def test_bsd_clause_may_name_any_organisation():
+    bsd = next(text for licence, text in licence_texts.TEXTS if licence == "BSD-3-Clause")
+    ours = "Neither the name of the copyright holder nor the names of its contributors may be"
+    assert ours in bsd
+    # Made-up organisations.
+    for clause in ("Neither the name of Example Inc. nor the names of its contributors may be",
+                   "Neither the name of the University of\n# Example nor the names of any contributors may be",
+                   "The name of the author may not be"):
+        assert named(bsd.replace(ours, clause)) == ["BSD-3-Clause"]
+
+
 def test_common_blocks_get_the_same_names(spark, monkeypatch):
     # Made-up texts of several blocks; a third of all rows are copies of one.
     docs = spark.createDataFrame(
