@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from tallyframe.llm.licence_texts import TEXTS
 
-# Ends of sentences and list numbers; "v. 2.0" does not end one.
-_END = re.compile(r"(?<!\bv)[.!?:;]\s|\n\s*\n|(?<!\S)\(?(?:\d+|[a-z]|[ivx]+)[.)]\s")
+# Ends of sentences, lines without words (in comments they hold marks) and list
+# numbers; "v. 2.0" does not end a sentence.
+_END = re.compile(r"(?<!\bv)[.!?:;]\s|\n[\W_]*\n|(?<!\S)\(?(?:\d+|[a-z]|[ivx]+)[.)]\s")
 # Wordings that differ only in whom they name, and what they are read as.
 _SAME = [
     (re.compile(r"\b(?:neither\W+the\W+names?\W+of\b.{1,1000}?\W+may\W+be"
@@ -66,21 +67,45 @@ def sentences_and_rules(texts: list[tuple[str, str]]) -> tuple[dict[str, str], l
 SENTENCES, RULES = sentences_and_rules(TEXTS)
 
 
-def find_sentences(text: str, known: dict[str, str]) -> list[tuple[str, int]]:
+def first_words(known: dict[str, str]) -> dict[str, int]:
+    """Length of the longest known sentence that begins with each word."""
+    longest = {}
+    for sentence in known:
+        word = sentence.split(" ", 1)[0]
+        longest[word] = max(longest.get(word, 0), len(sentence))
+    return longest
+
+
+def find_sentences(text: str, known: dict[str, str],
+                   first: dict[str, int] | None = None) -> list[tuple[str, int]]:
     """Identifier and sentence number of each known sentence.
 
-    A sentence may be broken over lines or stand on a line among other text, so
-    each one is looked up whole and, failing that, line by line.
+    A sentence may be broken over lines and have other lines around it, such as
+    a title or a copyright line without a full stop. So what is not known as a
+    whole is searched for known runs of lines, the longest at each line.
+    ``first`` is ``first_words(known)``, for callers with many texts.
     """
+    first = first or first_words(known)
     found, number = [], 0
     for _, sentence in _runs(text):
-        name = known.get(normalise(sentence))
-        parts = [name] if name or "\n" not in sentence else [
-            known.get(normalise(line)) for line in sentence.split("\n")]
-        for name in parts:
-            if name:
-                found.append((name, number))
-            number += 1
+        number += 1
+        if name := known.get(normalise(sentence)):
+            found.append((name, number))
+        elif "\n" in sentence:
+            lines = [line for line in map(normalise, sentence.split("\n")) if line]
+            at = 0
+            while at < len(lines):
+                longest = first.get(lines[at].split(" ", 1)[0], 0)
+                name, joined, end, after = None, lines[at], at + 1, at + 1
+                while len(joined) <= longest:
+                    if joined in known:
+                        name, after = known[joined], end
+                    if end == len(lines):
+                        break
+                    joined, end = f"{joined} {lines[end]}", end + 1
+                if name:
+                    found.append((name, number))
+                at, number = after, number + 1
     return found
 
 
@@ -112,6 +137,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {text: name for name, text in texts.items()}
+        first = first_words(known)
         # Every known sentence has its longest word; texts with none are done.
         words = {max(text.split(), key=len) for text in known}
         clue = re.compile("|".join(map(re.escape, sorted(words))), re.IGNORECASE)
@@ -119,7 +145,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             found = []
             for scalar in batch.column(1):
                 text = scalar.as_py() or ""
-                found.append(find_sentences(text, known) if clue.search(text) else [])
+                found.append(find_sentences(text, known, first) if clue.search(text) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0),
                  pa.array([match_rules(x, rules) for x in found], pa.list_(pa.string())),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -265,6 +266,16 @@ def test_bsd_clause_may_name_any_organisation():
         assert named(bsd.replace(ours, clause)) == ["BSD-3-Clause"]
 
 
+def test_licence_in_source_comments():
+    # A made-up file header, wrapped as editors do.
+    mit = next(text for licence, text in licence_texts.TEXTS if licence == "MIT")
+    wrapped = textwrap.wrap(mit, 60)
+    for mark in ("# ", " * ", "// ", ""):
+        for between in ([], [""]):
+            lines = ["Copyright (c) 2020 Example", *between, *wrapped, *between, "import os"]
+            assert named("\n".join(mark + line for line in lines)) == ["MIT"]
+
+
 def test_common_blocks_get_the_same_names(spark, monkeypatch):
     # Made-up texts of several blocks; a third of all rows are copies of one.
     docs = spark.createDataFrame(
