@@ -19,14 +19,27 @@ from pyspark.sql import types as T
 from tallyframe.llm.licence_texts import TEXTS
 
 # Ends of sentences, lines without words (in comments they hold marks) and list
-# numbers; "v. 2.0" does not end a sentence.
-_END = re.compile(r"(?<!\bv)[.!?:;]\s|\n[\W_]*\n|(?<!\S)\(?(?:\d+|[a-z]|[ivx]+)[.)]\s")
-# Wordings that differ only in whom they name, and what they are read as.
+# numbers; "v. 2.0" does not end a sentence. "See the file LICENSE" begins one.
+_END = re.compile(r"(?<!\bv)[.!?:;]\s|\n[\W_]*\n|(?<!\S)\(?(?:\d+[.)]|(?:[a-z]|[ivx]+)\))\s|\s(?=see\s)")
+# Wordings that differ in whom or what they name: a word they hold, and what they are read as.
 _SAME = [
-    (re.compile(r"\b(?:neither\W+the\W+names?\W+of\b.{1,1000}?\W+may\W+be"
+    ("endorse", re.compile(r"\b(?:neither\W+the\W+names?\W+of\b.{1,1000}?\W+may\W+be"
                 r"|the\W+names?\W+of(?:\W+\w+){1,8}?\W+may\W+not\W+be)\W+used\W+to\W+endorse\b", re.I | re.S),
      "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+    ("extent", re.compile(r"\bto\W+the\W+extent\W+possible\W+under\W+law\b.{1,1000}?\W+(?:has|have)\W+waived\W+all\W+copyright"
+                r"\W+and\W+related\W+or\W+neighbou?ring\W+rights\W+to\b", re.I | re.S),
+     "To the extent possible under law, the author has waived all copyright and related or neighboring rights to. "),
+    # A notice begins with its verb, whatever is licensed.
+    ("under", re.compile(r"(?<!\bnot )\b(?:licen[sc]ed|released|distributed|(?:made\W+)?available)\W+under\W+"
+                r"(?:the\W+terms\W+of\W+)?(?:(?:an?|the)\W+)?", re.I), "\n\nLicensed under "),
+    # The version may stand in a paragraph of its own under the title.
+    ("version", re.compile(r"\blicense[\W_]+(version\s+\d)", re.I), r"License \1"),
+    ("gpl", re.compile(r"\b(GPL[ -]?v?\d(?:\.\d)?)\+", re.I), r"\1 or later"),
 ]
+# Tagged lines name licences themselves; this begins their identifiers.
+_TAG = "spdx="
+_NAME = r"[\w+-]+(?:\.[\w+-]+)*"
+_SPDX = re.compile(rf"\bSPDX-License-Identifier:[ \t(]*({_NAME}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_NAME})*)", re.I)
 _OTHER = re.compile(r"[\W_]+")
 
 
@@ -35,14 +48,34 @@ def normalise(sentence: str) -> str:
     return _OTHER.sub(" ", sentence.lower()).strip()
 
 
-def _runs(text: str) -> Iterator[tuple[int, str]]:
-    for pattern, same in _SAME:
-        text = pattern.sub(same, text)
+def _tagged(match: re.Match) -> str:
+    """A paragraph for each licence of an SPDX expression, old GNU names in their present form."""
+    found = []
+    for name in re.split(r"[ \t()]+(?:AND|OR)[ \t()]+", match[1], flags=re.I):
+        name = name.split()[0].rstrip(")")  # without an exception that follows WITH
+        if old := re.fullmatch(r"([AL]?GPL-\d\.\d)(\+?)", name):
+            name = old[1] + ("-or-later" if old[2] else "-only")
+        found.append(f"\n\n{_TAG}{name}\n\n")
+    return "".join(found)
+
+
+def read_alike(text: str) -> str:
+    """The text with wordings that mean the same written the same."""
+    lower = text.lower()
+    if "spdx" in lower:
+        text = _SPDX.sub(_tagged, text)
+    for word, pattern, same in _SAME:
+        if word in lower:
+            text = pattern.sub(same, text)
+    return text
+
+
+def _cut(text: str) -> Iterator[str]:
     start = 0
     for end in _END.finditer(text):
-        yield start, text[start:end.start()]
+        yield text[start:end.start()]
         start = end.end()
-    yield start, text[start:]
+    yield text[start:]
 
 
 def sentences_and_rules(texts: list[tuple[str, str]]) -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
@@ -54,12 +87,13 @@ def sentences_and_rules(texts: list[tuple[str, str]]) -> tuple[dict[str, str], l
     names, rules, count = {}, [], Counter()
     for licence, text in texts:
         wanted = []
-        for sentence in filter(None, (normalise(part) for _, part in _runs(text))):
+        for sentence in filter(None, map(normalise, _cut(read_alike(text)))):
             if sentence not in names:
                 count[licence] += 1
                 names[sentence] = f"{licence.lower()}-{count[licence]}"
             wanted.append(names[sentence])
-        rules.append((licence, wanted))
+        if (licence, wanted) not in rules:
+            rules.append((licence, wanted))
     return ({name: sentence for sentence, name in names.items()},
             sorted(rules, key=lambda rule: -len(rule[1])))
 
@@ -67,29 +101,40 @@ def sentences_and_rules(texts: list[tuple[str, str]]) -> tuple[dict[str, str], l
 SENTENCES, RULES = sentences_and_rules(TEXTS)
 
 
-def first_words(known: dict[str, str]) -> dict[str, int]:
-    """Length of the longest known sentence that begins with each word."""
-    longest = {}
+def prepare(known: dict[str, str]) -> tuple[dict[str, int], set[str]]:
+    """What makes the search quick.
+
+    The length of the longest known sentence that begins with each word, and
+    words of which every known sentence holds one.
+    """
+    longest, common = {}, Counter(word for sentence in known for word in set(sentence.split()))
     for sentence in known:
         word = sentence.split(" ", 1)[0]
         longest[word] = max(longest.get(word, 0), len(sentence))
-    return longest
+    return longest, {max(sentence.split(), key=lambda word: (len(word) > 5, common[word], word))
+                     for sentence in known}
 
 
 def find_sentences(text: str, known: dict[str, str],
-                   first: dict[str, int] | None = None) -> list[tuple[str, int]]:
+                   prepared: tuple[dict[str, int], set[str]] | None = None) -> list[tuple[str, int]]:
     """Identifier and sentence number of each known sentence.
 
     A sentence may be broken over lines and have other lines around it, such as
     a title or a copyright line without a full stop. So what is not known as a
     whole is searched for known runs of lines, the longest at each line.
-    ``first`` is ``first_words(known)``, for callers with many texts.
+    ``prepared`` is ``prepare(known)``, for callers with many texts.
     """
-    first = first or first_words(known)
+    first, clues = prepared or prepare(known)
+    text = read_alike(text)
+    lower = text.lower()
+    if _TAG not in text and not any(clue in lower for clue in clues):
+        return []
     found, number = [], 0
-    for _, sentence in _runs(text):
+    for sentence in _cut(text):
         number += 1
-        if name := known.get(normalise(sentence)):
+        if sentence.startswith(_TAG):
+            found.append((sentence, number))
+        elif name := known.get(normalise(sentence)):
             found.append((name, number))
         elif "\n" in sentence:
             lines = [line for line in map(normalise, sentence.split("\n")) if line]
@@ -112,8 +157,10 @@ def find_sentences(text: str, known: dict[str, str],
 def match_rules(found: list[tuple[str, int]], rules: list[tuple[str, list[str]]]) -> list[str]:
     """Licences of the rules that match, in the text's order, each once."""
     names, taken = [name for name, _ in found], [False] * len(found)
-    licences = []
+    licences = [(number, name[len(_TAG):]) for name, number in found if name.startswith(_TAG)]
     for licence, wanted in rules:
+        if wanted[0] not in names:
+            continue
         for at in range(len(names) - len(wanted) + 1):
             if names[at:at + len(wanted)] == wanted and not any(taken[at:at + len(wanted)]):
                 taken[at:at + len(wanted)] = [True] * len(wanted)
@@ -137,18 +184,12 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {text: name for name, text in texts.items()}
-        first = first_words(known)
-        # Every known sentence has its longest word; texts with none are done.
-        words = {max(text.split(), key=len) for text in known}
-        clue = re.compile("|".join(map(re.escape, sorted(words))), re.IGNORECASE)
+        prepared = prepare(known)
         for batch in batches:
-            found = []
-            for scalar in batch.column(1):
-                text = scalar.as_py() or ""
-                found.append(find_sentences(text, known, first) if clue.search(text) else [])
+            found = [find_sentences(text.as_py() or "", known, prepared) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0),
-                 pa.array([match_rules(x, rules) for x in found], pa.list_(pa.string())),
+                 pa.array([match_rules(x, rules) if x else [] for x in found], pa.list_(pa.string())),
                  pa.array([[name for name, _ in x] for x in found], pa.list_(pa.string()))],
                 names=schema.names)
 

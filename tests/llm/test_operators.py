@@ -236,9 +236,12 @@ def test_licences_by_sentences():
     assert re.sub(r"\s", "", licences.normalise("CC BY-NC 4.0")) == "ccbync40"
 
 
+KNOWN = {sentence: name for name, sentence in licences.SENTENCES.items()}
+PREPARED = licences.prepare(KNOWN)
+
+
 def named(text):
-    known = {sentence: name for name, sentence in licences.SENTENCES.items()}
-    return licences.match_rules(licences.find_sentences(text, known), licences.RULES)
+    return licences.match_rules(licences.find_sentences(text, KNOWN, PREPARED), licences.RULES)
 
 
 def test_every_licence_rule_matches_its_published_text():
@@ -276,6 +279,36 @@ def test_licence_in_source_comments():
             assert named("\n".join(mark + line for line in lines)) == ["MIT"]
 
 
+@pytest.mark.parametrize("licence, text", [
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or\nmodify it under the terms "
+     "of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 "
+     "of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify\nit under the terms "
+     "of the GNU Affero General Public License as published\nby the Free Software Foundation, either version 3 of "
+     "the License, or\n(at your option) any later version."),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE\n\nVersion 3, 29 June 2007\n\nCopyright (C) 2007"),
+    ("GPL-2.0-or-later", "Licensed under GPLv2+."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee "
+     "is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, Example Inc. has waived all copyright and related or neighboring "
+     "rights to Example Data."),
+    ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse "
+     "Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+     "License."),
+    ("CC-BY-NC-4.0", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International "
+     "License. To view a copy of this license, visit the site."),
+    ("MIT", "This project is licensed under the MIT License - see the LICENSE.md file for details"),
+    ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-2.0-or-later BSD-3-Clause",
+     "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause */"),
+    ("", "It is not licensed under the MIT License."),
+])
+def test_usual_licence_notices(licence, text):
+    assert named(text) == licence.split()
+
+
 def test_common_blocks_get_the_same_names(spark, monkeypatch):
     # Made-up texts of several blocks; a third of all rows are copies of one.
     docs = spark.createDataFrame(
