@@ -26,10 +26,17 @@ _PATTERNS = {
     "ip": re.compile(r"[0-9]++((?:\.[0-9]++){3})?+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])*+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "iban": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
-                       r"(?![A-Za-z0-9])"),
+    "iban": re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?))"),
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+#: Characters of a bank account number (IBAN) in each country that uses them, officially or not.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 #: Score of a span without context, what a context word adds, and those words.
 _SCORES = {
     "email": (0.9, 0.1, r"e-?mail|contact|write"),
@@ -69,12 +76,26 @@ def _valid(kind: str, match: re.Match) -> bool:
         return 14 <= len(digits) <= 19 and luhn(digits)
     if kind == "phone":
         return 10 <= len(_digits(found)) <= 15
-    if kind == "iban":
-        account = found.replace(" ", "")
-        return 15 <= len(account) <= 34 and mod97(account)
     return True
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each bank account number.
+
+    Words in capitals or numbers may follow it in the same form, so it ends
+    where its country's numbers do.
+    """
+    after = 0
+    for match in _PATTERNS["iban"].finditer(text):
+        start, run, length = match.start(), match[1], _IBAN_LENGTHS.get(match[1][:2])
+        if start < after or not length:
+            continue
+        account = re.match(rf"(?: ?[A-Z0-9]){{{length}}}(?![A-Za-z0-9])", text[start:start + len(run) + 1])
+        if account and mod97(account[0].replace(" ", "")):
+            after = start + account.end()
+            yield start, after
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end (code points, end exclusive) and score of each span, by start, then kind.
 
@@ -86,14 +107,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         if not (at_sign if kind == "email" else digit) or kind == "phone" and "+" not in text:
             continue
         base, more, words = _SCORES[kind]
-        for match in pattern.finditer(text):
-            if _valid(kind, match):
-                start, end = match.span()
-                around = text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]
-                near = re.search(rf"\b(?:{words})\b", around, re.IGNORECASE)
-                score = min(1.0, base + more * bool(near))
-                if score >= THRESHOLD:
-                    spans.append((kind, start, end, score))
+        found = _accounts(text) if kind == "iban" else (
+            match.span() for match in pattern.finditer(text) if _valid(kind, match))
+        for start, end in found:
+            around = text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]
+            near = re.search(rf"\b(?:{words})\b", around, re.IGNORECASE)
+            score = min(1.0, base + more * bool(near))
+            if score >= THRESHOLD:
+                spans.append((kind, start, end, score))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -236,6 +236,21 @@ def test_licences_by_sentences():
     assert re.sub(r"\s", "", licences.normalise("CC BY-NC 4.0")) == "ccbync40"
 
 
+def test_account_numbers_end_where_their_country_says():
+    # The published example numbers of these countries; what surrounds them is made up.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332",
+                "SE45 5000 0000 0583 9825 7466", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    for after in ("", " BIC KREDBEBB", " 2024", " A", " Bank", "です", " 2024 PAID 1000"):
+        for account in accounts:
+            text = f"Pay to AB12 CDEF {account}{after}"
+            assert [text[start:end] for kind, start, end, _ in personal_data.find_spans(text)
+                    if kind == "iban"] == [account]
+    text = " ".join(accounts)
+    assert [text[start:end] for kind, start, end, _ in personal_data.find_spans(text)
+            if kind == "iban"] == accounts
+    assert not [1 for kind, *_ in personal_data.find_spans("BE68 5390 0754 7035 BIC") if kind == "iban"]
+
+
 KNOWN = {sentence: name for name, sentence in licences.SENTENCES.items()}
 PREPARED = licences.prepare(KNOWN)
 
