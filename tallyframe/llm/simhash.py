@@ -7,13 +7,15 @@ within half the radius, equal variants meet, and their fingerprints are linked.
 At radius 4 that is 2,081 variants for each fingerprint. They are not shuffled
 one by one: fingerprints are sent to the regions (leading bits of the variant)
 that their variants fall in, a few dozen, and each region writes out its own
-variants, in slices small enough for memory.
+variants, in slices small enough for memory. Near copies of one text crowd into
+few regions; those are split by further bits, so that many tasks share them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +30,8 @@ from tallyframe.llm.components import connected_components, forest
 BITS = 64
 AT_ONCE = 2_000_000  # variants held in memory at once
 PER_REGION = 2_000  # fingerprints for each region of variants, on average
+CROWDED = 16_000_000  # a region with more variants is split
+SPLIT_BITS = 6  # by so many bits at a time
 
 
 def fingerprint(text: str, shingle: int = 4, block: int = 100_000) -> int:
@@ -119,6 +123,36 @@ def variant_links(prints: np.ndarray, left: np.ndarray, bits: int,
         yield a[near], b[near]
 
 
+def variant_regions(prints: DataFrame, top: int, radius: int) -> DataFrame:
+    """Rows ``(bits, region, fingerprint, left)``: the regions of each fingerprint's variants.
+
+    Variants of a region agree in all but the lowest ``bits`` bits, of which the
+    fingerprint may still flip ``left``. Regions have ``top`` leading bits, or
+    more where they would hold over ``CROWDED`` variants.
+    """
+    bits, step, finished = BITS, top, []
+    rows = prints.select(F.lit(0).cast("long").alias("region"), "fingerprint", F.lit(radius // 2).alias("left"))
+    while True:
+        step = min(step, bits)
+        bits -= step
+        own = F.shiftrightunsigned("fingerprint", bits).bitwiseAND(F.lit((1 << step) - 1))
+        flipped = F.array(*[F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(n).alias("flips"))
+                            for mask, n in flips(step, radius // 2)])
+        rows = rows.select("region", "fingerprint", "left", F.inline(flipped)).where("flips <= left").select(
+            F.shiftleft("region", step).bitwiseOR(own.bitwiseXOR(F.col("mask"))).alias("region"),
+            "fingerprint", (F.col("left") - F.col("flips")).alias("left"))
+        variants = F.array(*[F.lit(sum(math.comb(bits, n) for n in range(most + 1)))
+                             for most in range(radius // 2 + 1)])
+        crowded = saved(rows.groupBy("region").agg(F.sum(variants[F.col("left")]).alias("variants"))
+                        .where(F.col("variants") > CROWDED).select("region")) if bits else None
+        split = crowded is not None and not crowded.isEmpty()
+        done = rows.join(F.broadcast(crowded), "region", "left_anti") if split else rows
+        finished.append(done.select(F.lit(bits).alias("bits"), "region", "fingerprint", "left"))
+        if not split:
+            return reduce(DataFrame.union, finished)
+        rows, step = rows.join(F.broadcast(crowded), "region", "left_semi"), SPLIT_BITS
+
+
 def near_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints within ``radius`` bits.
 
@@ -131,21 +165,16 @@ def near_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
         raise ValueError("the radius must be even")
     # More fingerprints get more regions, so that a region's share stays alike.
     top = max(2, math.ceil(math.log2(prints.count() / PER_REGION + 1)))
-    low = BITS - top
-    sent = F.array(*[F.struct(F.lit(mask).alias("mask"), F.lit(radius // 2 - n).alias("left"))
-                     for mask, n in flips(top, radius // 2)])
-    regions = prints.select("fingerprint", F.inline(sent)).select(
-        F.shiftrightunsigned("fingerprint", low).bitwiseXOR(F.col("mask")).alias("region"),
-        "fingerprint", "left")
 
     def collide(rows: pa.Table) -> pa.Table:
         held = rows["fingerprint"].to_numpy().view(np.uint64)
         nodes = roots = np.array([], np.uint64)
-        for a, b in variant_links(held, rows["left"].to_numpy(), low, radius):
+        for a, b in variant_links(held, rows["left"].to_numpy(), rows["bits"][0].as_py(), radius):
             nodes, roots = forest(np.concatenate([nodes, a]), np.concatenate([roots, b]))
         return pa.table({"a": nodes.view(np.int64), "b": roots.view(np.int64)})
 
-    return regions.groupBy("region").applyInArrow(collide, "a long, b long").where("a <> b")
+    return variant_regions(prints, top, radius).groupBy("bits", "region").applyInArrow(
+        collide, "a long, b long").where("a <> b")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int,

@@ -112,6 +112,20 @@ def test_simhash_links_all_fingerprints_within_the_radius(spark):
     assert components([tuple(x) for x in got], signed) == components(links, signed)
 
 
+def test_crowded_variant_regions_are_split(spark, monkeypatch):
+    # Made-up fingerprints that all lie close to one.
+    rng = np.random.default_rng(5)
+    prints = sorted({sum(1 << int(bit) for bit in rng.choice(63, 5, replace=False)) for _ in range(150)})
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    whole = components([tuple(x) for x in simhash.near_fingerprints(table).collect()], prints)
+    monkeypatch.setattr(simhash, "CROWDED", 60_000)
+    sizes = {}
+    for bits, region, _, left in simhash.variant_regions(table, 2, 4).collect():
+        sizes[bits, region] = sizes.get((bits, region), 0) + len(simhash.flips(bits, left))
+    assert len({bits for bits, _ in sizes}) > 1 and max(sizes.values()) <= 60_000
+    assert components([tuple(x) for x in simhash.near_fingerprints(table).collect()], prints) == whole
+
+
 def test_variant_slices_find_the_same_links(monkeypatch):
     prints = np.array([0, 3, 15, 255, 2**63, 2**63 + 7], np.uint64)
     left = np.full(len(prints), 2)
