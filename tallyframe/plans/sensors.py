@@ -20,7 +20,7 @@ from tallyframe.session import scratch_path
 from tallyframe.sources.runs import new_run_folder
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
                                      lines_of_files, matching_files, matching_path,
-                                     read_log_directory,
+                                     read_log_lines,
                                      scan_sensor_logs as scan_lines)
 from tallyframe.sources.tables import read_table, spread_for_parsing, written
 
@@ -90,7 +90,7 @@ def consolidate_sensor_logs(spark: SparkSession, data_dir: str, output_path: str
 def consolidate_log_directory(spark: SparkSession, directory: str, output_path: str) -> DataFrame:
     """As :func:`consolidate_sensor_logs`, over the log files of a real directory."""
     out = new_run_folder(output_path)
-    write_readings_csv(parse_readings(read_log_directory(spark, directory), " "), out)
+    write_readings_csv(parse_readings(read_log_lines(spark, directory), " "), out)
     # Spark's own listing of the directory, because scans skip empty files.
     listed = spark.read.text(directory, pathGlobFilter=LOG_FILE_GLOB).inputFiles()
     matching = sum(bool(re.fullmatch(LOG_FILE_PATTERN, path.rpartition("/")[2])) for path in listed)

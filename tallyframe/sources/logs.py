@@ -79,3 +79,14 @@ def read_log_directory(spark: SparkSession, directory: str,
            .where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
            .select(F.col("_metadata.file_path").alias("path"), "value"))
     return lines_of_files(raw, "value")
+
+
+def read_log_lines(spark: SparkSession, directory: str, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
+    """The lines of :func:`read_log_directory` as (path, line), without numbers.
+
+    Without them a large file need not be read whole, so many tasks share it.
+    """
+    return (spark.read.option("pathGlobFilter", LOG_FILE_GLOB)
+            .text(_directory_prefix(directory) + LOG_FILE_GLOB)
+            .where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyframe.operators import feed as FD
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.operators.readings import resample_solar_current
+from tallyframe.plans import sensors
 from tallyframe.plans.report import names_report_file
 from tallyframe.plans.sensors import consolidate_log_directory
-from tallyframe.sources.logs import lines_of_files
+from tallyframe.sources.logs import lines_of_files, read_log_directory
 from tallyframe.streaming.jobs import monitor_log_directory
 
 
@@ -90,6 +91,29 @@ def test_report_over_a_text_file(spark, scratch):
     assert "1948: 12.50" in lines and lines[-2:] == ["8) Number of unique states: 2", ""]
 
 
+def test_many_tasks_share_a_large_log_file(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/logs")
+    ends = ["\n", "\r\n", "\r"]
+    with open(f"{scratch}/logs/sensor-monitor-1.txt", "w", encoding="utf-8", newline="") as file:
+        file.write("".join(_line(1, n, n, 2.0, " ") + ends[n % 3] for n in range(2000)))
+    read, tasks = sensors.parse_readings, []
+
+    def counted(lines, *args):
+        tasks.append(lines.rdd.getNumPartitions())
+        assert sorted(row.line for row in lines.collect()) == sorted(
+            row.line for row in read_log_directory(spark, f"{scratch}/logs").collect())
+        return read(lines, *args)
+
+    monkeypatch.setattr(sensors, "parse_readings", counted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert consolidate_log_directory(spark, f"{scratch}/logs", f"{scratch}/csv").first().num_lines == 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks[0] > 3
+
+
 def test_directory_to_windows(spark, scratch):
     os.makedirs(f"{scratch}/logs/done")
     for name, text in {"sensor-monitor-1.txt": _line(1, 600, 1, 2.0, " ") + "\njunk\n" + _line(1, 5, 2, 3.0, " "),
