@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import (byte_bpe, exact_dedup, importance, licences, mixing, personal_data,
-                            simhash, token_store, url_filter, vectors)
+from tallyframe.llm import (byte_bpe, exact_dedup, importance, lexical_search, licences, main_text,
+                            mixing, personal_data, phrases, simhash, token_store, url_filter, vectors)
 from tallyframe.llm.common import ascii_lower, table
 from tallyframe.session import scratch_path
 
@@ -112,3 +112,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sampled_copies(table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def searched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language's documents."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
