@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# Digits are taken once and never given back (``++``), so long runs cost linear time.
 DOUBLE_PATTERN = (
-    r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
+    r"^[+-]?(NaN|Infinity|([0-9]++(\.[0-9]*+)?+|\.[0-9]++)([eE][+-]?[0-9]++)?+[fFdD]?)\z"
 )
 
 TOKENS = "_tokens"

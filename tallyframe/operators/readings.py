@@ -12,6 +12,7 @@ included, and -0.0 equals 0.0 in comparisons and grouping.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,14 +110,15 @@ def calendar_epoch_mismatch(readings: DataFrame) -> DataFrame:
 
     The calendar fields are turned into epoch seconds with an explicit UTC
     zone; out-of-range fields (month 13, second 60, February 30) make no
-    valid time, so the offset is null and the row is reported.
+    valid time, so the offset is null and the row is reported, as is an offset
+    beyond 64 bits.
     """
     in_range = ((F.col("month").between(1, 12)) & (F.col("day").between(1, 31))
                 & (F.col("hour").between(0, 23)) & (F.col("minute").between(0, 59))
                 & (F.col("second").between(0, 59)))
     as_time = F.expr("try_make_timestamp(year, month, day, hour, minute, second, 'UTC')")
     cal_seconds = F.when(in_range, F.unix_seconds(as_time))
-    offset = cal_seconds - F.col("time_since_epoch")
+    offset = F.try_subtract(cal_seconds, F.col("time_since_epoch"))
     return (readings.select("path", "line_number", "station_id", "time_since_epoch",
                             "sequence_number", offset.alias("offset_seconds"))
             .where(F.col("offset_seconds").isNull() | (F.col("offset_seconds") != 0)))
@@ -150,13 +152,14 @@ def station_daily_peak(readings: DataFrame) -> DataFrame:
     """Per station and UTC day: the largest non-NaN current and when it first occurred."""
     t = F.col("time_since_epoch")
     day = (t - F.pmod(t, F.lit(86400))) / F.lit(86400)
-    peak = F.max(F.struct(F.col("solar_panel_current").alias("v"), (-t).alias("neg_t"),
-                          (-F.col("sequence_number")).alias("neg_s")))
+    # ``~x`` orders numbers downwards like ``-x``, and has a value for the smallest one too.
+    peak = F.max(F.struct(F.col("solar_panel_current").alias("v"), F.bitwise_not(t).alias("not_t"),
+                          F.bitwise_not("sequence_number").alias("not_s")))
     return (readings.where(has_timestamp() & ~F.isnan("solar_panel_current"))
             .groupBy("station_id", day.alias("_d")).agg(peak.alias("_p"))
             .select("station_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"),
-                    F.col("_p.v").alias("peak_value"), (-F.col("_p.neg_t")).alias("peak_time"),
-                    (-F.col("_p.neg_s")).alias("peak_sequence_number")))
+                    F.col("_p.v").alias("peak_value"), F.bitwise_not("_p.not_t").alias("peak_time"),
+                    F.bitwise_not("_p.not_s").alias("peak_sequence_number")))
 
 
 def station_sessions(readings: DataFrame, gap: int = 600) -> DataFrame:
@@ -184,14 +187,18 @@ def station_sessions(readings: DataFrame, gap: int = 600) -> DataFrame:
 
 
 def missing_sequence_numbers(readings: DataFrame) -> DataFrame:
-    """Gaps between consecutive distinct sequence numbers of each station."""
+    """Gaps between consecutive distinct sequence numbers of each station.
+
+    ``missing`` is null where a gap is too wide for 64 bits.
+    """
     seqs = readings.select("station_id", "sequence_number").distinct()
     prev = preceding_values(seqs, "station_id", ["sequence_number"], "sequence_number", 1)
     a = F.col("sequence_number_prev_1")
     b = F.col("sequence_number")
-    return (prev.where(a.isNotNull() & (b - a > 1))
-            .select("station_id", (a + 1).alias("gap_start"), (b - 1).alias("gap_end"),
-                    (b - a - 1).alias("missing")))
+    start = F.try_add(a, F.lit(1))
+    return (prev.where(a.isNotNull() & (b > start))
+            .select("station_id", start.alias("gap_start"), F.try_subtract(b, F.lit(1)).alias("gap_end"),
+                    F.try_subtract(b, start).alias("missing")))
 
 
 def solar_current_anomalies(deduped: DataFrame, n: int = 20, threshold: float = 4.0) -> DataFrame:
@@ -233,15 +240,32 @@ def sliding_window_max(readings: DataFrame, time_col: Column | None = None,
     """Per station, the maximum solar current in each sliding event-time window.
 
     Windows are [start, start + window) with starts aligned to multiples of
-    the slide since the epoch; each reading lands in window/slide windows
-    (an ``Expand``), and the maximum is a partial + final hash aggregate.
+    the slide since the epoch. NaN is above every number, 0.0 above -0.0.
     """
     ts = time_col if time_col is not None else event_timestamp()
-    return (readings.select("station_id", "solar_panel_current", ts.alias("_ts"))
-            .groupBy(F.window("_ts", window, slide).alias("w"), "station_id")
-            .agg(F.max("solar_panel_current").alias("max_solar_panel_current"))
+    return windowed_max(readings.withColumn("_ts", ts), "_ts", window, slide)
+
+
+def windowed_max(timed: DataFrame, time_col: str, window: str, slide: str) -> DataFrame:
+    """The maxima of :func:`sliding_window_max`, for tables and streams alike.
+
+    A reading lies in window/slide windows. So that only few rows are copied to
+    all of them, readings are first reduced to one maximum for each station and
+    slide; where slides do not fill a window exactly, readings are copied.
+    """
+    current = F.col("solar_panel_current")
+    rows = timed.select(time_col, "station_id", current.alias("_max"),
+                        F.when(current == 0, current.cast("string") == "0.0").alias("_above"))
+    largest = [F.max("_max").alias("_max"), F.max("_above").alias("_above")]
+    if pd.Timedelta(window) % pd.Timedelta(slide) == pd.Timedelta(0):
+        rows = rows.groupBy(F.window(time_col, slide).alias("_slide"), "station_id").agg(*largest)
+        time_col = "_slide"
+    # Not written as literals, because the optimizer takes 0.0 and -0.0 for the same value.
+    zero = F.when(F.col("_above"), F.abs("_max")).otherwise(-F.abs("_max"))
+    return (rows.groupBy(F.window(time_col, window, slide).alias("w"), "station_id").agg(*largest)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "station_id", "max_solar_panel_current"))
+                    "station_id", F.when(F.col("_max") == 0, zero).otherwise(F.col("_max"))
+                    .alias("max_solar_panel_current")))
 
 
 def approx_quantiles(df: DataFrame, group_col: str, value_col: str, qs: list[float],
@@ -268,9 +292,10 @@ def station_daily_charge(deduped: DataFrame, max_gap: int = 600) -> DataFrame:
     most ``max_gap`` seconds apart; longer silences count as no data rather
     than as a straight line. ``covered_seconds`` is the time spanned by the
     integrated intervals. The previous reading comes from the skew-safe
-    ordered scan, so a busy station is split over many tasks.
+    ordered scan, so a busy station is split over many tasks. Times that no
+    timestamp can hold have no day and are left out.
     """
-    finite = deduped.where(~F.isnan("solar_panel_current")
+    finite = deduped.where(has_timestamp() & ~F.isnan("solar_panel_current")
                            & (F.abs(F.col("solar_panel_current")) != F.lit(float("inf"))))
     t = F.col("time_since_epoch")
     day = (t - F.pmod(t, F.lit(86400))) / F.lit(86400)
@@ -296,13 +321,14 @@ def station_battery_daily(readings: DataFrame, low_voltage: float = 3.6) -> Data
     Minimum and mean of the primary and secondary buffer voltages (NaN values
     are left out) and how many readings had the primary buffer below
     ``low_voltage`` volts: a battery that drains overnight shows up as a low
-    minimum and a growing low count.
+    minimum and a growing low count. Times that no timestamp can hold have no day
+    and are left out.
     """
     t = F.col("time_since_epoch")
     day = ((t - F.pmod(t, F.lit(86400))) / F.lit(86400)).cast("int")
     p = F.when(~F.isnan("primary_buffer_voltage"), F.col("primary_buffer_voltage"))
     s2 = F.when(~F.isnan("secondary_buffer_voltage"), F.col("secondary_buffer_voltage"))
-    return readings.groupBy("station_id", day.alias("_d")).agg(
+    return readings.where(has_timestamp()).groupBy("station_id", day.alias("_d")).agg(
         F.min(p).alias("min_primary_voltage"), F.avg(p).alias("mean_primary_voltage"),
         F.min(s2).alias("min_secondary_voltage"), F.avg(s2).alias("mean_secondary_voltage"),
         F.count(F.when(p < low_voltage, 1)).alias("low_primary_readings"),

@@ -19,7 +19,7 @@ from tallyframe.operators import births as B
 from tallyframe.operators.ingest import parse_name_records
 from tallyframe.session import checkpoint_root, scratch_path
 from tallyframe.sources.logs import lines_of_files
-from tallyframe.sources.runs import latest_run_folder, new_run_folder
+from tallyframe.sources.runs import latest_run_folder, new_run_folder, record_run
 from tallyframe.sources.tables import read_table, spread_for_parsing
 
 # The eight question labels of the report, in order. Question 3's label
@@ -88,15 +88,16 @@ def build_report(compact: DataFrame, name: str = "Lucy", year: int | None = None
 
 
 def write_report_text(report: DataFrame, output_path: str) -> str:
-    """Write the report as one UTF-8 text file in a new run folder; return that folder.
+    """Write the report as one UTF-8 text file, as the current run under ``output_path``.
 
-    The newest run folder under ``output_path`` is the current report; earlier
-    runs are superseded, never deleted.
+    Returns the run's folder. Readers of ``output_path`` follow the record of runs
+    (see :mod:`tallyframe.sources.runs`); earlier reports are not deleted.
     """
     folder = new_run_folder(output_path)
     (report.repartition(1).sortWithinPartitions("question")
      .select(F.concat(F.col("label"), F.lit(" "), F.col("answer"), F.lit("\n")).alias("value"))
      .write.mode("errorifexists").option("lineSep", "\n").text(folder))
+    record_run(report.sparkSession, output_path, folder)
     return folder
 
 
@@ -118,8 +119,8 @@ def names_report_file(spark: SparkSession, input_path: str, output_path: str,
                       name: str = "Lucy", year: int | None = None) -> DataFrame:
     """Run the report over a text file of name records; return the written text's lines.
 
-    ``input_path`` is a file, or a folder of part files. The text goes to a new
-    run folder under ``output_path``, the newest of which is the current report.
+    ``input_path`` is a file, or a folder of part files. The text replaces earlier
+    reports for readers of ``output_path``.
     """
     lines = spark.read.option("lineSep", "\n").text(input_path).withColumnRenamed("value", "line")
     names_report_from_lines(lines, output_path, name, year)

@@ -17,7 +17,7 @@ from tallyframe.operators import learning as L
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.session import scratch_path
-from tallyframe.sources.runs import new_run_folder
+from tallyframe.sources.runs import new_run_folder, record_run
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
                                      lines_of_files, matching_files, matching_path,
                                      read_log_lines,
@@ -74,23 +74,21 @@ def consolidate_sensor_logs(spark: SparkSession, data_dir: str, output_path: str
 
     The CSV is a folder of part files whose concatenation in part order is
     sorted (a range-partitioned sort, never gathered on one machine). Each
-    run writes a new run folder under ``output_path`` that supersedes the
-    earlier ones (see :mod:`tallyframe.sources.runs`); nothing is deleted.
+    run replaces the earlier ones for readers of ``output_path``, who follow the
+    record of runs (see :mod:`tallyframe.sources.runs`); nothing is deleted.
     The audit row counts the matching files (empty ones included) and the
     lines and UTF-8 bytes of what was written, measured by reading the new
     run folder back after the write has committed.
     """
-    out = new_run_folder(output_path or scratch_path(spark, "consolidated"))
-    readings = log_readings(spark, data_dir, directory)
-    write_readings_csv(readings, out)
+    out = export_readings_csv(log_readings(spark, data_dir, directory),
+                              output_path or scratch_path(spark, "consolidated"))
     files = matching_files(read_table(spark, data_dir, FILES), directory)
     return export_summary(spark, files, out)
 
 
 def consolidate_log_directory(spark: SparkSession, directory: str, output_path: str) -> DataFrame:
     """As :func:`consolidate_sensor_logs`, over the log files of a real directory."""
-    out = new_run_folder(output_path)
-    write_readings_csv(parse_readings(read_log_lines(spark, directory), " "), out)
+    out = export_readings_csv(parse_readings(read_log_lines(spark, directory), " "), output_path)
     # Spark's own listing of the directory, because scans skip empty files.
     listed = spark.read.text(directory, pathGlobFilter=LOG_FILE_GLOB).inputFiles()
     matching = sum(bool(re.fullmatch(LOG_FILE_PATTERN, path.rpartition("/")[2])) for path in listed)
@@ -104,13 +102,14 @@ def write_readings_csv(readings: DataFrame, output_path: str) -> None:
 
 
 def export_readings_csv(readings: DataFrame, output_path: str) -> str:
-    """Write readings sorted by time as CSV into a new run folder under ``output_path``.
+    """Write readings sorted by time as CSV, as the current run under ``output_path``.
 
-    Returns the run folder. Part files are range-ordered; there is no
+    Returns the run's folder. Part files are range-ordered; there is no
     single-file mode, which would funnel every reading through one task.
     """
     folder = new_run_folder(output_path)
     write_readings_csv(readings, folder)
+    record_run(readings.sparkSession, output_path, folder)
     return folder
 
 

@@ -10,16 +10,19 @@ Two shapes of the same data are supported:
 * a listing table (``path``, ``file_name``, ``size_bytes``, ``modified_at``)
   and a lines table (``path``, ``line_number``, ``line``), as a catalog of
   already-landed logs keeps them;
-* a real directory of text files, read with Spark's text source.
+* a real directory of text files, read with Spark's text source. Many tasks share
+  a large file; its line numbers are put together from counts per part.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import checkpoint_root
+
 # Whole-name pattern of a sensor log file: the prefix, ASCII digits
 # (leading zeros allowed) and the .txt extension, case-sensitive.
 LOG_FILE_PATTERN = r"sensor-monitor-([0-9]+)\.txt"
@@ -69,16 +72,39 @@ def lines_of_files(files: DataFrame, text_col: str, line_end: str = "\r\n|\r|\n"
 
 def read_log_directory(spark: SparkSession, directory: str,
                        pattern: str = LOG_FILE_PATTERN) -> DataFrame:
-    """Read the matching files of a real directory as (path, line_number, line).
+    """Read the matching files of a real directory as (path, line_number, line)."""
+    raw = spark.read.option("pathGlobFilter", LOG_FILE_GLOB).text(
+        _directory_prefix(directory) + LOG_FILE_GLOB)
+    return number_lines(file_parts(raw, pattern))
+
+
+def file_parts(raw: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
+    """Lines of matching files from Spark's text source: (path, part, line).
+
+    ``part`` is the byte at which the part of the file begins that a task reads.
+    """
+    return (raw.where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line")))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn the parts of :func:`file_parts` into 1-based line numbers of each file.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact;
-    the files are spread over tasks.
+    A task reads a part's lines in order, so running numbers give each line's
+    place in its part, and the counts of a file's earlier parts give the rest.
+    The lines are written to the checkpoint folder first, because another scan
+    could cut the files elsewhere.
     """
-    raw = (spark.read.option("pathGlobFilter", LOG_FILE_GLOB)
-           .text(_directory_prefix(directory) + LOG_FILE_GLOB, wholetext=True)
-           .where(F.col("_metadata.file_name").rlike("^" + pattern + r"\z"))
-           .select(F.col("_metadata.file_path").alias("path"), "value"))
-    return lines_of_files(raw, "value")
+    checkpoint_root(lines.sparkSession)
+    placed = lines.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("path", "part").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        "path", "part", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1)
+        .alias("_shift"))
+    return placed.join(parts, ["path", "part"]).select(
+        "path", (F.col("_id") + F.col("_shift")).cast("int").alias("line_number"), "line")
 
 
 def read_log_lines(spark: SparkSession, directory: str, pattern: str = LOG_FILE_PATTERN) -> DataFrame:

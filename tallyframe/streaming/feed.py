@@ -13,11 +13,16 @@ when it arrives is left out of stateful results, as Spark's watermark does.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.operators.feed import COPY_KEY
 from tallyframe.operators.ingest import parse_readings
-from tallyframe.operators.readings import event_timestamp, has_timestamp
+from tallyframe.operators.readings import event_timestamp, has_timestamp, windowed_max
 from tallyframe.schemas import FEED_SCHEMA, READING_COLUMNS
 
 EVENT_TIME = "event_time"
@@ -91,9 +96,10 @@ def sliding_max_stream(readings: DataFrame, window: str = "60 seconds",
     """Per station, the maximum solar current of each closed sliding window.
 
     ``time="event"`` windows by the reading's own timestamp; ``time="arrival"``
-    by the message's ``arrived_at`` (the readings must carry it). Spark keeps
-    one running maximum per (window, station) in its state store and emits a
-    window, once, after the watermark passes its end.
+    by the message's ``arrived_at`` (the readings must carry it). The state holds
+    a running maximum for each station and slide and, of closed slides, for each
+    station and window. A window is emitted once, after the watermark passes its
+    end. A reading whose slide is closed already is left out.
     """
     if time == "arrival":
         timed = (readings.withColumn(EVENT_TIME, F.col("arrived_at"))
@@ -102,31 +108,52 @@ def sliding_max_stream(readings: DataFrame, window: str = "60 seconds",
         timed = with_event_time(readings, delay)
     else:
         raise ValueError(f"time must be 'event' or 'arrival', not {time!r}")
-    return (timed.select(EVENT_TIME, "station_id", "solar_panel_current")
-            .groupBy(F.window(EVENT_TIME, window, slide).alias("w"), "station_id")
-            .agg(F.max("solar_panel_current").alias("max_solar_panel_current"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "station_id", "max_solar_panel_current"))
+    return windowed_max(timed, EVENT_TIME, window, slide)
+
+
+def _feed_windows(messages: DataFrame, time: str) -> DataFrame:
+    keep = ["arrived_at"] if time == "arrival" else []
+    return sliding_max_stream(feed_stream_readings(messages, keep), time=time)
 
 
 def start_window_stream(messages: DataFrame, output_path: str, checkpoint: str,
-                        trigger: dict | None = None, as_text: bool = False,
-                        time: str = "event") -> StreamingQuery:
-    """Write each closed window once; Parquet rows, or ``(station,max)`` text lines.
+                        trigger: dict | None = None, time: str = "event") -> StreamingQuery:
+    """Append each closed window once to a Parquet table."""
+    return _start(_feed_windows(messages, time), output_path, checkpoint, trigger or DEFAULT_TRIGGER)
+
+
+def start_window_text_sink(messages: DataFrame, output_path: str, checkpoint: str,
+                           prefix: str = "sensor-monitor-network.txt", trigger: dict | None = None,
+                           time: str = "event") -> StreamingQuery:
+    """Write each closed window as text: a folder with a line ``(station,max)`` for each station.
 
-    The text form groups lines into one folder per window end
-    (``window_end_ms=<ms>``), as a monitor that writes one file set per slide.
+    Folders are named ``<prefix>-<window end in ms>.txt``. All stations of a window
+    close in the same batch, and one task writes them to one file. That file is
+    first written under a hidden name, so readers find it whole or not at all,
+    and a batch that is repeated after a failure puts the same lines in its place.
     """
-    windows = sliding_max_stream(feed_stream_readings(
-        messages, keep=["arrived_at"] if time == "arrival" else []), time=time)
-    if as_text:
-        lines = windows.select(
-            F.format_string("(%d,%s)", F.col("station_id"),
-                            F.col("max_solar_panel_current").cast("string")).alias("value"),
-            (F.unix_micros("window_end") / 1000).cast("bigint").alias("window_end_ms"))
-        return _start(lines, output_path, checkpoint, trigger or DEFAULT_TRIGGER,
-                      fmt="text", partition_by=["window_end_ms"])
-    return _start(windows, output_path, checkpoint, trigger or DEFAULT_TRIGGER)
+    lines = _feed_windows(messages, time).select(
+        F.concat(F.lit(f"{output_path.rstrip('/')}/{prefix}-"), F.expr("unix_micros(window_end) div 1000"),
+                 F.lit(".txt")).alias("folder"),
+        F.format_string("(%d,%s)", "station_id", F.col("max_solar_panel_current").cast("string"))
+        .alias("line"))
+
+    def write(batch: DataFrame, _: int) -> None:
+        batch.repartition("folder").sortWithinPartitions("folder", "line").foreachPartition(_write_folders)
+
+    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def _write_folders(rows: Iterator[Row]) -> None:
+    """Write the lines of each folder, which come one after another, to a file in it."""
+    for folder, lines in groupby(rows, attrgetter("folder")):
+        system, path = fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", folder))
+        system.create_dir(path, recursive=True)
+        hidden = f"{path}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(hidden) as file:
+            file.writelines(f"{row.line}\n".encode() for row in lines)
+        system.move(hidden, f"{path}/part-00000")
 
 
 def minute_stats_stream(readings: DataFrame, delay: str = "60 seconds") -> DataFrame:

@@ -11,6 +11,7 @@ trigger on a live landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.plans.sensors import consolidate_log_directory
 from tallyframe.session import scratch_path
@@ -45,6 +46,18 @@ def solar_current_window_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(_run(FS.start_window_stream, spark, data_dir, "window-stream") + "/output")
 
 
+def window_max_text_sink(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                         prefix: str = "sensor-monitor-network.txt") -> DataFrame:
+    """Write the closed windows as text, and return each written line with its folder's name."""
+    base = scratch_path(spark, "window-text")
+    out = (output_path or f"{base}/output").rstrip("/")
+    FS.start_window_text_sink(_feed(spark, data_dir), out, f"{base}/checkpoint", prefix,
+                              ONCE).awaitTermination()
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").schema("line string")
+            .text(out).select(F.url_decode(folder).alias("folder"), "line"))
+
+
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """First messages appended by the stream, plus those still held once the feed is consumed."""
     base = _run(FS.start_dedupe_stream, spark, data_dir, "dedupe-stream")

@@ -10,7 +10,7 @@ Two forms of the same job:
   invisible and its files are picked up again by the next run.
 * :func:`start_log_directory_stream` watches a real directory with
   Structured Streaming's file source, which remembers processed files in
-  its checkpoint; the file sink commits each batch exactly once.
+  its checkpoint, and records each batch that it has written.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.schemas import READING_COLUMNS, READING_FIELDS
 from tallyframe.session import checkpoint_root
-from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
-                                     lines_of_files, matching_files)
+from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, file_parts,
+                                     matching_files, number_lines)
+from tallyframe.sources.runs import new_run_folder, record_run, recorded_runs
 
 READINGS_DIR = "readings"
 COMMITS_DIR = "committed_files"
+READINGS = "path string, line_number int, " + ", ".join(f"{c} {t}" for c, t in READING_FIELDS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -77,8 +79,7 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
     done = committed_files(spark, target)
     readings_path = f"{target}/{READINGS_DIR}"
     if done is None or not _exists(spark, readings_path):
-        schema = "path string, line_number int, " + ", ".join(f"{c} {t}" for c, t in READING_FIELDS)
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], READINGS)
     runs = done.select("run_id").distinct()
     return (spark.read.parquet(readings_path).join(runs, "run_id", "left_semi")
             .select("path", "line_number", *READING_COLUMNS))
@@ -86,23 +87,40 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
 
 def log_directory_stream(spark: SparkSession, directory: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of new matching files in a real directory.
+    """Stream the lines of new matching files in a real directory, as (path, part, line).
 
-    Each file arrives whole (``wholetext``) so that line numbers are exact.
+    Many tasks share a large file; :func:`tallyframe.sources.logs.number_lines` turns the
+    parts of a batch into line numbers.
     """
     reader = spark.readStream.option("pathGlobFilter", LOG_FILE_GLOB)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = (reader.text(directory.rstrip("/") + "/", wholetext=True)
-           .where(F.col("_metadata.file_name").rlike("^" + LOG_FILE_PATTERN + r"\z"))
-           .select(F.col("_metadata.file_path").alias("path"), "value"))
-    return lines_of_files(raw, "value")
+    return file_parts(reader.text(directory.rstrip("/") + "/"))
 
 
 def start_log_directory_stream(spark: SparkSession, directory: str, output_path: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    lines = log_directory_stream(spark, directory)
-    readings = parse_readings(lines, " ", keep=["path", "line_number"])
-    return (readings.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
+                               checkpoint: str, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the readings of new files, which :func:`read_log_directory_output` returns.
+
+    Each batch writes a folder of its own and is then recorded by its number. A
+    batch that is repeated after a failure finds its record and writes nothing,
+    or has none and writes again; the unrecorded folder is never read.
+    """
+    def append(batch: DataFrame, number: int) -> None:
+        if number not in recorded_runs(spark, output_path):
+            folder = new_run_folder(output_path)
+            parse_readings(number_lines(batch), " ", keep=["path", "line_number"]).write.parquet(folder)
+            record_run(spark, output_path, folder, number)
+
+    return (log_directory_stream(spark, directory, max_files_per_trigger).writeStream
+            .foreachBatch(append).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_log_directory_output(spark: SparkSession, output_path: str) -> DataFrame:
+    """Path, line number and fields of all readings that the directory stream has appended."""
+    folders = recorded_runs(spark, output_path).values()
+    if not folders:
+        return spark.createDataFrame([], READINGS)
+    return spark.read.schema(READINGS).parquet(*folders)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
+from tallyframe.functions.parsing import parse_token
 from tallyframe.operators import births, learning, readings, sketches
-from tallyframe.operators.feed import feed_readings_by_sender
+from tallyframe.operators.feed import feed_readings_by_sender, late_feed_readings
 from tallyframe.schemas import READING_SCHEMA
 from tallyframe.streaming import jobs
 
@@ -46,6 +48,37 @@ def test_times_of_any_64_bit_value(spark):
     assert readings.sliding_window_max(rows).count() == 6
     assert readings.station_daily_peak(rows).count() == 1
     assert readings.station_sessions(rows).count() == 3
+    assert readings.station_daily_charge(rows).count() == 1
+    assert readings.station_battery_daily(rows).count() == 1
+    assert learning.solar_current_forecast(rows).count() == 6
+    sourced = rows.selectExpr("'a' path", "1 line_number", "*")
+    assert sorted(row["offset_seconds"] is None for row in readings.calendar_epoch_mismatch(sourced).collect()) == [
+        False, False, True]
+
+
+def test_sequence_numbers_of_any_64_bit_value(spark):
+    low, high = -2**63, 2**63 - 1
+    rows = spark.createDataFrame([(1, 5, n, 2.0) for n in (low, low + 1, high)],
+                                 "station_id long, time_since_epoch long, sequence_number long, solar_panel_current double")
+    assert readings.station_daily_peak(rows).first()["peak_sequence_number"] == low
+    assert [tuple(row) for row in readings.missing_sequence_numbers(rows).collect()] == [
+        (1, low + 2, high - 1, None)]
+
+
+def test_lateness_of_any_64_bit_time(spark):
+    rows = spark.createDataFrame([(1, 7, 100, None), (2, 7, -2**63, None), (3, 7, 40, None), (4, 7, 39, None)],
+                                 "feed_offset long, station_id long, time_since_epoch long, arrived_at timestamp")
+    got = {row["feed_offset"]: row["lag_seconds"] for row in late_feed_readings(rows).collect()}
+    assert got == {2: None, 4: 61}
+
+
+def test_long_runs_of_digits_cost_linear_time(spark):
+    tokens = ["1" * 1_000_000 + end for end in ("x", ".x", "e1x")] + ["." + "1" * 1_000_000 + "x", "5.", ".5", "1e5f"]
+    rows = spark.createDataFrame([(token,) for token in tokens], "token string")
+    began = time.perf_counter()
+    got = rows.select(parse_token(F.col("token"), "double").alias("value")).collect()
+    assert [row["value"] for row in got] == [None] * 4 + [5.0, 0.5, 1e5]
+    assert time.perf_counter() - began < 10
 
 
 def test_streams_read_a_feed_stored_as_a_folder(spark, sf_dir, scratch):

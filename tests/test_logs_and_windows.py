@@ -15,7 +15,7 @@ from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
 from tallyframe.plans import sensors
 from tallyframe.sources.logs import read_log_directory, scan_sensor_logs
-from tallyframe.sources.runs import latest_run_folder
+from tallyframe.sources.runs import latest_run_folder, read_latest_text
 
 FILE_1 = [
     "1 2007 1 1 0 0 25 1167609625 2 30 30 1.5 15 868.3 4.9 3.8 12.5 3.1 1",
@@ -122,10 +122,11 @@ def test_consolidation_export_is_byte_exact(spark, log_tables, scratch):
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text == "".join(line + "\n" for line in EXPORT)
     assert (summary.num_files, summary.num_lines, summary.size_bytes) == (3, 5, 388)
-    # Running again supersedes the earlier output instead of adding to it.
-    again = sensors.consolidate_sensor_logs(spark, log_tables, f"{scratch}/export").collect()[0]
-    assert again.num_lines == 5
-    assert latest_run_folder(spark, f"{scratch}/export").replace("file:", "") != out
+    # Running again, without any file, replaces the earlier output for its readers.
+    assert read_latest_text(spark, f"{scratch}/export").count() == 5
+    again = sensors.consolidate_sensor_logs(spark, log_tables, f"{scratch}/export", "none/").collect()[0]
+    assert again.num_lines == 0
+    assert read_latest_text(spark, f"{scratch}/export").count() == 0
 
 
 def test_export_then_ingest_is_identity(spark, log_tables, scratch):
@@ -235,7 +236,7 @@ def test_log_directory_stream_reads_each_new_file_once(spark, scratch):
     LS.start_log_directory_stream(spark, folder, out, ck).awaitTermination()
     land("sensor-monitor-2.txt", FILE_2)
     LS.start_log_directory_stream(spark, folder, out, ck).awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    rows = LS.read_log_directory_output(spark, out).collect()
     assert sorted((os.path.basename(r.path), r.line_number) for r in rows) == [
         ("sensor-monitor-1.txt", 1), ("sensor-monitor-1.txt", 2), ("sensor-monitor-1.txt", 3),
         ("sensor-monitor-2.txt", 1), ("sensor-monitor-2.txt", 2)]

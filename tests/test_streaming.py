@@ -157,14 +157,53 @@ def test_latest_reading_per_station(spark, landing, scratch):
     assert isinstance(got, pd.DataFrame)
 
 
-def test_window_stream_text_sink_and_arrival_clock(spark, landing, scratch):
+def _written(out):
+    """The lines of each folder of a text sink."""
+    return {name: sorted(line for part in os.listdir(f"{out}/{name}") if part[0] not in "._"
+                         for line in open(f"{out}/{name}/{part}", encoding="utf-8").read().splitlines())
+            for name in os.listdir(out)}
+
+
+def test_text_sink_holds_each_closed_window_once(spark, landing, scratch):
     feed, inbox, land = landing
-    out = _run_in_two_runs(spark, FS.start_window_stream, inbox, land, f"{scratch}/text",
-                           as_text=True, time="arrival")
-    lines = spark.read.text(out)
-    sample = lines.first().value
-    assert sample.startswith("(") and sample.endswith(")") and "," in sample
-    assert lines.select("window_end_ms").distinct().count() > 1
+    out, table, progress = f"{scratch}/text", f"{scratch}/table", f"{scratch}/progress"
+
+    def run_text():
+        FS.start_window_text_sink(FS.read_feed_stream(spark, inbox), out, progress, prefix="max",
+                                  trigger=ONCE).awaitTermination()
+
+    for n in range(3):
+        land(n)
+        run_text()
+        FS.start_window_stream(FS.read_feed_stream(spark, inbox), table, f"{scratch}/table-progress",
+                               trigger=ONCE).awaitTermination()
+    expected = {}
+    for row in spark.read.parquet(table).selectExpr(
+            "unix_millis(window_end) end", "station_id", "string(max_solar_panel_current) max").collect():
+        expected.setdefault(f"max-{row.end}.txt", []).append(f"({row.station_id},{row.max})")
+    assert _written(out) == {name: sorted(lines) for name, lines in expected.items()}
+    # The last batch again, as after a crash just before its progress was saved.
+    done = max((name for name in os.listdir(f"{progress}/commits") if name.isdigit()), key=int)
+    for name in (done, f".{done}.crc"):
+        os.remove(f"{progress}/commits/{name}")
+    run_text()
+    assert _written(out) == {name: sorted(lines) for name, lines in expected.items()}
+
+
+def test_text_sink_by_arrival_and_with_zeros(spark, scratch):
+    line = "{station},2026,4,10,0,0,0,{time},1" + ",1.0" * 7 + ",{value},1.0,1.0"  # made-up readings
+    arrived = pd.Timestamp("2026-04-10", tz="UTC")
+    rows = [(n, (arrived + pd.Timedelta(seconds=time)).to_pydatetime(), "x", line.format(station=station, time=time, value=value))
+            for n, (station, time, value) in enumerate([
+                (1, 5, "-0.0"), (1, 6, "0.0"), (1, 7, "-0.0"), (2, 5, "-0.0"), (3, 5, "NaN"), (3, 6, "1e-4"),
+                (1, 5000, "1.0")])]
+    spark.createDataFrame(rows, FS.FEED_SCHEMA).write.parquet(f"{scratch}/in")
+    for time, start in (("event", 0), ("arrival", int(arrived.timestamp()))):
+        FS.start_window_text_sink(FS.read_feed_stream(spark, f"{scratch}/in"), f"{scratch}/{time}",
+                                  f"{scratch}/{time}-ck", trigger=ONCE, time=time).awaitTermination()
+        assert _written(f"{scratch}/{time}") == {
+            f"sensor-monitor-network.txt-{(start + end) * 1000}.txt": ["(1,0.0)", "(2,-0.0)", "(3,NaN)"]
+            for end in range(10, 70, 10)}
 
 
 def test_bounded_silence_alerts_equal_exact_pairs(spark, sf_dir):
