@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import sentencepiece
@@ -89,6 +89,13 @@ def _per_text(docs: DataFrame, out: str, make) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes, pattern: str) -> ChunkEncoder:
+    """Stays in a worker from task to task, with the chunks that it remembers."""
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return ChunkEncoder(partial(pieces.encode, num_threads=1), pattern)
+
+
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Rows ``(id, ids)``: each text's token ids as little-endian unsigned 32-bit integers.
@@ -97,8 +104,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     ones too, map one to one; other columns are not carried.
     """
     def make():
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        encoder = ChunkEncoder(partial(pieces.encode, num_threads=1), pattern)
+        encoder = _encoder(model, pattern)
         return lambda texts: encoder.encode([text or "" for text in texts])
 
     return _per_text(docs.select(id_col, text_col), "ids", make).select(id_col, "ids")

@@ -4,26 +4,28 @@ Byte-level tokenizers split a text into pre-tokens by a pattern and encode each
 one on its own. A pre-token starts at every space that is followed by anything
 but white space, so a text can also be cut there into chunks that do not
 influence each other. Most chunks of a corpus occur many times; a task
-remembers theirs and hands only new pre-tokens to the tokenizer library.
+remembers their ids and hands only new ones to the tokenizer library.
+What it remembers is bounded, whatever the texts look like.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: How byte-level vocabularies expect a text to be split into pre-tokens.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
                  r"""\s+(?!\S)|\s+""")
-REMEMBERED = 400_000  # encoded chunks a task remembers
-LONGEST = 64  # longer chunks are not remembered
+REMEMBERED = 400_000  # encoded chunks that a task remembers; 40 characters and ids for each
 
 _CUT = re.compile(r"(?= \S)")
-_LOOSE_SPACE = re.compile(r" (?!\S)")
+_MARKS = frozenset(".,;:!?")
 
 
 def byte_characters() -> str:
@@ -35,49 +37,102 @@ def byte_characters() -> str:
     return "".join(shown[byte] for byte in range(256))
 
 
-def chunks(text: str) -> list[str]:
-    """Cut ``text`` before the spaces that start a pre-token; the chunks join to the text."""
-    if _LOOSE_SPACE.search(text):
-        return _CUT.split(text)
-    first, *words = text.split(" ")
-    return [first, *[" " + word for word in words]]
+def _gather(ids: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ids of the rows, one after another, where row n has ``lengths[n]`` of all ``ids``."""
+    table = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), ids)
+    return table.take(pa.array(rows)).flatten().to_numpy()
 
 
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``encode_tokens`` maps pre-tokens, written in ``byte_characters``, to their
-    ids; it is where the tokenizer library comes in.
+    ids; it is where the tokenizer library comes in. Ids of known chunks lie in
+    one array, from which those of a text are gathered.
     """
 
     def __init__(self, encode_tokens: Callable[[list[str]], list[list[int]]],
                  pattern: str = SPLIT_PATTERN):
         self.encode_tokens = encode_tokens
         self.split = regex.compile(pattern).findall
+        self.usual = pattern == SPLIT_PATTERN  # then most words need no matching
         self.shown = byte_characters()
-        self.known: dict[str, bytes] = {}  # by chunk
-        self.tokens: dict[str, bytes] = {}  # by pre-token
-
-    def _encode_chunks(self, new: list[str]) -> Iterator[bytes]:
-        tokens = list(map(self.split, new))
-        distinct = list(set().union(*tokens).difference(self.tokens))
-        shown = [token.encode().decode("latin-1").translate(self.shown) for token in distinct]
-        self.tokens.update(zip(distinct, [array("I", ids).tobytes()
-                                          for ids in self.encode_tokens(shown)], strict=True))
-        return (b"".join(map(self.tokens.__getitem__, part)) for part in tokens)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the row of a space and this word
+        self.characters = 0  # in the known words
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)  # by row
+
+    def _tokens(self, chunk: str) -> list[str]:
+        word = chunk[1:]
+        if self.usual and chunk[:1] == " ":
+            if word.isalpha():
+                return [chunk]
+            if word[-1:] in _MARKS and word[:-1].isalpha():
+                return [chunk[:-1], word[-1]]
+        return self.split(chunk)
+
+    def _show(self, token: str) -> str:
+        if token.isascii() and token.isprintable():
+            return token.replace(" ", self.shown[32])
+        return token.encode().decode("latin-1").translate(self.shown)
+
+    def _add(self, chunks: list[str]) -> np.ndarray:
+        """Encode the chunks and return their new rows."""
+        parts = list(map(self._tokens, chunks))
+        tokens = pa.array(list(chain.from_iterable(parts)), pa.string()).dictionary_encode()
+        found = self.encode_tokens(list(map(self._show, tokens.dictionary.to_pylist())))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        places = tokens.indices.to_numpy()
+        ids = _gather(np.fromiter(chain.from_iterable(found), np.uint32), lengths, places)
+        ends = np.append(0, np.cumsum(lengths[places]))
+        last = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        rows = len(self.lengths) + np.arange(len(chunks))
+        self.lengths = np.append(self.lengths, np.diff(ends[last], prepend=0))
+        self.ids = np.append(self.ids, ids)
+        return rows
+
+    def _encode_cut(self, texts: pa.ListArray) -> list[bytes]:
+        """Encode texts that are cut at the spaces which start a pre-token."""
+        counts = texts.value_lengths().to_numpy()
+        firsts = np.cumsum(counts) - counts  # no space comes before a text's first word
+        words = texts.flatten().dictionary_encode()
+        places = words.indices.to_numpy()
+        spaced = np.ones(len(places), bool)
+        spaced[firsts] = False
+        used = np.unique(places[spaced])
+        distinct = words.dictionary.take(pa.array(used)).to_pylist()
+        found = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = [distinct[n] for n in np.flatnonzero(found < 0)]
+        found[found < 0] = added = self._add([" " + word for word in new])
+        self.known.update(zip(new, added.tolist(), strict=True))
+        self.characters += sum(map(len, new))
+        row_of = np.zeros(len(words.dictionary), np.int64)
+        row_of[used] = found
+        rows = row_of[places]
+        rows[firsts] = self._add(words.take(pa.array(firsts)).to_pylist())
+        packed = _gather(self.ids, self.lengths, rows).tobytes()
+        ends = np.cumsum(np.add.reduceat(self.lengths[rows], firsts)) * 4
+        return [packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-            self.tokens.clear()
-        cut = list(map(chunks, texts))
-        new = list(set().union(*cut).difference(known))
-        known.update(zip(new, self._encode_chunks(new), strict=True))
-        ids = [b"".join(map(known.__getitem__, part)) for part in cut]
-        for chunk in new:
-            if len(chunk) > LONGEST:
-                del known[chunk]
+        if len(self.known) > REMEMBERED or self.characters + len(self.ids) > 40 * REMEMBERED:
+            self._forget()
+        column, ids = pa.array(texts, pa.string()), [b""] * len(texts)
+        # A space before white space or at the end starts no pre-token of its own.
+        loose = pc.match_substring_regex(column, r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)").to_numpy(
+            zero_copy_only=False)
+        for chosen in (np.flatnonzero(~loose), np.flatnonzero(loose)):
+            if len(chosen) and loose[chosen[0]]:
+                cut = [_CUT.split(texts[n]) for n in chosen]
+                part = pa.array([[first, *(chunk[1:] for chunk in rest)] for first, *rest in cut],
+                                pa.list_(pa.string()))
+            else:
+                part = pc.split_pattern(column.take(pa.array(chosen)), " ")
+            if len(chosen):
+                for n, found in zip(chosen, self._encode_cut(part), strict=True):
+                    ids[n] = found
         return ids
 
 

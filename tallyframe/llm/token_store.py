@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +76,12 @@ def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).cast("int")
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
-    """A function from texts to unsigned 32-bit ids, for a tokenizer file's content."""
+    """A function from texts to unsigned 32-bit ids, for a tokenizer file's content.
+
+    It stays in a worker from task to task, with the chunks that it remembers.
+    """
     from tokenizers import Tokenizer
 
     loaded, settings = Tokenizer.from_str(tokenizer), json.loads(tokenizer)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tallyframe.llm import (byte_bpe, exact_dedup, importance, licence_texts, licences, mixing,
+from tallyframe.llm import (byte_bpe, chunks, exact_dedup, importance, licence_texts, licences, mixing,
                             personal_data, simhash, token_store, url_filter, vectors)
 
 SCHEMA = "doc_id long, text string, source string, row_number string, size string"
@@ -54,6 +54,18 @@ def test_bpe_round_trip_equals_tiktoken(docs):
         assert bytes(got[n]["decoded"]).decode() == (text or "")
 
 
+def test_encoder_remembers_a_bounded_amount():
+    # Made up for the test: texts without spaces, each with words of its own.
+    encoder = chunks.ChunkEncoder(lambda tokens: [[len(token)] for token in tokens])
+    most = 0
+    for start in range(0, 100_000, 5_000):
+        texts = [f"{n}日{n}本、{n}語。" * 10 for n in range(start, start + 5_000)]
+        assert sum(map(len, encoder.encode(texts))) > 0
+        assert encoder.encode(["a " + text for text in texts])
+        most = max(most, encoder.characters + len(encoder.ids))
+    assert most < 40 * chunks.REMEMBERED + 3 * sum(map(len, texts))
+
+
 def test_token_store_finds_every_key_and_no_other(spark, docs, scratch):
     from tokenizers import Tokenizer
 
