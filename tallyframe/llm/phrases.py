@@ -3,8 +3,9 @@
 Frequent phrases are found by partitioning. Each shard of the corpus is mined on
 its own, completely, at a support lowered to the shard's share of the text: a
 phrase that is frequent overall must reach it in some shard. The phrases found
-in any shard are united, and a second pass counts all of them in every shard.
-The counts are exact.
+in any shard are united, and a last pass counts all of them in every shard. The
+counts are exact. Long phrases are mined after words and pairs, and only where
+those can be frequent, so that even very many shards report few of them.
 
 A shard is a bounded part of one task's texts. Its words are numbered, so that
 phrases are counted as arrays of integers, one length after the other.
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -43,32 +45,30 @@ class _Numbers(dict):
 
 
 class Shard:
-    """The words of some texts of one language as integers; 0 ends a piece."""
+    """The words of a shard's texts in one language, as integers; 0 ends a piece."""
 
     def __init__(self) -> None:
         self.numbers = _Numbers({PIECE_END: 0})
         self.parts: list[np.ndarray] = []
-        self.length = self.size = 0
 
-    def add(self, text: bytes, size: int) -> None:
+    def add(self, text: bytes) -> int:
+        """Take in a text and return its length."""
         tokens = text.translate(_TABLE).replace(PIECE_END, b" . ").split()
         tokens.append(PIECE_END)
         self.parts.append(np.fromiter(map(self.numbers.__getitem__, tokens), np.int32, len(tokens)))
-        self.length += len(tokens)
-        self.size += size
+        return len(tokens)
 
-    def phrases(self, longest: int, lang: str | None, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    def phrases(self, longest: int, lang: str, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: the kept phrases' first places, counts and digests.
 
-        ``keep`` decides by counts and digests. It must keep the parts of what
-        it keeps, because longer phrases are sought only where both of their
-        parts that lack one word were kept.
+        ``keep`` decides by length, counts and digests. Longer phrases are sought
+        only where both of their parts that lack one word were kept.
         """
         self.words = words = np.concatenate(self.parts)
         self.parts = [words]
         names = np.array([xxh64_intdigest(word) for word in self.numbers], np.uint64)
-        start = np.uint64(xxh64_intdigest((lang or "").encode()))
+        start = np.uint64(xxh64_intdigest(lang.encode()))
         places, keys = np.flatnonzero(words), words[words > 0].astype(np.int64)
         for length in range(1, longest + 1):
             if not len(places):
@@ -79,7 +79,7 @@ class Shard:
             for n in range(length):
                 digests = (digests ^ names[words[places[first] + n]]) * np.uint64(0x9E3779B97F4A7C15)
                 digests ^= digests >> np.uint64(29)
-            kept = keep(counts, digests)
+            kept = keep(length, counts, digests)
             yield length, places[first[kept]], counts[kept], digests[kept]
             number = np.full(len(words), -1, np.int32)
             here = kept[inverse]
@@ -95,42 +95,60 @@ class Shard:
         return pc.binary_join_element_wise(*parts, " ")
 
 
-def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str | None, Shard]]:
-    """Gather rows ``(lang, text, size)`` into shards that hold about ``most`` words together."""
-    shards: dict[str | None, Shard] = {}
+def _shards(batches: Iterator[pa.RecordBatch], most: int
+            ) -> Iterator[tuple[int, dict[str, Shard]]]:
+    """Gather rows ``(lang, text, size)`` into shards of about ``most`` words.
+
+    A shard comes with the size of its texts and has its languages apart.
+    """
+    shards, words, total = {}, 0, 0
     for batch in batches:
         langs, sizes = iter(batch.column(0).to_pylist()), iter(batch.column(2).to_pylist())
         for texts in few_at_a_time(batch.column(1)):
             for text in texts:
-                lang = next(langs)
-                shards.setdefault(lang, Shard()).add(text, next(sizes))
-            if sum(shard.length for shard in shards.values()) > most:
-                yield from shards.items()
-                shards = {}
-    yield from shards.items()
+                words += shards.setdefault(next(langs), Shard()).add(text)
+                total += next(sizes)
+            if words > most:
+                yield total, shards
+                shards, words, total = {}, 0, 0
+    if shards:
+        yield total, shards
+
 
+def _passes(bits: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    place = digests.view(np.int64) % FILTER_BITS
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
-def _likely(texts: DataFrame, support: int, longest: int, total: int, most: int) -> DataFrame:
-    """Digests of all phrases that can have ``support`` occurrences in a language.
 
-    A shard that holds the share s of all text reports phrases that occur at
-    least s * support times in it. Any other one occurs ``spare`` times there at
-    most, so the reports also bound each phrase's total from above.
+def _likely(texts: DataFrame, support: int, shortest: int, longest: int, total: int, most: int,
+            known: Broadcast) -> DataFrame:
+    """Digests of the phrases that can have ``support`` occurrences in a language.
+
+    A shard with the share s of all text reports phrases that occur at least
+    s * support times in it. Any other one occurs ``spare`` times there at most,
+    so the reports also bound each phrase's total from above. Phrases under the
+    ``shortest`` length are not reported; ``known`` has those that are likely.
     """
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, shard in _shards(batches, most):
-            least = max(1, -(-support * shard.size // total))
-            yield _rows(lang, [None], [least - 1])
-            for _, _, counts, digests in shard.phrases(longest, lang, lambda n, _: n >= least):
-                yield _rows(lang, digests.view(np.int64), counts - (least - 1))
-
-    def _rows(lang: str | None, digests, above) -> pa.RecordBatch:
+        def keep(length: int, counts: np.ndarray, digests: np.ndarray) -> np.ndarray:
+            return counts >= least if length >= shortest else _passes(known.value, digests)
+
+        for size, shards in _shards(batches, most):
+            least = max(1, -(-support * size // total))
+            for lang, shard in shards.items():
+                yield rows(lang, [None], [least - 1])
+                for length, _, counts, digests in shard.phrases(longest, lang, keep):
+                    if length >= shortest:
+                        yield rows(lang, digests.view(np.int64), counts - (least - 1))
+
+    def rows(lang: str, digests, above) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(digests), pa.string()), pa.array(digests, pa.int64()),
              pa.array(above, pa.int64())], names=["lang", "digest", "above"])
 
-    found = saved(texts.mapInArrow(mine, "lang string, digest long, above long")
-                  .groupBy("lang", "digest").agg(F.sum("above").alias("above")))
+    found = (texts.mapInArrow(mine, "lang string, digest long, above long")
+             .groupBy("lang", "digest").agg(F.sum("above").alias("above")))
+    found = saved(found)
     spare = found.where("digest is null").select("lang", F.col("above").alias("spare"))
     return (found.where("digest is not null").join(spare, "lang")
             .where(F.col("above") + F.col("spare") >= support).select("digest"))
@@ -160,19 +178,20 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5,
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(no_lang)).alias("lang"),
                         text.alias("text"), F.octet_length(text).cast("long").alias("size"))
     total = texts.agg(F.sum("size")).first()[0] or 1
-    likely = _likely(texts, support, longest, total, shard_words)
-    bits = docs.sparkSession.sparkContext.broadcast(_filter(likely))
+    send = docs.sparkSession.sparkContext.broadcast
+    bits = send(np.zeros(FILTER_BITS // 8, np.uint8))
+    for shortest, last in ((1, min(2, longest)), (3, longest)):
+        if shortest <= last:
+            bits = send(bits.value | _filter(
+                _likely(texts, support, shortest, last, total, shard_words, bits)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def keep(_: np.ndarray, digests: np.ndarray) -> np.ndarray:
-            place = (digests.view(np.int64) % FILTER_BITS)
-            return bits.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-
-        for lang, shard in _shards(batches, shard_words):
-            yield rows(lang, 0, pa.array([""]), [0])
-            for length, places, counts, _ in shard.phrases(longest, lang, keep):
-                yield rows(lang, length, shard.texts(places, length), counts)
-            yield rows(lang, 0, pa.array([""]), [int((shard.words > 0).sum())])
+        for _, shards in _shards(batches, shard_words):
+            for lang, shard in shards.items():
+                for length, places, counts, _ in shard.phrases(
+                        longest, lang, lambda _length, _counts, digests: _passes(bits.value, digests)):
+                    yield rows(lang, length, shard.texts(places, length), counts)
+                yield rows(lang, 0, pa.array([""]), [int((shard.words > 0).sum())])
 
     def rows(lang: str, length: int, phrases: pa.Array, counts) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
