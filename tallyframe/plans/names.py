@@ -197,3 +197,8 @@ def forecast_yearly_births(spark: SparkSession, data_dir: str, horizon: int = 3)
 
 def name_trend_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     return L.name_trend_clusters(_records(spark, data_dir), k)
+
+
+def names_popular_together(spark: SparkSession, data_dir: str, k: int = 10,
+                           min_share: float = 0.01) -> DataFrame:
+    return L.names_popular_together(_records(spark, data_dir), "F", k, min_share)

@@ -340,8 +340,28 @@ t AS (SELECT DISTINCT station_id, time_since_epoch AS t FROM feed_readings),
 p AS (SELECT station_id, lag(t) OVER (PARTITION BY station_id ORDER BY t) AS a, t AS b FROM t)
 SELECT station_id, a AS silent_from, b AS silent_until, b - a AS silent_seconds FROM p WHERE b - a > 300""")
 
+FEED_WITH_LAST_LOG_READING_SQL = _logs(FEED_PARSE_CTE.strip() + """,
+d AS (SELECT *, row_number() OVER (PARTITION BY station_id, sequence_number
+                                   ORDER BY time_since_epoch, path, line_number) AS rn FROM log_readings),
+l AS (SELECT station_id, time_since_epoch AS t, max(sequence_number) AS s,
+             arg_max(solar_panel_current, sequence_number) AS v FROM d WHERE rn = 1 GROUP BY ALL)
+SELECT f.feed_offset, f.station_id, f.time_since_epoch, f.solar_panel_current, l.t AS log_time,
+       l.s AS log_sequence_number, l.v AS log_solar_panel_current
+FROM feed_readings f ASOF LEFT JOIN l ON f.station_id = l.station_id AND f.time_since_epoch >= l.t""")
+STATIONS_SILENT_TOGETHER_SQL = _logs("""
+t AS (SELECT DISTINCT station_id, time_since_epoch AS b FROM log_readings),
+p AS (SELECT b, lag(b) OVER (PARTITION BY station_id ORDER BY b) AS a FROM t),
+c AS (SELECT sec, sum(change) AS change FROM (SELECT a AS sec, 1 AS change FROM p WHERE b - a > 600
+                                             UNION ALL SELECT b, -1 FROM p WHERE b - a > 600)
+      GROUP BY sec HAVING sum(change) <> 0),
+s AS (SELECT sec AS silent_from, lead(sec) OVER (ORDER BY sec) AS silent_until,
+             CAST(sum(change) OVER (ORDER BY sec) AS BIGINT) AS silent_stations FROM c)
+SELECT * FROM s WHERE silent_stations > 0""")
+
 # Job name -> reference SQL, for the jobs whose result the SQL fully states.
 REFERENCE_SQL = {
+    "feed_with_last_log_reading": FEED_WITH_LAST_LOG_READING_SQL,
+    "stations_silent_together": STATIONS_SILENT_TOGETHER_SQL,
     "ingest_name_records": INGEST_NAME_RECORDS_SQL,
     "rejected_name_lines": REJECTED_NAME_LINES_SQL,
     "births_by_name": BIRTHS_BY_NAME_SQL,

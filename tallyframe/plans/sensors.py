@@ -16,6 +16,9 @@ from tallyframe.operators import feed as FD
 from tallyframe.operators import learning as L
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
+from tallyframe.operators.levels import battery_voltage_levels as voltage_levels
+from tallyframe.operators.together import (stations_silent_together as silent_together,
+                                           with_last_log_reading)
 from tallyframe.session import scratch_path
 from tallyframe.sources.runs import new_run_folder, record_run
 from tallyframe.sources.logs import (DEFAULT_LOG_DIRECTORY, LOG_FILE_GLOB, LOG_FILE_PATTERN,
@@ -288,3 +291,25 @@ def station_daily_charge(spark: SparkSession, data_dir: str, max_gap: int = 600,
 def station_battery_daily(spark: SparkSession, data_dir: str, low_voltage: float = 3.6,
                           directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
     return R.station_battery_daily(log_readings(spark, data_dir, directory), low_voltage)
+
+
+# ---- several sources or stations side by side ------------------------------------------
+
+def feed_with_last_log_reading(spark: SparkSession, data_dir: str,
+                               directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    """Each live message beside the last reading that its station had logged by then."""
+    logged = R.dedupe_readings(log_readings(spark, data_dir, directory, with_source=True))
+    return with_last_log_reading(FD.feed_readings(feed_messages(spark, data_dir)), logged)
+
+
+def stations_silent_together(spark: SparkSession, data_dir: str, gap: int = 600,
+                             directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    """When how many stations were silent at once, to tell a network's outage from dead stations."""
+    return silent_together(log_readings(spark, data_dir, directory), gap)
+
+
+def battery_voltage_levels(spark: SparkSession, data_dir: str, penalty: float = 0.05,
+                           directory: str = DEFAULT_LOG_DIRECTORY) -> DataFrame:
+    """Periods of steady battery voltage of each station."""
+    deduped = R.dedupe_readings(log_readings(spark, data_dir, directory, with_source=True))
+    return voltage_levels(deduped, penalty)

@@ -19,6 +19,7 @@ from tallyframe.sources.runs import latest_run_folder, new_run_folder
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import feed as FS
 from tallyframe.streaming import logs as LS
+from tallyframe.streaming import uploads as US
 
 ONCE = {"availableNow": True}
 WINDOWS = ("window_start timestamp, window_end timestamp, station_id long, "
@@ -84,6 +85,15 @@ def station_silence_alerts_stream(spark: SparkSession, data_dir: str,
         FS.pending_silence_alerts(spark, minutes, f"{base}/checkpoint", silence))
 
 
+def overdue_uploads_stream(spark: SparkSession, data_dir: str, wait: str = "24 hours") -> DataFrame:
+    """Feed readings whose file had not landed ``wait`` after their first message."""
+    base = scratch_path(spark, "overdue-uploads")
+    files = US.read_landed_files_stream(spark, f"{data_dir.rstrip('/')}/landed_files.parque[t]")
+    US.start_overdue_uploads(_feed(spark, data_dir), files, f"{base}/output", f"{base}/checkpoint", wait,
+                             trigger=ONCE).awaitTermination()
+    return spark.read.schema(US.OVERDUE).parquet(f"{base}/output")
+
+
 def monitor_log_directory(spark: SparkSession, directory: str, output_path: str) -> DataFrame:
     """Consolidate a real directory of log files, then stream that text into the window monitor.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import feed as FD
 from tallyframe.operators import readings as R
+from tallyframe.operators.ingest import parse_readings
+from tallyframe.sources.logs import lines_of_files
 from tallyframe.streaming import feed as FS
-from tallyframe.streaming import jobs
+from tallyframe.streaming import jobs, uploads
 
 ONCE = {"availableNow": True}
 
@@ -212,3 +214,29 @@ def test_bounded_silence_alerts_equal_exact_pairs(spark, sf_dir):
     from .compare import assert_same, duck
     expected = duck(sf_dir).execute(reference_sql.STATION_SILENCE_ALERTS_SQL).df()
     assert_same(jobs.station_silence_alerts_stream(spark, sf_dir), expected)
+
+
+def test_overdue_uploads_equal_a_join_and_survive_restarts(spark, data_root, scratch):
+    feed = spark.read.parquet(f"{data_root}/sf0.01/monitor_feed.parquet")
+    files = spark.read.parquet(f"{data_root}/sf0.01/landed_files.parquet").select("path", "landed_at", "content")
+    sent = FD.feed_readings(feed, keep=["arrived_at"]).toPandas().sort_values("feed_offset")
+    matching = files.where(r"path rlike '^landing/sensor-monitor-[0-9]+[.]txt$'")
+    held = parse_readings(lines_of_files(matching, "content"), " ", keep=["path"]).toPandas().merge(
+        matching.select("path", "landed_at").toPandas(), on="path")
+    wait, clock = pd.Timedelta("24 hours"), min(sent["arrived_at"].max(), files.toPandas()["landed_at"].max())
+    first = sent.drop_duplicates(FD.COPY_KEY).merge(
+        held.groupby(FD.COPY_KEY, as_index=False)["landed_at"].min(), on=FD.COPY_KEY, how="left")
+    deadline = first["arrived_at"] + wait
+    late = first[(deadline < clock) & ~(first["landed_at"] <= deadline)]
+    out = f"{scratch}/out"
+    for low, high in ((None, "2026-04-11 06:00"), ("2026-04-11 06:00", None)):
+        for name, table, column in (("feed", feed, "arrived_at"), ("files", files, "landed_at")):
+            part = table.where(f"{column} < '{high}'" if high else f"{column} >= '{low}'")
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        uploads.start_overdue_uploads(
+            FS.read_feed_stream(spark, f"{scratch}/feed"), uploads.read_landed_files_stream(spark, f"{scratch}/files"),
+            out, f"{scratch}/progress", trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(out).toPandas()
+    columns = [*FD.COPY_KEY, "arrived_at"]
+    assert len(late) > 0
+    assert sorted(map(tuple, got[columns].values)) == sorted(map(tuple, late[columns].values))
