@@ -18,24 +18,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.common import WORD, number_rows, saved
+from tallyframe.operators.readings import with_positions
 
 TOGETHER = 10_000  # most documents, on average, that one task numbers as a group
 
 
-def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
-    """Share ``total`` by weight; no source gets over ``most`` times its size.
+def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
+                   most: float) -> DataFrame:
+    """Add ``target`` to rows ``(source, source_size)``: ``share`` times all sizes, split by weight.
 
-    What a full source cannot take is shared among the others by weight.
+    ``weights`` repeat over the sources in code point order, a null one last. No
+    source gets over ``most`` times its size; what a full source cannot take is
+    shared among the others by weight. A source is full if ``unit`` times its
+    weight is too much for it. Full sources raise the unit for the others, which
+    may fill more of them, so the unit is found in a few counts over the table.
     """
-    shares, open_ = [0.0] * len(sizes), set(range(len(sizes)))
-    while open_:
-        left = total - sum(shares[n] for n in range(len(sizes)) if n not in open_)
-        unit = left / sum(weights[n] for n in open_)
-        full = {n for n in open_ if unit * weights[n] > most * sizes[n]}
-        for n in full or open_:
-            shares[n] = most * sizes[n] if full else unit * weights[n]
-        open_ -= full or set(open_)
-    return shares
+    numbered = with_positions(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"])
+    cycle = F.array(*[F.lit(float(weight)) for weight in weights])
+    weight = F.element_at(cycle, (F.pmod(F.col("position") - 1, F.lit(len(weights))) + 1).cast("int"))
+    weighted = saved(numbered.withColumn("weight", weight))
+    limit, part = most * F.col("source_size"), F.col("weight")
+    total = share * (weighted.agg(F.sum("source_size")).first()[0] or 0)
+    unit, before = 0.0, None
+    while unit != before:
+        full = F.lit(unit) * part > limit
+        taken, open_ = weighted.agg(F.sum(F.when(full, F.col("source_size"))),
+                                    F.sum(F.when(~full, part))).first()
+        if not open_:
+            break
+        unit, before = (total - most * (taken or 0)) / open_, unit
+    return weighted.select("source", "source_size", F.least(F.lit(unit) * part, limit).alias("target"))
 
 
 def _plan(docs: DataFrame, row: str, source_col: str, text_col: str,
@@ -44,31 +56,19 @@ def _plan(docs: DataFrame, row: str, source_col: str, text_col: str,
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sizes = saved(docs.select(F.col(row).alias("row"), F.col(source_col).alias("source"),
                               words.alias("size")))
-    found = sizes.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()
-    found.sort(key=lambda source: (source[0] is None, source[0] or ""))
-    sources, totals = [(name, size) for name, size, _ in found], [size for _, size, _ in found]
     # More documents fall into more parts, so that even equally long ones are never too many.
-    parts = sum(rows for _, _, rows in found) // TOGETHER + 1
-    sizes = sizes.withColumn("part", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts)))
-    cycle = [float(weights[n % len(weights)]) for n in range(len(sources))]
-    rates = [F.struct(F.lit(name).cast(sizes.schema["source"].dataType).alias("source"),
-                      F.lit(size).cast("long").alias("source_size"),
-                      F.lit(target).cast("double").alias("target"),
-                      F.lit(target / size if size else 0.0).alias("rate"))
-             for (name, size), target in zip(
-                 sources, targets(totals, cycle, share * sum(totals), most))]
-    placed = _positions(sizes, seed)
-    if not rates:
-        return placed.selectExpr("row", "size", "0L source_size", "0D target", "0L copies")
-    # One row per source, as literals.
-    known = docs.sparkSession.range(1).select(F.inline(F.array(*rates)))
+    parts = sizes.count() // TOGETHER + 1
+    placed = _positions(sizes.withColumn("part", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts))), seed)
+    known = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
+                           weights, share, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = (F.pmod(F.xxhash64("p.source", F.lit(seed)), F.lit(1_000_003)) + 0.5) / 1_000_003
 
     def passed(position: Column) -> Column:
-        return F.floor(position * F.col("rate") + offset)
+        return F.floor(position * rate + offset)
 
     return placed.alias("p").join(
-        F.broadcast(known).alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))).select(
+        known.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))).select(
         "row", "size", "source_size", "target",
         (passed(F.col("position")) - passed(F.col("position") - 1)).alias("copies"))
 
@@ -111,7 +111,7 @@ def sampled_copies(docs: DataFrame, source_col: str = "source", id_col: str = "d
     repeat over the sources in code point order, a null source last; together
     the sources get ``share`` times all words, each at most ``most`` times its
     own. ``copies`` is how often the mix takes the document, at most ``most``
-    rounded up. The driver reads the list of sources, nothing else. The same
+    rounded up. There may be as many sources as documents. The same
     rows and seed give the same copies, however the rows are stored.
     """
     docs, row = number_rows(docs.select(id_col, source_col, text_col), id_col)

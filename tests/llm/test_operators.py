@@ -221,8 +221,18 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs).count() == sum(row["copies"] for row in got)
 
 
-def test_targets_share_what_full_sources_leave():
-    assert mixing.targets([10, 100, 100], [3, 1, 2], 315, 2) == pytest.approx([20, 98.3333333, 196.6666667])
+def test_targets_share_what_full_sources_leave(spark):
+    def targets(sizes):
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        return {row["source"]: row["target"] for row in mixing.source_targets(
+            table, (3, 1, 2), 1.5, 2).collect()}
+
+    assert targets({"a": 10, "b": 100, "c": 100}) == pytest.approx({"a": 20, "b": 98.3333333, "c": 196.6666667})
+    assert targets({None: 10, "b": 0, "é": 1000, "z": 90}) == pytest.approx({"b": 0, "z": 180, "é": 1450, None: 20})
+    # A source for each document: the targets must add up, whatever their number.
+    many = targets({f"s{n:05}": n % 50 for n in range(20_000)})
+    assert sum(many.values()) == pytest.approx(1.5 * 24.5 * 20_000)
+    assert all(target <= 2 * (int(name[1:]) % 50) for name, target in many.items())
 
 
 def test_url_rules(spark):
