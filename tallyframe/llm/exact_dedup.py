@@ -80,23 +80,24 @@ def text_names(docs: DataFrame, row: str, text_col: str, block: int = BLOCK) ->
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     block: int = BLOCK) -> DataFrame:
-    """One row per document: ``(id, keep_id, group_size, kept)``.
+                     block: int = BLOCK, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``(id, keep_id, group_size, kept)`` and the ``carry`` columns.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts
     as empty. Of equal texts the row with the largest id stays (``keep_id``).
     Rows that repeat an id are documents of their own, and of several rows with
     the largest id and the same text one stays. A null id counts as the smallest.
     """
-    docs, row = number_rows(docs.select(id_col, text_col), id_col)
-    rows = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id")).join(
+    docs, row = number_rows(docs.select(id_col, text_col, *carry), id_col)
+    rows = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.struct(
+        F.lit(0).alias("_"), *carry).alias("carried")).join(
         text_names(docs, row, text_col, block), "row")
     best = F.max(F.struct("id", "row"))
     groups = rows.groupBy("size", "name").agg(
         best.alias("best"), F.count(F.lit(1)).alias("group_size"))
     return rows.join(splittable(groups), ["size", "name"]).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"))
+        (F.col("row") == F.col("best.row")).alias("kept"), *[f"carried.{c}" for c in carry])
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

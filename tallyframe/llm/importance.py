@@ -172,8 +172,10 @@ def _draw(docs: DataFrame, row: str, labels: DataFrame, id_col: str, text_col: s
     noise = -F.log(-F.log((F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40))
     weights = saved(log_weights(texts, ratios, row, "text").withColumn(
         "key", F.col("log_weight") + noise))
+    # One row for each labelled document, however often its id is repeated.
     known = (texts.select(F.col(row).alias("row"), "id").join(F.broadcast(chosen), "id")
-             .join(weights, "row").select("label", "log_weight").limit(2 * sample).toPandas())
+             .join(weights, "row").groupBy("id").agg(
+                 F.max("label").alias("label"), F.max("log_weight").alias("log_weight")).toPandas())
     scores = known["log_weight"].to_numpy(float)
     cut = best_cut(scores[known["label"] == 1], scores[known["label"] != 1])
     k = weights.where(F.col("log_weight") > float(cut)).count()

@@ -78,10 +78,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its exact copies that stays."""
-    docs = table(spark, data_dir, "documents")
     text = ascii_lower(F.coalesce("text", F.lit("")))
-    return exact_dedup.exact_duplicates(docs).join(
-        docs.select("doc_id", F.sha2(text, 256).alias("text_sha256")), "doc_id")
+    docs = table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text, 256))
+    return exact_dedup.exact_duplicates(docs, carry=("text_sha256",))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
