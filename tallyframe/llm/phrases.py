@@ -26,8 +26,9 @@ from xxhash import xxh64_intdigest
 from tallyframe.llm.chunks import few_at_a_time
 from tallyframe.llm.common import saved, splittable
 from tallyframe.operators.readings import with_positions
+from tallyframe.sources.tables import written
 
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 5_000_000  # small shards have a low local support and report much
 FILTER_BITS = 2**26  # 8 MB
 PIECE_END = b"."  # stands for every mark that ends a piece
 
@@ -148,7 +149,7 @@ def _likely(texts: DataFrame, support: int, shortest: int, longest: int, total:
 
     found = (texts.mapInArrow(mine, "lang string, digest long, above long")
              .groupBy("lang", "digest").agg(F.sum("above").alias("above")))
-    found = saved(found)
+    found = written(found, None, "likely-phrases")
     spare = found.where("digest is null").select("lang", F.col("above").alias("spare"))
     return (found.where("digest is not null").join(spare, "lang")
             .where(F.col("above") + F.col("spare") >= support).select("digest"))
