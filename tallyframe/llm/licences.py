@@ -21,6 +21,17 @@ from tallyframe.llm.licence_texts import TEXTS
 # Ends of sentences, lines without words (in comments they hold marks) and list
 # numbers; "v. 2.0" does not end a sentence. "See the file LICENSE" begins one.
 _END = re.compile(r"(?<!\bv)[.!?:;]\s|\n[\W_]*\n|(?<!\S)\(?(?:\d+[.)]|(?:[a-z]|[ivx]+)\))\s|\s(?=see\s)")
+# What turns the notice after it into its opposite.
+_NOT = re.compile(r"\b(?:not|never|no\s+longer|cannot|\w+n['’]t)[ \t]*(?:\s[ \t]*"
+                  r"(?:be|been|being|currently|yet|now|itself))*[ \t]*\s[ \t]*$", re.I)
+
+
+def _notice(match: re.Match) -> str:
+    if _NOT.search(match.string, max(0, match.start() - 50), match.start()):
+        return f"not {match[0]}"  # known by this word even if a line begins here
+    return "\n\nLicensed under "
+
+
 # Wordings that differ in whom or what they name: a word they hold, and what they are read as.
 _SAME = [
     ("endorse", re.compile(r"\b(?:neither\W+the\W+names?\W+of\b.{1,1000}?\W+may\W+be"
@@ -29,9 +40,14 @@ _SAME = [
     ("extent", re.compile(r"\bto\W+the\W+extent\W+possible\W+under\W+law\b.{1,1000}?\W+(?:has|have)\W+waived\W+all\W+copyright"
                 r"\W+and\W+related\W+or\W+neighbou?ring\W+rights\W+to\b", re.I | re.S),
      "To the extent possible under law, the author has waived all copyright and related or neighboring rights to. "),
+    # A choice of two licences, and a line of a file's description, are notices of their own.
+    ("under either", re.compile(r"\bunder\s+either\s+(?:of\s+)?([\w\s,.()-]{1,80}?),?\s+or\s+(?:the\s+)?"
+                     r"([\w\s,.()-]{1,80}?),?\s+\(?at\s+your\s+option\b", re.I),
+     r"under \1.\n\nLicensed under \2.\n\n"),
+    ("license:", re.compile(r"^[^\w\n]*license:[ \t]*(\w.{0,80})$", re.I | re.M), r"\n\nLicensed under \1\n\n"),
     # A notice begins with its verb, whatever is licensed.
-    ("under", re.compile(r"(?<!\bnot )\b(?:licen[sc]ed|released|distributed|(?:made\W+)?available)\W+under\W+"
-                r"(?:the\W+terms\W+of\W+)?(?:(?:an?|the)\W+)?", re.I), "\n\nLicensed under "),
+    ("under", re.compile(r"\b(?:licen[sc]ed|released|distributed|(?:made\W+)?available)\W+under\W+"
+                r"(?:the\W+terms\W+of\W+)?(?:(?:an?|the)\W+)?", re.I), _notice),
     # The version may stand in a paragraph of its own under the title.
     ("version", re.compile(r"\blicense[\W_]+(version\s+\d)", re.I), r"License \1"),
     ("gpl", re.compile(r"\b(GPL[ -]?v?\d(?:\.\d)?)\+", re.I), r"\1 or later"),
@@ -175,7 +191,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``licences`` are those whose rules match, in the text's order; ``sentences``
     the identifiers of all known sentences found. Both are empty for a text
-    without any, null and empty texts included.
+    without any, null and empty texts included. Repeated rows give equal rows.
     """
     texts = sentences or SENTENCES
     rules = rules or RULES
