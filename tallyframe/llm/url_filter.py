@@ -2,9 +2,10 @@
 
 A rule is a host and a path prefix. The rules' 64-bit xxhash digests are sorted
 and written to one file together with the full strings. Executors map the file
-into memory, so the tasks of a machine share it. A URL is cut to the lengths
-that rules have, the digests of the pieces are searched in the array at once,
-and a hit counts only if the stored string is the same.
+into memory, so the tasks of a machine share it. The array also has each rule's
+host with the lengths of its paths: a URL's host and the domains above it are
+searched first, then its path cut to the lengths that those hosts have. A hit
+counts only if the stored string is the same.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from xxhash import xxh64_intdigest
 from tallyframe.llm.common import open_path
 from tallyframe.session import scratch_path
 
-RULE = np.dtype([("digest", "<u8"), ("start", "<i8"), ("length", "<i4"), ("allow", "<i4")])
+RULE = np.dtype([("digest", "<u8"), ("start", "<i8"), ("length", "<i4"), ("value", "<i4")])
 
 
 class Rule(NamedTuple):
@@ -37,14 +38,24 @@ def _text(host: str, path: str) -> bytes:
     return f"{host}\n{path}".encode()
 
 
-def pack(rules: list[Rule]) -> bytes:
-    """The rules sorted by digest, then their full strings. The last of equal rules counts."""
-    texts = {_text(rule.host, rule.path): rule.verdict == "allow" for rule in rules}
+def pack(rules: list[Rule]) -> tuple[int, bytes]:
+    """The number of entries, and the entries sorted by digest with their full strings.
+
+    A rule's value is 1 if it allows; the last of equal rules counts. A host's
+    value is the number of different path lengths, which follow its string.
+    """
+    texts = {_text(rule.host, rule.path): (int(rule.verdict == "allow"), b"") for rule in rules}
+    lengths = {}
+    for rule in rules:
+        lengths.setdefault(rule.host, set()).add(len(rule.path))
+    for host, found in lengths.items():
+        texts[host.encode()] = len(found), np.array(sorted(found), "<i4").tobytes()
     rows, start = np.zeros(len(texts), RULE), 0
-    for n, (text, allow) in enumerate(texts.items()):
-        rows[n] = (xxh64_intdigest(text), start, len(text), allow)
-        start += len(text)
-    return np.sort(rows, order="digest").tobytes() + b"".join(texts)
+    for n, (text, (value, more)) in enumerate(texts.items()):
+        rows[n] = (xxh64_intdigest(text), start, len(text), value)
+        start += len(text) + len(more)
+    return len(rows), np.sort(rows, order="digest").tobytes() + b"".join(
+        text + more for text, (_, more) in texts.items())
 
 
 class RuleIndex:
@@ -70,6 +81,22 @@ class RuleIndex:
                 at += 1
         return found
 
+    def path_lengths(self, at: int) -> list[int]:
+        """The lengths that the paths of a host's rules have."""
+        host = self.rows[at]
+        start = host["start"] + host["length"]
+        return np.frombuffer(self.text[start:start + 4 * host["value"]].tobytes(), "<i4").tolist()
+
+
+def domains(host: str, longest: int) -> Iterator[str]:
+    """The host and the domains above it, as far as they have at most ``longest`` characters."""
+    start = max(0, len(host) - longest)
+    if start:
+        start = host.find(".", start - 1) + 1 or len(host) + 1
+    while start <= len(host):
+        yield host[start:]
+        start = host.find(".", start) + 1 or len(host) + 1
+
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
                url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -80,22 +107,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
     Both are empty for a null URL and one without ``://``. A rule fits its host
     and all subdomains if the path starts with the rule's. The longest rule that
     fits decides, of equally long ones that with the longer host; without any,
-    ``rule`` is null and the verdict is ``default``. Rules are the caller's
+    ``rule`` is null and the verdict is ``default``. Repeated rows are judged alike. Rules are the caller's
     list, so they fit in the driver's memory.
     """
     spark = pages.sparkSession
     schema = pages.select(F.col(id_col)).schema
     for name in ("host", "path", "rule", "verdict"):
         schema = schema.add(name, "string")
-    # Only pieces as long as some rule can be one.
-    lengths = sorted({(len(rule.host), len(rule.path)) for rule in rules},
-                     key=lambda x: (-sum(x), -x[0]))
-    count = len({(rule.host, rule.path) for rule in rules})
+    longest = max((len(rule.host) for rule in rules), default=0)
+    count, packed = pack(rules)
     target = scratch_path(spark, "url-rules")
     system, path = open_path(target)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     with system.open_output_stream(path) as file:
-        file.write(pack(rules))
+        file.write(packed)
     spark.sparkContext.addFile(target)
     name = target.rpartition("/")[2]
 
@@ -103,19 +128,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
         index = RuleIndex(SparkFiles.get(name), count) if count else None
         for batch in batches:
             hosts, paths = batch["host"].to_pylist(), batch["path"].to_pylist()
-            pieces, owners = [], []
-            for n, (host, path) in enumerate(zip(hosts, paths)):
-                for host_length, path_length in lengths:
-                    start = len(host) - host_length
-                    if start == 0 or start > 0 and host[start - 1] == ".":
-                        if len(path) >= path_length:
-                            pieces.append(_text(host[start:], path[:path_length]))
-                            owners.append(n)
             rules_found, verdicts = [None] * len(batch), [default] * len(batch)
-            found = index.find(pieces) if pieces else []
-            for n in np.flatnonzero(np.array(found) >= 0)[::-1]:  # the longest comes last
-                rules_found[owners[n]] = pieces[n].decode().replace("\n", "", 1)
-                verdicts[owners[n]] = "allow" if index.rows["allow"][found[n]] else "block"
+            above = [(n, domain) for n, host in enumerate(hosts) for domain in domains(host, longest)]
+            pieces = []
+            if index and above:
+                known = index.find([domain.encode() for _, domain in above])
+                pieces = [(length + len(domain), len(domain), n, _text(domain, paths[n][:length]))
+                          for (n, domain), at in zip(above, known.tolist()) if at >= 0
+                          for length in index.path_lengths(at) if length <= len(paths[n])]
+            if pieces:
+                pieces.sort()  # the longest comes last
+                for (*_, n, piece), at in zip(pieces, index.find([piece[-1] for piece in pieces]).tolist()):
+                    if at >= 0:
+                        rules_found[n] = piece.decode().replace("\n", "", 1)
+                        verdicts[n] = "allow" if index.rows["value"][at] else "block"
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch["host"], batch["path"],
                  pa.array(rules_found, pa.string()), pa.array(verdicts, pa.string())],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import textwrap
 
@@ -248,6 +249,26 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages, []).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_url_rules_of_many_lengths_equal_brute_force(spark):
+    # Made-up hosts and paths; one host is only dots, another longer than any rule's.
+    draw = random.Random(5)
+    hosts = [".".join(draw.choices(["a", "bb", "ccc", "é"], k=draw.randint(1, 4))) for _ in range(60)]
+    rules = [url_filter.Rule(draw.choice(hosts), "/" + "xy"[n % 2] * draw.randint(0, 30), draw.choice(["allow", "block"]))
+             for n in range(400)]
+    urls = [(n, f"http://{draw.choice(['', 'www.', 'a.'])}{draw.choice(hosts)}/{'xy'[n % 2] * draw.randint(0, 40)}")
+            for n in range(500)] + [(500, f"http://{'.' * 20_000}/"), (501, f"http://{'q' * 500}.{hosts[0]}/")]
+    last = {(rule.host, rule.path): rule.verdict for rule in rules}
+    wanted = {}
+    for n, url in urls:
+        host, _, path = url.removeprefix("http://").partition("/")
+        fitting = [(len(h + p), len(h), h + p, verdict) for (h, p), verdict in last.items()
+                   if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)]
+        wanted[n] = max(fitting)[2:] if fitting else (None, "unknown")
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules, default="unknown")
+    assert {row.page_id: (row.rule, row.verdict) for row in got.collect()} == wanted
+    assert len({verdict for _, verdict in wanted.values()}) == 3
+
+
 def test_personal_data_spans():
     # Invented addresses and numbers; the card and account pass their checks.
     text = ("Mail é a.b@c.de_x@y.org, ip 1.2.3.4.5.6.7.8 or 1.2.3.400, card 4111 1111 1111 1111, "
@@ -355,6 +376,14 @@ def test_licence_in_source_comments():
     ("GPL-2.0-or-later BSD-3-Clause",
      "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause */"),
     ("", "It is not licensed under the MIT License."),
+    ("", "This code is no longer licensed under the MIT License."),
+    ("", "Parts of it are no longer\nlicensed under the MIT License"),
+    ("", "It hasn't been released under the MIT License."),
+    ("MIT", "This is not a toy.\n\nLicensed under the MIT License."),
+    ("Apache-2.0 MIT", "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+    ("MIT", "Name: example\nLicense: MIT\nVersion: 3"),
+    ("Apache-2.0", "# License: Apache-2.0"),
+    ("", "License: see the file"),
 ])
 def test_usual_licence_notices(licence, text):
     assert named(text) == licence.split()
