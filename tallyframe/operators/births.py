@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import nfc
+from tallyframe.operators.readings import with_positions
 
 
 def births_col() -> Column:
@@ -335,27 +336,37 @@ def likely_misspelled_names(records: DataFrame) -> DataFrame:
     letters in turn. Names that differ in one letter leave the same rest at the
     same place, where only the most popular one matters; a name with one letter
     more leaves the other name itself. So names meet by equal strings, and
-    never all with all.
+    never all with all. Digests stand for the strings, and places in the order
+    of popularity for the names, so rows stay short however long a name is.
     """
     totals = records.groupBy("name").agg(F.sum(births_col()).alias("births"))
-    best = F.struct((-F.col("births")).alias("rank"), F.col("name").alias("name"))
-    cut = (totals.where("name <> ''")
-           .select("name", "births", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at"))
-           .select("name", "births", "at", F.concat(
-               F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest")))
-    replaced = cut.select("name", "births", F.min(best).over(
+    names = with_positions(totals.withColumn("down", -F.col("births")), ["down", "name"])
+    whole = names.select("position", "births", _digest(F.col("name")).alias("rest"))
+    cut = (names.where("name <> ''")
+           .select("position", "births", "name",
+                   F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at"))
+           .select("position", "births", "at", _digest(F.concat(
+               F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)"))).alias("rest")))
+    replaced = cut.select("position", "births", F.min(F.struct("position", "births")).over(
         Window.partitionBy("at", "rest")).alias("other"))
-    pairs = cut.alias("a").join(totals.alias("b"), F.col("a.rest") == F.col("b.name"))
+    pairs = cut.alias("a").join(whole.alias("b"), "rest")
 
     def seen_from(one: str, other: str) -> DataFrame:
-        return pairs.select(f"{one}.name", f"{one}.births", F.struct(
-            (-F.col(f"{other}.births")).alias("rank"), F.col(f"{other}.name").alias("name")).alias("other"))
-
-    found = replaced.union(seen_from("a", "b")).union(seen_from("b", "a"))
-    return (found.where(-F.col("other.rank") > F.col("births"))
-            .groupBy("name", "births").agg(F.min("other").alias("other"))
-            .select("name", "births", F.col("other.name").alias("suggestion"),
-                    (-F.col("other.rank")).alias("suggestion_births")))
+        return pairs.select(f"{one}.position", f"{one}.births", F.struct(
+            f"{other}.position", f"{other}.births").alias("other"))
+
+    found = (replaced.union(seen_from("a", "b")).union(seen_from("b", "a"))
+             .where(F.col("other.births") > F.col("births"))
+             .groupBy("position", "births").agg(F.min("other").alias("other"))
+             .select("position", "births", F.col("other.position").alias("other"),
+                     F.col("other.births").alias("suggestion_births")))
+    suggestions = names.select(F.col("position").alias("other"), F.col("name").alias("suggestion"))
+    return (found.join(names.select("position", "name"), "position").join(suggestions, "other")
+            .select("name", "births", "suggestion", "suggestion_births"))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
 def duplicate_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:

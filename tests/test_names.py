@@ -147,3 +147,14 @@ def test_likely_misspelled_names_equal_brute_force(spark):
     records = spark.createDataFrame([*births.items(), ("Jo", 0)], "name string, births int")
     got = [tuple(row) for row in B.likely_misspelled_names(records).collect()]
     assert len(wanted) > 8 and len(got) == len(wanted) and set(got) == wanted
+
+
+def test_long_names_are_not_copied_for_each_letter(spark):
+    # Made-up names of 20,000 letters; a copy for each letter would take 400 MB a name.
+    long = "ab" * 10_000
+    records = spark.createDataFrame([(long, 5), (long[:-1], 9), (long[1:] + "c", 7), (long[:-1] + "c", 6)],
+                                    "name string, births int")
+    found = B.likely_misspelled_names(records)
+    assert {(row.births, row.suggestion_births) for row in found.collect()} == {(5, 9), (6, 9)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line and "name#" in line]
