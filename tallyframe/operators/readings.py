@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.sequential import preceding_values, running_sum
+from tallyframe.operators.sequential import preceding_values
 from tallyframe.schemas import READING_COLUMNS
 from tallyframe.session import checkpoint_root
 
@@ -165,25 +165,30 @@ def station_daily_peak(readings: DataFrame) -> DataFrame:
 def station_sessions(readings: DataFrame, gap: int = 600) -> DataFrame:
     """Reporting sessions: runs of readings with no silence longer than ``gap`` seconds.
 
-    Copies at the same time are first counted together, so the ordered scan
-    sees distinct (station, time) pairs. A session starts where the previous
-    time of the station lies more than ``gap`` earlier (or there is none).
-    A running count of starts over the global (station, time) order numbers
-    every session uniquely; both the previous time and the running count are
-    skew-safe ordered scans, not per-station windows.
+    Copies at the same time are first counted together. A day of a station then
+    has 86,400 times at most, however many readings it sends, and is cut into
+    sessions on its own. Only these are put in order for a whole station, to
+    join those that go on from one day to the next: with ten minutes' silence
+    between them, there are at most 144 a day.
     """
-    times = readings.groupBy("station_id", "time_since_epoch").agg(F.count(F.lit(1)).alias("_n"))
-    prev = preceding_values(times, "station_id", ["time_since_epoch"], "time_since_epoch", 1)
-    p = F.col("time_since_epoch_prev_1")
-    flagged = prev.select("station_id", "time_since_epoch", "_n",
-                          F.when(p.isNull() | (F.col("time_since_epoch").cast("decimal(20,0)") - p > gap), 1)
-                          .otherwise(0).cast("bigint").alias("_start"))
-    numbered = running_sum(flagged, ["station_id", "time_since_epoch"], "_start")
-    return numbered.groupBy("station_id", "_start_running_sum").agg(
-        F.min("time_since_epoch").alias("session_start"),
-        F.max("time_since_epoch").alias("session_end"),
-        F.sum("_n").alias("readings"),
-    ).select("station_id", "session_start", "session_end", "readings")
+    times = (readings.groupBy("station_id", "time_since_epoch").agg(F.count(F.lit(1)).alias("readings"))
+             .withColumn("day", F.expr("time_since_epoch div 86400"))
+             .select("station_id", "day", F.col("time_since_epoch").alias("session_start"),
+                     F.col("time_since_epoch").alias("session_end"), "readings"))
+    days = _joined_sessions(times, gap, "station_id", "day")
+    return _joined_sessions(days, gap, "station_id").select(
+        "station_id", "session_start", "session_end", "readings")
+
+
+def _joined_sessions(parts: DataFrame, gap: int, *keys: str) -> DataFrame:
+    """Join sessions of equal ``keys`` that lie at most ``gap`` seconds apart."""
+    order = Window.partitionBy(*keys).orderBy("session_start")
+    silence = F.try_subtract("session_start", F.lag("session_end").over(order))  # null: none before, or too wide
+    numbered = parts.withColumn("_new", F.when(silence <= gap, 0).otherwise(1)).withColumn(
+        "_session", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("readings").alias("readings"))
 
 
 def missing_sequence_numbers(readings: DataFrame) -> DataFrame:

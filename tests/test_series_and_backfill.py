@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from tallyframe.operators import feed as FD
 from tallyframe.operators.ingest import parse_readings
-from tallyframe.operators.readings import resample_solar_current
+from tallyframe.operators.readings import resample_solar_current, station_sessions
 from tallyframe.plans import sensors
 from tallyframe.plans.report import names_report_file
 from tallyframe.plans.sensors import consolidate_log_directory
@@ -127,3 +128,19 @@ def test_directory_to_windows(spark, scratch):
     got = windows.select(F.unix_seconds("window_start"), "station_id", "max_solar_panel_current")
     # The reading at 600 keeps its windows open.
     assert sorted(map(tuple, got.collect())) == [(start, 1, 3.0) for start in range(-50, 10, 10)]
+
+
+def test_sessions_equal_brute_force(spark):
+    # Made-up times around midnights, before 1970 too, some of them several times.
+    draw = random.Random(3)
+    sent = [(draw.choice([7, 7, 8]), draw.randint(-3, 3) * 86_400 + draw.randint(-4_000, 4_000)) for _ in range(900)]
+    sent += [(9, t) for t in range(0, 200_000, 600)]  # one session over three days
+    for gap in (100, 600, 90_000):
+        wanted = []
+        for station, time in sorted(sent):
+            if wanted and wanted[-1][0] == station and time - wanted[-1][2] <= gap:
+                wanted[-1][2:] = time, wanted[-1][3] + 1
+            else:
+                wanted.append([station, time, time, 1])
+        got = station_sessions(spark.createDataFrame(sent, "station_id long, time_since_epoch long"), gap)
+        assert sorted(map(list, got.collect())) == wanted
