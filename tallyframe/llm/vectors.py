@@ -1,21 +1,16 @@
-"""Near-duplicate vectors by a subspace pigeonhole join.
-
-Unit vectors with cosine c are ``2 - 2c`` apart in squared distance. A rotation
-spreads that distance over the coordinates, which are cut into a few blocks. In
-at least one block, two near vectors are no farther apart than the block's
-share of the limit. So each block is range-joined under its share, and the
-candidates of all blocks are verified on the whole vectors.
-
-The range join of a block sorts by its first coordinate. Quantiles cut that
-into ranges of similar size, which are held in memory one at a time; a vector
-visits its own range and those that begin within the block's radius above it.
-Visitors are streamed past the range, and what leaves a task is a number of
-links and one connecting link for each vector, never all pairs.
+"""Near-duplicate vectors by comparing ranges of vectors with each other.
+
+Distinct vectors are packed into ranges of some thousands. A Cartesian product
+brings every two ranges together, and a task compares them by matrix products.
+The product re-reads the stored ranges instead of copying them through a
+shuffle, so disk grows with the number of vectors, although the comparisons
+grow with its square. Single precision settles all pairs but those close to the
+limit, which are computed again in double precision. What leaves a task is a
+number of links and one connecting link for each vector, never all pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,31 +21,21 @@ from pyspark.sql import functions as F
 from tallyframe.llm.common import saved
 from tallyframe.llm.components import connected_components, forest
 
-BLOCKS = 4
-RANGE = 8_000  # vectors of a range, on average
-SLACK = 1e-9  # for rounding, in squared distance
-ROUNDING = 1e-5  # the same where single precision proposes candidates
-
-
-def rotation(size: int, seed: int = 5) -> np.ndarray:
-    """A random rotation of ``size`` dimensions, the same for one seed."""
-    return np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
+RANGE = 16_000  # vectors of a range, at most
+RANGE_BYTES = 8_000_000  # the same for long vectors, in bytes
+SLICE = 4_000_000  # pairs that are compared at a time
+TASKS = 40  # a side of the product has as many partitions, or a third of its ranges
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
-    """Vectors as rows, shorter ones filled with zeros."""
+    """Vectors as rows, shorter ones filled with zeros.
+
+    Cosines do not change with length, so large or tiny vectors are scaled first.
+    """
     lengths = vectors.value_lengths().to_numpy()
     rows = np.zeros((len(lengths), size))
     rows[np.arange(size) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return rows
-
-
-def _turned(rows: np.ndarray, blocks: int) -> np.ndarray:
-    """Rotated unit vectors as (vector, block, coordinate), filled up with zeros."""
-    size = rows.shape[1]
-    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True) @ rotation(size)
-    width = math.ceil(size / blocks)
-    return np.pad(unit, ((0, 0), (0, width * blocks - size))).reshape(len(rows), blocks, width)
+    return rows / np.abs(rows).max(axis=1, keepdims=True)
 
 
 def _near(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
@@ -58,108 +43,89 @@ def _near(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
     return (a * b).sum(1) / lengths >= cosine
 
 
-def _rows(vectors: pa.Array, size: int) -> np.ndarray:
-    """Vectors that were packed as bytes."""
-    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(-1, size)
-
-
-def _sides(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two forms of a block's rows whose product is minus half their squared distance."""
-    half, one = (block * block).sum(1, keepdims=True) / 2, np.ones((len(block), 1))
-    return (np.hstack([block, half, one]).astype(np.float32),
-            np.hstack([block, -one, -half]).astype(np.float32))
-
-
-def _links(vectors: DataFrame, size: int, cosine: float, blocks: int) -> DataFrame:
-    """Rows ``(node, links, other)`` from distinct vectors ``(node, copies, vector)``."""
-    budget = (2 - 2 * cosine) / blocks + SLACK
-    radius = math.sqrt(budget)
-    firsts = [f"first{n}" for n in range(blocks)]
-    fields = "node long, copies long, vector binary"
+def _pairs(a: np.ndarray, b: np.ndarray, cosine: float, same: bool
+           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``a`` and ``b`` of linked vectors; each pair once if both are the ``same``."""
+    single = [(x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32) for x in (a, b)]
+    rounding = (a.shape[1] + 4) * 2.0**-23  # above the error of a product in single precision
+    step = max(1, SLICE // len(b))
+    for start in range(0, len(a), step):
+        after = start if same else 0
+        products = single[0][start:start + step] @ single[1][after:].T
+        i, j = np.divmod(np.flatnonzero(products >= cosine - rounding), products.shape[1])
+        linked = products[i, j] >= cosine + rounding
+        i, j = i + start, j + after
+        unsure = np.flatnonzero(~linked)
+        for some in np.split(unsure, range(50_000, len(unsure), 50_000)):
+            linked[some] = _near(a[i[some]], b[j[some]], cosine)
+        if same:
+            linked &= i < j
+        if linked.any():
+            yield i[linked], j[linked]
+
+
+def _links(vectors: DataFrame, count: int, size: int, cosine: float) -> DataFrame:
+    """Rows ``(node, links, other)`` from ``count`` or fewer distinct vectors ``(node, copies, vector)``."""
+    most = max(1, min(RANGE, RANGE_BYTES // (8 * size)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], 0
         for batch in batches:
-            rows = _matrix(batch["vector"], size)
-            turned = _turned(rows, blocks)
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["copies"], pa.array([row.tobytes() for row in rows]),
-                 *(pa.array(turned[:, n, 0]) for n in range(blocks))],
-                names=["node", "copies", "vector", *firsts])
-
-    vectors = saved(vectors.mapInArrow(pack, ", ".join([fields, *(f"{n} double" for n in firsts)])))
-    ranges = vectors.count() // RANGE + 1
-    edges = vectors.approxQuantile(firsts, [n / ranges for n in range(1, ranges)],
-                                   0.1 / ranges) if ranges > 1 else [[]] * blocks
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in range(blocks):
-                at = batch[firsts[block]].to_numpy()
-                home = np.searchsorted(edges[block], at, side="right")
-                visits = np.searchsorted(edges[block], at + radius, side="right") - home + 1
-                rows = np.repeat(np.arange(len(at)), visits)
-                step = np.arange(len(rows)) - np.repeat(np.cumsum(visits) - visits, visits)
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block * ranges + home[rows] + step),
-                     pa.array((step > 0).astype(np.int32)), *part.columns[:3]],
-                    names=["part", "visitor", *batch.schema.names[:3]])
+            while len(batch):
+                part, batch = batch.slice(0, most - number), batch.slice(most - number)
+                held.append((part["node"].to_numpy(), part["copies"].to_numpy(), _matrix(part["vector"], size)))
+                number += len(part)
+                if number == most:
+                    yield packed(held)
+                    held, number = [], 0
+        if held:
+            yield packed(held)
+
+    def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([np.concatenate(parts).tobytes()], pa.binary()) for parts in zip(*held, strict=True)],
+            names=["nodes", "copies", "vectors"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
         for batch in batches:
-            parts = batch["part"].to_numpy()
-            for rows in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(parts)) + 1):
-                if not len(rows):
-                    continue
-                if parts[rows[0]] != part:
-                    part, held = parts[rows[0]], []
-                here = batch.slice(rows[0], len(rows))
-                for start in range(0, len(here), 1000):
-                    some = here.slice(start, 1000)
-                    vectors = _rows(some["vector"], size)
-                    turned = _turned(vectors, blocks)
-                    new = (some["node"].to_numpy(), some["copies"].to_numpy(), vectors, turned,
-                           *_sides(turned[:, part // ranges]))
-                    resident = some["visitor"].to_numpy() == 0
-                    # Residents sort first: each meets the earlier ones, then visitors meet all.
-                    yield from _meet(new, held, part // ranges, resident)
-                    if resident.any():
-                        held.append(tuple(x[resident] for x in new))
-
-    def _meet(new, held, block, resident) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, list[np.ndarray]] = {"node": [], "links": [], "other": []}
-        own = tuple(x[resident] for x in new)
-        for other in [*held, own]:
-            near = new[4] @ other[5].T >= -budget / 2 - ROUNDING
-            i, j = np.divmod(np.flatnonzero(near), len(other[0]) or 1)
-            if other is own:  # each pair of residents once, visitors with all
-                before = np.cumsum(resident) - 1
-                once = ~resident[i] | (before[i] < j)
-                i, j = i[once], j[once]
-            # A pair counts in the block where it is nearest, which is within the budget.
-            nearest = ((new[3][i] - other[3][j]) ** 2).sum(2).argmin(1) == block
-            i, j = i[nearest], j[nearest]
-            found = _near(new[2][i], other[2][j], cosine)
-            i, j = i[found], j[found]
-            counts["node"] += [new[0][i], other[0][j]]
-            counts["links"] += [other[1][j], new[1][i]]
-            counts["other"] += [other[0][j], new[0][i]]
-        node, links, other = (np.concatenate(counts[name]) for name in ("node", "links", "other"))
-        if len(node):
-            nodes, place = np.unique(node, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.array(np.bincount(place, links).astype(np.int64)),
-                 pa.array(forest(node, other)[1])], names=["node", "links", "other"])
-
-    visits = vectors.mapInArrow(
-        visit, f"part long, visitor int, {fields}")
-    return (visits.repartition(max(1, blocks * ranges), "part").sortWithinPartitions("part", "visitor")
+            for row in range(len(batch)):
+                yield from compare(*(column[row].as_py() for column in batch.columns))
+
+    def compare(first: int, *columns) -> Iterator[pa.RecordBatch]:
+        nodes, copies, vectors = (np.frombuffer(x, t) for x, t in zip(columns[:3], (int, int, float)))
+        second, *columns = columns[3:]
+        others, other_copies, other_vectors = (
+            np.frombuffer(x, t) for x, t in zip(columns, (int, int, float)))
+        links, other_links = np.zeros(len(nodes), int), np.zeros(len(others), int)
+        ends, roots = [], []
+        for i, j in _pairs(vectors.reshape(-1, size), other_vectors.reshape(-1, size), cosine, first == second):
+            links += np.bincount(i, other_copies[j], len(nodes)).astype(int)
+            other_links += np.bincount(j, copies[i], len(others)).astype(int)
+            tree = forest(nodes[i], others[j])
+            ends.append(tree[0])
+            roots.append(tree[1])
+        if not ends:
+            return
+        reached, root = forest(np.concatenate(ends), np.concatenate(roots))
+        total = np.zeros(len(reached), int)
+        for some, number in ((nodes, links), (others, other_links)):
+            linked = number > 0
+            np.add.at(total, np.searchsorted(reached, some[linked]), number[linked])
+        yield pa.RecordBatch.from_arrays([pa.array(reached), pa.array(total), pa.array(root)],
+                                         names=["node", "links", "other"])
+
+    # Few partitions, so that ranges are full.
+    ranges = saved(vectors.coalesce(count // most + 1).mapInArrow(
+        pack, "nodes binary, copies binary, vectors binary")
+        .select(F.monotonically_increasing_id().alias("range"), "*"))
+    ranges = ranges.coalesce(max(TASKS, ranges.count() // 3))
+    others = ranges.toDF(*(f"other_{name}" for name in ranges.columns))
+    return (ranges.join(others.hint("shuffle_replicate_nl"), F.col("range") <= F.col("other_range"))
             .mapInArrow(join, "node long, links long, other long"))
 
 
 def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                 cosine: float = 0.9, blocks: int = BLOCKS) -> DataFrame:
+                 cosine: float = 0.9) -> DataFrame:
     """One row per vector: ``(id, n_links, component_id, kept)``.
 
     Vectors are linked when their cosine, in double precision, is at least
@@ -169,25 +135,28 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     reachable over links; that vector is ``kept``. Ids are unique integers;
     equal vectors are compared once.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col)
+    if rows.schema[vector_col].dataType.simpleString() != "array<float>":
+        vector = vector.cast("array<double>")
     usable = (F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
               & F.exists(vector, lambda x: x != 0))
-    # Cosines do not change with length, so a large or tiny vector is scaled first.
-    largest = F.array_max(F.transform("vector", F.abs))
     rows = rows.select(F.col(id_col).cast("long").alias("id"),
                        F.when(F.coalesce(usable, F.lit(False)), vector).alias("vector"))
-    distinct = saved(rows.where("vector is not null").groupBy("vector").agg(
-        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    size = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    scaled = distinct.select("node", "copies", F.transform(
-        "vector", lambda x: x / largest).alias("vector"))
-    links = saved(_links(scaled, size, cosine, blocks))
+    count, size = rows.agg(F.count("vector"), F.max(F.size("vector"))).first()
+    distinct = rows.where("vector is not null").groupBy("vector").agg(
+        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    links = saved(_links(distinct, count, max(size or 1, 1), cosine))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(links, "node", "other")
-    known = distinct.join(counts, "node", "left").join(groups, "node", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    # Copies find each other by a digest, which is much shorter than a vector. Adding 0 turns -0 into 0.
+    digest = F.sha2(F.transform("vector", lambda x: x + F.lit(0.0)).cast("string"), 256)
+    rows = rows.select("id", F.unhex(digest).alias("digest"))
+    copies = rows.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    known = copies.join(counts, "node", "left").join(groups, "node", "left").select(
+        "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
-    return rows.join(known, "vector", "left").select(
+    return rows.join(known, "digest", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))

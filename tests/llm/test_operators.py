@@ -192,6 +192,13 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
         assert got[n][1:] == (links, root[n], root[n] == n), n
 
 
+def test_vectors_are_compared_without_shuffled_copies(spark):
+    table = spark.createDataFrame([(1, 1, [1.0, 0.0]), (2, 1, [0.0, 1.0])],
+                                  "node long, copies long, vector array<double>")
+    plan = vectors._links(table, 2, 2, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_resampling_keeps_good_and_drops_bad_documents(spark):
     # Made-up prose and made-up junk, half of each labelled.
     rng = np.random.default_rng(5)
