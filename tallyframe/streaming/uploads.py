@@ -6,13 +6,9 @@ whose file has not landed within a day of its first message is reported once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.operators.feed import COPY_KEY
 from tallyframe.operators.ingest import parse_readings
@@ -20,8 +16,6 @@ from tallyframe.sources.logs import lines_of_files, matching_path
 
 LANDED_FILES = "path string, landed_at timestamp, content string"
 OVERDUE = "station_id long, sequence_number long, time_since_epoch long, arrived_at timestamp"
-# The first message's offset and time, and when the first file with the reading landed.
-SEEN = "feed_offset long, arrived_us long, landed_us long"
 
 
 def read_landed_files_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -29,32 +23,6 @@ def read_landed_files_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(LANDED_FILES).parquet(path)
 
 
-def _watch(wait_us: int):
-    def deadline_ms(seen: tuple) -> int:
-        """The first millisecond after the wait for whatever was seen first."""
-        return (min(at for at in seen[1:] if at is not None) if seen[1] is None else seen[1]) // 1000 \
-            + wait_us // 1000 + 1
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get if state.exists else (None, None, None)
-        if state.hasTimedOut:
-            state.remove()
-            _, arrived, landed = seen
-            if arrived is not None and (landed is None or landed > arrived + wait_us):
-                at = pd.Timestamp(arrived, unit="us", tz="UTC")
-                yield pd.DataFrame([[*key, at]], columns=[*COPY_KEY, "arrived_at"])
-            return
-        for batch in batches:
-            for offset, at in zip(batch["feed_offset"], batch["at_us"]):
-                if pd.isna(offset):
-                    seen = (*seen[:2], int(at) if seen[2] is None else min(seen[2], int(at)))
-                elif seen[0] is None or offset < seen[0]:
-                    seen = (int(offset), int(at), seen[2])
-        state.update(seen)
-        state.setTimeoutTimestamp(max(deadline_ms(seen), state.getCurrentWatermarkMs() + 1))
-    return step
-
-
 def start_overdue_uploads(messages: DataFrame, files: DataFrame, output_path: str, checkpoint: str,
                           wait: str = "24 hours", directory: str = "landing/",
                           trigger: dict | None = None) -> StreamingQuery:
@@ -62,19 +30,26 @@ def start_overdue_uploads(messages: DataFrame, files: DataFrame, output_path: st
 
     ``files`` are rows of :func:`read_landed_files_stream`. The clock is the slower
     of the two streams', so a reading is judged only when all files up to its
-    deadline were read. Each reading has a small state of its own until then.
+    deadline were read. A message is in order when within ``wait`` of it a file
+    brought its reading or an earlier message did, which then counts instead. An outer
+    join of the streams lets through what has neither, once its time is over.
     """
     sent = parse_readings(messages, ",", keep=["feed_offset", "arrived_at"]).select(
-        *COPY_KEY, "feed_offset", F.col("arrived_at").alias("at")).withWatermark("at", "0 seconds")
+        *COPY_KEY, "feed_offset", "arrived_at").withWatermark("arrived_at", "0 seconds")
     landed = files.where(matching_path(F.col("path"), directory))
     # The time travels with the text, because only path and lines come out of a file.
     lines = lines_of_files(landed.select(F.struct("path", "landed_at").alias("path"), "content"), "content")
     uploaded = parse_readings(lines, " ", keep=["path"]).select(
-        *COPY_KEY, F.lit(None).cast("bigint").alias("feed_offset"), F.col("path.landed_at").alias("at")
-    ).withWatermark("at", "0 seconds")
-    overdue = (sent.unionByName(uploaded).withColumn("at_us", F.unix_micros("at")).groupBy(*COPY_KEY)
-               .applyInPandasWithState(_watch(pd.Timedelta(wait) // pd.Timedelta("1us")), OVERDUE, SEEN,
-                                       "append", GroupStateTimeout.EventTimeTimeout))
+        *COPY_KEY, F.lit(None).cast("bigint").alias("feed_offset"), F.col("path.landed_at").alias("arrived_at")
+    ).withWatermark("arrived_at", "0 seconds")
+    known = uploaded.unionByName(sent).toDF(*(f"known_{c}" for c in sent.columns))
+    within = F.expr(f"interval {wait}")
+    overdue = sent.join(
+        known, [*(F.col(c) == F.col(f"known_{c}") for c in COPY_KEY),
+                F.col("known_arrived_at") >= F.col("arrived_at") - within,
+                F.col("known_arrived_at") <= F.col("arrived_at") + within,
+                F.col("known_feed_offset").isNull() | (F.col("known_feed_offset") < F.col("feed_offset"))],
+        "left").where("known_station_id is null").select(*COPY_KEY, "arrived_at")
     return (overdue.writeStream.format("parquet").outputMode("append").option("path", output_path)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())

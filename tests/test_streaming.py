@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import feed as FD
 from tallyframe.operators import readings as R
 from tallyframe.operators.ingest import parse_readings
+from tallyframe.schemas import FEED_SCHEMA
 from tallyframe.sources.logs import lines_of_files
 from tallyframe.streaming import feed as FS
 from tallyframe.streaming import jobs, uploads
@@ -240,3 +242,30 @@ def test_overdue_uploads_equal_a_join_and_survive_restarts(spark, data_root, scr
     columns = [*FD.COPY_KEY, "arrived_at"]
     assert len(late) > 0
     assert sorted(map(tuple, got[columns].values)) == sorted(map(tuple, late[columns].values))
+
+
+def test_overdue_uploads_judge_many_readings_without_python(spark, scratch):
+    # Made up for the test: station 1 has no file, 2 has one in time, 3 a day too late, 4 a resent message.
+    def reading(station, separator):
+        return separator.join(map(str, [station, 2026, 4, 10, 0, 0, 0, 1775779200, 7, *[1.0] * 10]))
+
+    sent = [(1, 0), (2, 0), (3, 0), (4, 0), (4, 5), (9, 80)]  # station and hour
+    landed = [(2, 24), (3, 25), (9, 80)]
+    start = datetime(2026, 4, 10)
+    feed = [(n, start + timedelta(hours=hour), "gw", reading(station, ","))
+            for n, (station, hour) in enumerate(sent)]
+    files = [(f"landing/sensor-monitor-{n}.txt", start + timedelta(hours=hour), reading(station, " "))
+             for n, (station, hour) in enumerate(landed)]
+    spark.createDataFrame(feed, FEED_SCHEMA).write.parquet(f"{scratch}/monitor_feed.parquet")
+    spark.createDataFrame(files, uploads.LANDED_FILES).write.parquet(f"{scratch}/landed_files.parquet")
+    query = uploads.start_overdue_uploads(
+        FS.read_feed_stream(spark, f"{scratch}/monitor_feed.parquet"),
+        uploads.read_landed_files_stream(spark, f"{scratch}/landed_files.parquet"),
+        f"{scratch}/out", f"{scratch}/progress", trigger=ONCE)
+    query.awaitTermination()
+    got = spark.read.schema(uploads.OVERDUE).parquet(f"{scratch}/out").collect()
+    assert sorted((row["station_id"], row["arrived_at"]) for row in got) == [
+        (station, start) for station in (1, 3, 4)]
+    # Calling Python for each reading is too slow for a large feed.
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingSymmetricHashJoin" in plan and "InPandas" not in plan
