@@ -25,6 +25,7 @@ TIME_ORDER = ["time_since_epoch", "station_id", "sequence_number"]
 
 #: Timestamps count microseconds in 64 bits; a day is left for windows.
 LAST_SECOND = 2**63 // 10**6 - 86_400
+READINGS_PER_TASK = 200_000  # on average, where sliding windows are formed
 
 
 def sort_readings_by_time(readings: DataFrame) -> DataFrame:
@@ -246,28 +247,41 @@ def sliding_window_max(readings: DataFrame, time_col: Column | None = None,
 
     Windows are [start, start + window) with starts aligned to multiples of
     the slide since the epoch. NaN is above every number, 0.0 above -0.0.
+    The three needed columns are written to the checkpoint folder first, so that
+    the number of partitions can follow the number of readings.
     """
     ts = time_col if time_col is not None else event_timestamp()
-    return windowed_max(readings.withColumn("_ts", ts), "_ts", window, slide)
+    checkpoint_root(readings.sparkSession)
+    timed = readings.select(ts.alias("_ts"), "station_id", "solar_panel_current").checkpoint(eager=True)
+    return windowed_max(timed, "_ts", window, slide, timed.count() // READINGS_PER_TASK + 1)
 
 
-def windowed_max(timed: DataFrame, time_col: str, window: str, slide: str) -> DataFrame:
+def windowed_max(timed: DataFrame, time_col: str, window: str, slide: str,
+                 partitions: int | None = None) -> DataFrame:
     """The maxima of :func:`sliding_window_max`, for tables and streams alike.
 
     A reading lies in window/slide windows. So that only few rows are copied to
     all of them, readings are first reduced to one maximum for each station and
     slide; where slides do not fill a window exactly, readings are copied.
+    With ``partitions``, rows are dealt to so many tasks before they are grouped,
+    which bounds what a task holds. Streams go without.
     """
+    def grouped(rows: DataFrame, time: Column, name: str) -> DataFrame:
+        if partitions:
+            rows = rows.withColumn(name, time).repartition(partitions, name, "station_id")
+            time = F.col(name)
+        return rows.groupBy(time.alias(name), "station_id").agg(*largest)
+
     current = F.col("solar_panel_current")
     rows = timed.select(time_col, "station_id", current.alias("_max"),
                         F.when(current == 0, current.cast("string") == "0.0").alias("_above"))
     largest = [F.max("_max").alias("_max"), F.max("_above").alias("_above")]
     if pd.Timedelta(window) % pd.Timedelta(slide) == pd.Timedelta(0):
-        rows = rows.groupBy(F.window(time_col, slide).alias("_slide"), "station_id").agg(*largest)
+        rows = grouped(rows, F.window(time_col, slide), "_slide")
         time_col = "_slide"
     # Not written as literals, because the optimizer takes 0.0 and -0.0 for the same value.
     zero = F.when(F.col("_above"), F.abs("_max")).otherwise(-F.abs("_max"))
-    return (rows.groupBy(F.window(time_col, window, slide).alias("w"), "station_id").agg(*largest)
+    return (grouped(rows, F.window(time_col, window, slide), "w")
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "station_id", F.when(F.col("_max") == 0, zero).otherwise(F.col("_max"))
                     .alias("max_solar_panel_current")))

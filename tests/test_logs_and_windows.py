@@ -240,3 +240,12 @@ def test_log_directory_stream_reads_each_new_file_once(spark, scratch):
     assert sorted((os.path.basename(r.path), r.line_number) for r in rows) == [
         ("sensor-monitor-1.txt", 1), ("sensor-monitor-1.txt", 2), ("sensor-monitor-1.txt", 3),
         ("sensor-monitor-2.txt", 1), ("sensor-monitor-2.txt", 2)]
+
+
+def test_sliding_windows_use_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(R, "READINGS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("id * 10 time_since_epoch", "id % 3 station_id",
+                                        "double(id) solar_panel_current")
+    windows = R.sliding_window_max(rows)
+    assert windows.rdd.getNumPartitions() == 51
+    assert windows.count() == windows.select("window_start", "station_id").distinct().count() == 15_009
