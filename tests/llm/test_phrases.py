@@ -69,3 +69,20 @@ def test_no_rows_without_frequent_phrases(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert phrases.collocations(docs).count() == 0
     assert phrases.collocations(docs.union(spark.createDataFrame([("a b", None)], docs.schema))).count() == 0
+
+
+def test_chance_meetings_of_common_words_are_not_counted(spark, monkeypatch):
+    # Made up for the test: 40 phrases of rare words, one of words a little commoner, and noise.
+    draw = random.Random(3)
+    parts = [f"left{n} right{n}" for n in range(40)] * 12 + [f"left{n}. right{n}" for n in range(40)] * 3
+    parts += ["middle part"] * 17 + [f"alone{n}" for n in range(40)] * 20
+    parts += [" ".join(f"common{draw.randrange(30)}" for _ in range(12)) for _ in range(1000)]
+    draw.shuffle(parts)
+    texts = [(". ".join(parts[n::50]), "en") for n in range(50)]
+    found, search = [], phrases.frequent_phrases
+    monkeypatch.setattr(phrases, "frequent_phrases", lambda *a, **k: found.append(search(*a, **k)) or found[-1])
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    expected = counted(texts, 12, 5, 40)
+    assert expected["en"][0][0] == "middle part"
+    assert mined(phrases.collocations(docs, support=12, most=40, shard_words=1000)) == expected
+    assert not [row for rows in found for row in rows.where("length > 1 and phrase like '%common%'").collect()]
