@@ -9,10 +9,11 @@ The counts are exact.
 In a large corpus the local support is low, and most of what reaches it are chance
 meetings of common words. They cannot score high: a phrase scores at most
 1000 * n / f, where f counts its first or last word among n words. So only phrases
-between rare words are mined at first. The weakest score among a language's
-strongest phrases then tells how common a word at either end may be in a phrase
-that scores as much. Where that is more than was allowed, the language is mined
-again up to this count, which settles it.
+between rare words are mined at first. A language with too few of them is mined
+again between words that are some times as common, until there are enough. The
+weakest score among its strongest phrases then tells how common a word at either
+end may be in a phrase that scores as much. Where that is more than was allowed,
+the language is mined once more up to this count, which settles it.
 
 A shard is a bounded part of one task's texts. Its words are numbered, so that
 phrases are counted as arrays of integers, one length after the other.
@@ -38,9 +39,10 @@ from tallyframe.sources.tables import written
 SHARD_WORDS = 5_000_000  # small shards have a low local support and report much
 TASK_BYTES = 8_000_000  # of text; tasks with less are joined
 WHOLE_SHARDS = 10  # a corpus of up to so many shards is mined whole at once
-RARE_SHARE = 8  # else words so rare that they make up an eighth of the text come first
+RARE_SHARE = 8  # else words so rare that they make up an eighth of the text come first,
+RARE_WORDS = 10_000_000  # or so many words of it, which hold enough phrases in a corpus of any size
+COMMONER = 16  # then words up to so many times as common, where too few phrases were found
 FILTER_BITS = 2**26  # 8 MB
-NO_BOUND = 2**63 - 1
 PIECE_END = b"."  # stands for every mark that ends a piece
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -314,20 +316,38 @@ def _strongest(found: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
 
 
 def _rare_words(words: DataFrame) -> DataFrame:
-    """Rows ``(lang, most)``: words that occur at most so often are a language's rare ones.
+    """Rows ``(lang, top, most)``: words that occur at most so often are a language's rare ones.
 
-    Together they make up at most one in ``RARE_SHARE`` of its words. ``most`` has
-    no bound where no other words are frequent.
+    Together they make up at most one in ``RARE_SHARE`` of its words and ``RARE_WORDS``.
+    ``top`` counts its commonest word, or is 0 if none is frequent.
     """
     frequent = F.col("digest").isNotNull()
     grades = words.groupBy("lang", F.length(F.bin("n")).alias("bits")).agg(  # 64 at most a language
         F.coalesce(F.sum(F.when(frequent, F.col("n"))), F.lit(0)).alias("frequent"),
+        F.coalesce(F.max(F.when(frequent, F.col("n"))), F.lit(0)).alias("top"),
         F.sum(F.when(~frequent, F.col("n"))).alias("all"))
     language = Window.partitionBy("lang")
-    rare = F.sum("frequent").over(language.orderBy("bits")) * RARE_SHARE <= F.sum("all").over(language)
+    rare = F.sum("frequent").over(language.orderBy("bits")) <= F.least(
+        F.sum("all").over(language) / RARE_SHARE, F.lit(RARE_WORDS))
     return grades.withColumn("rare", rare).groupBy("lang").agg(
-        F.when(F.bool_and("rare"), F.lit(NO_BOUND)).otherwise(
-            F.expr("shiftleft(1L, coalesce(max(if(rare, bits, null)), 0)) - 1")).alias("most"))
+        F.max("top").alias("top"),
+        F.expr("shiftleft(1L, coalesce(max(if(rare, bits, null)), 0)) - 1").alias("most"))
+
+
+def _commoner_words(limits: DataFrame, found: DataFrame, support: int, most: int) -> DataFrame:
+    """New ``limits`` for the languages whose ``most`` strongest phrases may not all be found yet."""
+    # With a word at an end that is commoner than this, a phrase scores less than the last one found.
+    enough = found.where((F.col("rank") == most) & (F.col("score") > 0)).select(
+        "lang", F.expr("cast(1000BD * n div score as long)").alias("enough"))
+    return limits.join(enough, "lang", "left").where(
+        F.least("top", "enough") > F.col("most")).select("lang", "top", F.coalesce(
+            "enough", F.greatest("most", F.lit(support)) * COMMONER).alias("most"))
+
+
+def _in_tasks(texts: DataFrame) -> DataFrame:
+    """The texts in tasks of ``TASK_BYTES`` or more."""
+    size = texts.agg(F.sum("size")).first()[0] or 0
+    return texts.coalesce(1 + size // TASK_BYTES)
 
 
 def collocations(docs: DataFrame, support: int = 100, longest: int = 5, most: int = 2000,
@@ -349,9 +369,8 @@ def collocations(docs: DataFrame, support: int = 100, longest: int = 5, most: in
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         text.alias("text"), F.octet_length(text).cast("long").alias("size"))
-    size = texts.agg(F.sum("size")).first()[0] or 0
-    texts = texts.coalesce(1 + size // TASK_BYTES)
-    words = saved(_frequent_words(texts, support, shard_words))
+    joined = _in_tasks(texts)
+    words = saved(_frequent_words(joined, support, shard_words))
     sizes = words.where("digest is null").select("lang", "n")
 
     def strongest(texts: DataFrame, limits: DataFrame | None = None) -> DataFrame:
@@ -362,17 +381,11 @@ def collocations(docs: DataFrame, support: int = 100, longest: int = 5, most: in
         return _strongest(frequent_phrases(texts, words, support, longest, shard_words, ends), sizes, most)
 
     if (sizes.agg(F.sum("n")).first()[0] or 0) <= WHOLE_SHARDS * shard_words:
-        return strongest(texts)
+        return strongest(joined)
     limits = saved(_rare_words(words))
-    found = saved(strongest(texts, limits))
-    # With a word at an end that is commoner than this, a phrase scores less than the last one found.
-    enough = found.where((F.col("rank") == most) & (F.col("score") > 0)).select(
-        "lang", F.expr("cast(1000BD * n div score as long)").alias("enough"))
-    again = saved(limits.join(enough, "lang", "left").where(
-        F.coalesce("enough", F.lit(NO_BOUND)) > F.col("most")).select(
-        "lang", F.coalesce("enough", F.lit(NO_BOUND)).alias("most")))
-    if again.isEmpty():
-        return found
-    langs = F.broadcast(again.select("lang"))
-    return found.join(langs, "lang", "left_anti").unionByName(
-        strongest(texts.join(langs, "lang", "left_semi"), again))
+    found = saved(strongest(joined, limits))
+    while not (limits := saved(_commoner_words(limits, found, support, most))).isEmpty():
+        langs = F.broadcast(limits.select("lang"))
+        again = _in_tasks(texts.join(langs, "lang", "left_semi"))
+        found = saved(found.join(langs, "lang", "left_anti").unionByName(strongest(again, limits)))
+    return found

@@ -86,3 +86,27 @@ def test_chance_meetings_of_common_words_are_not_counted(spark, monkeypatch):
     assert expected["en"][0][0] == "middle part"
     assert mined(phrases.collocations(docs, support=12, most=40, shard_words=1000)) == expected
     assert not [row for rows in found for row in rows.where("length > 1 and phrase like '%common%'").collect()]
+
+
+def test_too_few_rare_phrases_do_not_let_in_the_commonest_words(spark, monkeypatch):
+    # Made up for the test: 25 phrases of rare words, 20 of words a little commoner, and noise.
+    draw = random.Random(4)
+    parts = [f"left{n} right{n}" for n in range(25)] * 14 + [f"upper{n} lower{n}" for n in range(20)] * 40
+    parts += [" ".join(f"common{draw.randrange(30)}" for _ in range(12)) for _ in range(1000)]
+    draw.shuffle(parts)
+    texts = [(". ".join(parts[n::50]), "en") for n in range(50)]
+    found, search = [], phrases.frequent_phrases
+    monkeypatch.setattr(phrases, "frequent_phrases", lambda *a, **k: found.append(search(*a, **k)) or found[-1])
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert mined(phrases.collocations(docs, support=12, most=40, shard_words=1000)) == counted(texts, 12, 5, 40)
+    assert len(found) > 1
+    assert not [row for rows in found for row in rows.where("length > 1 and phrase like '%common%'").collect()]
+
+
+def test_all_words_are_let_in_where_phrases_stay_few(spark):
+    # Made up for the test: two languages with fewer phrases than asked for, one of them with none.
+    draw = random.Random(6)
+    texts = [(" ".join(draw.choice("abcdefgh") for _ in range(40)) + ". rare pair", "en") for _ in range(60)]
+    texts += [(f"word{n} once", "de") for n in range(30)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert mined(phrases.collocations(docs, support=20, shard_words=100)) == counted(texts, 20, 5, 2000)
