@@ -5,14 +5,15 @@ one on its own. A pre-token starts at every space that is followed by anything
 but white space, so a text can also be cut there into chunks that do not
 influence each other. Most chunks of a corpus occur many times; a task
 remembers their ids and hands only new ones to the tokenizer library.
-What it remembers is bounded, whatever the texts look like.
+What it remembers is bounded, whatever the texts look like: when there are too
+many chunks, the rare ones are forgotten and the common ones stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,24 @@ class ChunkEncoder:
         self.encode_tokens = encode_tokens
         self.split = regex.compile(pattern).findall
         self.usual = pattern == SPLIT_PATTERN  # then most words need no matching
-        self.shown = byte_characters()
-        self._forget()
-
-    def _forget(self) -> None:
+        self.shown = np.array(list(map(ord, byte_characters())), "<u4")
         self.known: dict[str, int] = {}  # the row of a space and this word
         self.characters = 0  # in the known words
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)  # by row
+        self.uses = np.zeros(0, np.int64)  # by row; older ones count less
+
+    def _forget_rare(self) -> None:
+        """Keep the most used words that were met again, up to half of what may be remembered."""
+        words = list(self.known)
+        rows = np.fromiter(self.known.values(), np.int64, len(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + self.lengths[rows]
+        order = np.argsort(-self.uses[rows], kind="stable")[:REMEMBERED // 2]
+        order = order[(self.uses[rows[order]] > 1) & (np.cumsum(sizes[order]) <= 20 * REMEMBERED)]
+        rows = rows[order]
+        self.known = {words[n]: row for row, n in enumerate(order.tolist())}
+        self.characters = sum(map(len, self.known))
+        self.ids = _gather(self.ids, self.lengths, rows)
+        self.lengths, self.uses = self.lengths[rows], self.uses[rows] // 2
 
     def _tokens(self, chunk: str) -> list[str]:
         word = chunk[1:]
@@ -73,16 +85,18 @@ class ChunkEncoder:
                 return [chunk[:-1], word[-1]]
         return self.split(chunk)
 
-    def _show(self, token: str) -> str:
-        if token.isascii() and token.isprintable():
-            return token.replace(" ", self.shown[32])
-        return token.encode().decode("latin-1").translate(self.shown)
+    def _show(self, tokens: pa.StringArray) -> list[str]:
+        """The tokens in ``byte_characters``: one for each byte, so they are cut where the bytes are."""
+        ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy())).tolist()
+        packed = "".join(tokens.to_pylist()).encode()
+        shown = self.shown[np.frombuffer(packed, np.uint8)].tobytes().decode("utf-32-le")
+        return [shown[start:end] for start, end in pairwise(ends)]
 
     def _add(self, chunks: list[str]) -> np.ndarray:
         """Encode the chunks and return their new rows."""
         parts = list(map(self._tokens, chunks))
         tokens = pa.array(list(chain.from_iterable(parts)), pa.string()).dictionary_encode()
-        found = self.encode_tokens(list(map(self._show, tokens.dictionary.to_pylist())))
+        found = self.encode_tokens(self._show(tokens.dictionary))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         places = tokens.indices.to_numpy()
         ids = _gather(np.fromiter(chain.from_iterable(found), np.uint32), lengths, places)
@@ -91,6 +105,7 @@ class ChunkEncoder:
         rows = len(self.lengths) + np.arange(len(chunks))
         self.lengths = np.append(self.lengths, np.diff(ends[last], prepend=0))
         self.ids = np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(chunks), np.int64))
         return rows
 
     def _encode_cut(self, texts: pa.ListArray) -> list[bytes]:
@@ -101,13 +116,15 @@ class ChunkEncoder:
         places = words.indices.to_numpy()
         spaced = np.ones(len(places), bool)
         spaced[firsts] = False
-        used = np.unique(places[spaced])
+        uses = np.bincount(places[spaced], minlength=len(words.dictionary))
+        used = np.flatnonzero(uses)
         distinct = words.dictionary.take(pa.array(used)).to_pylist()
         found = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = [distinct[n] for n in np.flatnonzero(found < 0)]
         found[found < 0] = added = self._add([" " + word for word in new])
         self.known.update(zip(new, added.tolist(), strict=True))
         self.characters += sum(map(len, new))
+        self.uses[found] += uses[used]
         row_of = np.zeros(len(words.dictionary), np.int64)
         row_of[used] = found
         rows = row_of[places]
@@ -118,7 +135,7 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED or self.characters + len(self.ids) > 40 * REMEMBERED:
-            self._forget()
+            self._forget_rare()
         column, ids = pa.array(texts, pa.string()), [b""] * len(texts)
         # A space before white space or at the end starts no pre-token of its own.
         loose = pc.match_substring_regex(column, r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)").to_numpy(

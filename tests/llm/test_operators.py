@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,25 @@ def test_encoder_remembers_a_bounded_amount():
     assert most < 40 * chunks.REMEMBERED + 3 * sum(map(len, texts))
 
 
+def test_encoder_keeps_common_words_when_it_forgets_rare_ones(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED", 1000)
+    given = Counter()
+
+    def encode_tokens(tokens):
+        given.update(tokens)
+        return [list(map(ord, token)) for token in tokens]
+
+    encoder, shown = chunks.ChunkEncoder(encode_tokens), chunks.byte_characters()
+    for start in range(0, 20_000, 500):
+        # Made up for the test: every text has numbers of its own between common words.
+        texts = [f"No {n} où {n}, of\n{n}" for n in range(start, start + 500)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            expected = "".join(shown[byte] for byte in text.encode())
+            assert ids.decode("utf-32-le") == expected
+        assert len(encoder.known) < 1000 + 4 * 500
+    assert given[shown[32] + "où".encode().decode("latin-1").translate(shown)] == 1
+
+
 def test_token_store_finds_every_key_and_no_other(spark, docs, scratch):
     from tokenizers import Tokenizer
 
