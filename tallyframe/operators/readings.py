Solar current anomalies: compute each mean once

Symptom: solar_current_anomalies spent most of its CPU time on scoring readings, not on reading or sorting them.
Evidence: the last stage took 62 of its JVM CPU seconds; its filter held a copy of the mean inside the deviation, so the mean was summed again for each of the 20 values.
Fix: the mean comes out of a one-row explode, which filters are not pushed through, and the deviation is plain column arithmetic; the sums keep their order, so the rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2018 -> 1162 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 76 -> 66 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9237 -> 5491 s, shuffle 9.47 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 116 -> 116 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1795 -> 1205 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 70 -> 70 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -213,27 +213,27 @@ def solar_current_anomalies(deduped: DataFrame, n: int = 20, threshold: float =
     Only finite currents take part. The n previous values come from the
     skew-safe ordered scan; mean and population standard deviation are
     then plain column arithmetic.
+
+    The mean comes out of a one-row ``explode``. The optimizer copies a filter's
+    expressions below the columns they use, so the mean would otherwise be computed
+    again for each of the n values that the deviation compares with it.
     """
     finite = deduped.where(~F.isnan("solar_panel_current")
                            & (F.abs(F.col("solar_panel_current")) != F.lit(float("inf"))))
     base = finite.select("station_id", "sequence_number", "time_since_epoch",
                          F.col("solar_panel_current").alias("value"))
     prev = preceding_values(base, "station_id", ["time_since_epoch", "sequence_number"], "value", n)
-    values = F.array(*[F.col(f"value_prev_{k}") for k in range(1, n + 1)])
-    size = F.lit(float(n))
-    with_mean = prev.where(F.col("_available") == n).select(
-        "station_id", "sequence_number", "time_since_epoch", "value", values.alias("_w"),
-        (F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / size).alias("window_mean"))
+    kept = ["station_id", "sequence_number", "time_since_epoch", "value"]
+    previous = [F.col(f"value_prev_{k}") for k in range(1, n + 1)]
+    values, mean, size = F.array(*previous), F.col("window_mean"), F.lit(float(n))
     # Equal values have no deviation, whatever rounding leaves of it.
-    with_mean = with_mean.where(F.array_max("_w") > F.array_min("_w"))
-    scored = with_mean.select(
-        "station_id", "sequence_number", "time_since_epoch", "value", "window_mean",
-        F.sqrt(F.aggregate(F.col("_w"), F.lit(0.0),
-                           lambda acc, x: acc + (x - F.col("window_mean")) * (x - F.col("window_mean")))
-               / size).alias("window_std"))
-    z = (F.col("value") - F.col("window_mean")) / F.col("window_std")
-    return (scored.where(F.col("window_std") > 0).withColumn("z", z)
-            .where(F.abs(F.col("z")) > threshold))
+    varied = prev.where((F.col("_available") == n) & (F.array_max(values) > F.array_min(values)))
+    with_mean = varied.select(*kept, *previous, F.explode(F.array(
+        sum(previous, F.lit(0.0)) / size)).alias("window_mean"))
+    squares = sum(((x - mean) * (x - mean) for x in previous), F.lit(0.0))
+    scored = with_mean.select(*kept, "window_mean", F.sqrt(squares / size).alias("window_std"))
+    z = F.try_divide(F.col("value") - mean, F.col("window_std"))  # null without a deviation
+    return scored.withColumn("z", z).where(F.abs(F.col("z")) > threshold)
 
 
 def project_station_current(readings: DataFrame) -> DataFrame:

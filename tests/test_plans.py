@@ -50,3 +50,9 @@ def test_ordered_scan_never_shuffles_the_slices_by_partition_id(spark, sf_dir):
     plan = _plan(sensors.missing_sequence_numbers(spark, sf_dir))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_anomaly_filters_do_not_compute_the_mean_again(spark, sf_dir):
+    plan = sensors.solar_current_anomalies(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    deviations = [line for line in plan.splitlines() if "SQRT" in line]
+    assert deviations and all("- window_mean#" in line for line in deviations)

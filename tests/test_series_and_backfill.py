@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import feed as FD
 from tallyframe.operators.ingest import parse_readings
-from tallyframe.operators.readings import resample_solar_current, station_sessions
+from tallyframe.operators.readings import (resample_solar_current, solar_current_anomalies,
+                                           station_sessions)
 from tallyframe.plans import sensors
 from tallyframe.plans.report import names_report_file
 from tallyframe.plans.sensors import consolidate_log_directory
@@ -144,3 +146,27 @@ def test_sessions_equal_brute_force(spark):
                 wanted.append([station, time, time, 1])
         got = station_sessions(spark.createDataFrame(sent, "station_id long, time_since_epoch long"), gap)
         assert sorted(map(list, got.collect())) == wanted
+
+
+def test_anomalies_compare_a_reading_with_the_three_before(spark):
+    nan, inf = math.nan, math.inf
+    currents = {1: [0.1, 0.2, 0.4, nan, 9.0, inf, 0.3, 0.2, 0.1, -5.0],
+                2: [0.1, 0.1, 0.1, 7.0],  # no deviation, so no score
+                3: [-0.0, 0.0, 1e200, 5.0, 1.0],  # squares beyond a double
+                4: [1.0, 2.0, 50.0]}  # too few before
+    rows = [(s, i, i, v) for s, values in currents.items() for i, v in enumerate(values)]
+    readings = spark.createDataFrame(
+        rows, "station_id long, sequence_number long, time_since_epoch long, solar_panel_current double")
+    expected = []
+    for station, values in currents.items():
+        finite = [(i, v) for i, v in enumerate(values) if math.isfinite(v)]
+        for at in range(3, len(finite)):
+            before = [v for _, v in reversed(finite[at - 3:at])]
+            (i, value), mean, squares = finite[at], (before[0] + before[1] + before[2]) / 3, 0.0
+            for v in before:
+                squares += (v - mean) * (v - mean)
+            deviation = math.sqrt(squares / 3)
+            if max(before) > min(before) and abs((value - mean) / deviation) > 2:
+                expected.append((station, i, i, value, mean, deviation, (value - mean) / deviation))
+    got = sorted(map(tuple, solar_current_anomalies(readings, 3, 2.0).collect()))
+    assert got == expected and {row[0] for row in got} == {1}
