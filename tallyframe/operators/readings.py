Sliding maxima: shuffle readings once, before they are copied to windows

Symptom: sliding_max_over_logs shuffled 255 MB for 60 MB of stored log lines.
Evidence: 217 of the 255 MB came from the second of two shuffles, which moved each station's 10-second maxima six times, once for each window.
Fix: readings are dealt out by station and stretch of 20 windows' time, so all windows of a stretch are formed where its readings are; readings near a border go to both stretches. As one task now does both steps, it gets 150,000 readings on average instead of 200,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 545 s, shuffle 2.89 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 285 MB; at 6 GB of input CPU 2839 -> 2274 s, shuffle 17.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 268 -> 285 MB; with hot keys, at 1 GB of input CPU 723 -> 537 s, shuffle 2.89 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 268 -> 285 MB.

@@ -25,7 +25,8 @@ TIME_ORDER = ["time_since_epoch", "station_id", "sequence_number"]
 
 #: Timestamps count microseconds in 64 bits; a day is left for windows.
 LAST_SECOND = 2**63 // 10**6 - 86_400
-READINGS_PER_TASK = 200_000  # on average, where sliding windows are formed
+READINGS_PER_TASK = 150_000  # on average, where sliding windows are formed
+WINDOWS_PER_STRETCH = 20  # one reading in so many is sent to two tasks
 
 
 def sort_readings_by_time(readings: DataFrame) -> DataFrame:
@@ -263,28 +264,45 @@ def windowed_max(timed: DataFrame, time_col: str, window: str, slide: str,
     A reading lies in window/slide windows. So that only few rows are copied to
     all of them, readings are first reduced to one maximum for each station and
     slide; where slides do not fill a window exactly, readings are copied.
-    With ``partitions``, rows are dealt to so many tasks before they are grouped,
-    which bounds what a task holds. Streams go without.
+
+    With ``partitions``, readings are dealt to so many tasks by station and stretch
+    of time, which bounds what a task holds. This is the only shuffle: a stretch has
+    all windows that start in it, and the few readings whose windows start in two
+    stretches are sent to both. Streams go without.
     """
-    def grouped(rows: DataFrame, time: Column, name: str) -> DataFrame:
-        if partitions:
-            rows = rows.withColumn(name, time).repartition(partitions, name, "station_id")
-            time = F.col(name)
-        return rows.groupBy(time.alias(name), "station_id").agg(*largest)
+    width, step = (pd.Timedelta(length) // pd.Timedelta(microseconds=1) for length in (window, slide))
+
+    def stretch(micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(width * WINDOWS_PER_STRETCH))
 
+    keys = ["station_id"]
+    if partitions:
+        keys, time = ["station_id", "_stretch"], F.unix_micros(time_col)
+        timed = timed.withColumn("_stretch", F.explode(F.sequence(
+            stretch(time - width), stretch(time)))).repartition(partitions, *keys)
     current = F.col("solar_panel_current")
-    rows = timed.select(time_col, "station_id", current.alias("_max"),
+    rows = timed.select(time_col, *keys, current.alias("_max"),
                         F.when(current == 0, current.cast("string") == "0.0").alias("_above"))
     largest = [F.max("_max").alias("_max"), F.max("_above").alias("_above")]
-    if pd.Timedelta(window) % pd.Timedelta(slide) == pd.Timedelta(0):
-        rows = grouped(rows, F.window(time_col, slide), "_slide")
+    if width % step == 0:
+        rows = rows.groupBy(F.window(time_col, slide).alias("_slide"), *keys).agg(*largest)
         time_col = "_slide"
+    if partitions:
+        # Spark shuffles again after its own sliding windows, but not after an explode.
+        time = F.unix_micros("_slide.start" if time_col == "_slide" else time_col)
+        first, last = (t - F.pmod(t, F.lit(step)) for t in (time - width, time))
+        start = F.col("_start")
+        rows = (rows.withColumn("_start", F.explode(F.sequence(first + step, last, F.lit(step))))
+                .where(stretch(start) == F.col("_stretch")))
+        largest_in = rows.groupBy(start, *keys).agg(*largest).withColumn("w", F.struct(
+            F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + width).alias("end")))
+    else:
+        largest_in = rows.groupBy(F.window(time_col, window, slide).alias("w"), *keys).agg(*largest)
     # Not written as literals, because the optimizer takes 0.0 and -0.0 for the same value.
     zero = F.when(F.col("_above"), F.abs("_max")).otherwise(-F.abs("_max"))
-    return (grouped(rows, F.window(time_col, window, slide), "w")
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "station_id", F.when(F.col("_max") == 0, zero).otherwise(F.col("_max"))
-                    .alias("max_solar_panel_current")))
+    return largest_in.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id",
+        F.when(F.col("_max") == 0, zero).otherwise(F.col("_max")).alias("max_solar_panel_current"))
 
 
 def approx_quantiles(df: DataFrame, group_col: str, value_col: str, qs: list[float],

@@ -249,3 +249,21 @@ def test_sliding_windows_use_more_tasks_for_more_readings(spark, monkeypatch):
     windows = R.sliding_window_max(rows)
     assert windows.rdd.getNumPartitions() == 51
     assert windows.count() == windows.select("window_start", "station_id").distinct().count() == 15_009
+
+
+@pytest.mark.parametrize("window, slide", [(60, 10), (25, 10), (10, 10)])
+def test_sliding_windows_need_one_shuffle(spark, window, slide):
+    # Copies, times before 1970 and windows at the border of two stretches of time.
+    times = [*range(-1300, 1300, 7), *range(-1300, 1300, 7), 10**10]
+    rows = [(t, i % 2, float(i * 37 % 101)) for i, t in enumerate(times)] + [(2**62, 1, 5.0)]
+    wanted = {}
+    for time, station, current in rows[:-1]:  # no timestamp can hold the last one's time
+        for start in range(time - time % slide, time - window, -slide):
+            wanted[start, station] = max(current, wanted.get((start, station), 0.0))
+    readings = spark.createDataFrame(rows, "time_since_epoch long, station_id long, solar_panel_current double")
+    found = R.sliding_window_max(readings, None, f"{window} seconds", f"{slide} seconds")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = found.selectExpr("unix_seconds(window_start) s", "station_id", "max_solar_panel_current m",
+                           "unix_seconds(window_end) e").collect()
+    assert len(got) == len(wanted) and {(r.s, r.station_id): r.m for r in got} == wanted
+    assert all(r.e == r.s + window for r in got)
