@@ -56,3 +56,8 @@ def test_anomaly_filters_do_not_compute_the_mean_again(spark, sf_dir):
     plan = sensors.solar_current_anomalies(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     deviations = [line for line in plan.splitlines() if "SQRT" in line]
     assert deviations and all("- window_mean#" in line for line in deviations)
+
+
+def test_feed_windows_shuffle_readings_once(spark, sf_dir):
+    plan = _plan(sensors.sliding_max_solar_current(spark, sf_dir))
+    assert plan.count("Exchange") == 1
